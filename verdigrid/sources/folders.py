@@ -13,6 +13,7 @@ class Folder:
     """A folder whose content is addressed by relative names."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
         self.location = location.rstrip("/")
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._new_path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
