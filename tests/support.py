@@ -46,6 +46,8 @@ def files_below(folder: Path) -> dict[str, int]:
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
+        # Parquet statistics leave NaN out, and DuckDB would conclude from them that there is none.
+        connection.execute("SET disabled_optimizers = 'statistics_propagation'")
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
