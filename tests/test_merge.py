@@ -27,7 +27,9 @@ def hot_delivery(tmp_path):
     return land(tmp_path, "cell_weather", [row(4) for _ in range(150)])
 
 
-@pytest.mark.parametrize("name", ["merge_stage", "cleaning_audit", "outer_merge", "cell_registry"])
+@pytest.mark.parametrize(
+    "name", ["merge_stage", "cleaning_audit", "cleaned_values", "outer_merge", "cell_registry"]
+)
 def test_hot_keys_give_the_result_of_forming_all_pairs(spark, hot_delivery, as_if_huge, name):
     assert_matches_sql(getattr(panel, name)(spark, hot_delivery), sql_twin(name), hot_delivery)
 

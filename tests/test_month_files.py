@@ -9,6 +9,7 @@ from tests.netcdf_writer import netcdf, zipped
 from tests.support import assert_rows, land, rows_of
 from verdigrid.plans.ingest import weather_file_ingest
 from verdigrid.plans.stages import Stages
+from verdigrid.plans.weather import weather_stage_files
 from verdigrid.sources.month_files import decode_to_months, read_month_files
 from verdigrid.sources.netcdf import read_variables
 
@@ -77,6 +78,14 @@ def test_files_are_decoded_or_listed_with_a_reason(spark, tmp_path):
     assert [reason for (reason,) in rows_of(rejected.select("reason"))] == list(bad.values())
 
 
+def test_cells_get_the_nearest_point_of_the_latest_file(spark, tmp_path):
+    land(tmp_path, "index_readings", [("west", None, 0.0, 10.0), ("east", None, 9.0, 10.0)])
+    files = [(2, "x.nc", netcdf(VARIABLES)), (1, "x.nc", without("tp")), (3, "x.nc", b"")]
+    stage = weather_stage_files(spark, land(tmp_path, "weather_files", files))
+    expected = [({0.25: "west", 0.5: "east"}[lon], day, *rest) for day, _, lon, *rest in MONTHS]
+    assert_rows(stage.drop("lon", "lat"), expected)
+
+
 def test_a_large_file_in_a_folder_is_decoded_whole(spark, tmp_path):
     kelvin = np.random.default_rng(4).uniform(270, 310, (744, 10, 12))
     large = {

@@ -32,6 +32,8 @@ def test_upsert_rewrites_only_touched_partitions(spark, table, tmp_path):
     assert table.manifest().partitions["obs_date=2015-01-01"] == [1]
     assert before.items() <= files_below(tmp_path).items()
     assert_rows(earlier_reader, ROWS)
+    replaced = [f"{tmp_path}/version=1/obs_date=2015-02-01", f"{tmp_path}/version=2"]
+    assert table.obsolete_folders() == replaced
 
 
 def test_a_stopped_write_loses_nothing(spark, table):

@@ -19,7 +19,7 @@ from verdigrid.functions.geometry import cell_name
 from verdigrid.operators.grid import on_grid
 from verdigrid.operators.skew import spread
 from verdigrid.shipping import ship_with_tasks
-from verdigrid.workspace import materialize
+from verdigrid.workspace import materialize_measuring
 
 ship_with_tasks(__name__)
 
@@ -45,9 +45,10 @@ def fill_from_neighbours(
 
     settled, waves_done = [], 0
     while True:
-        grown = materialize(_grow(active, tile_side, waves_done, waves_per_pass))
+        growing = _grow(active, tile_side, waves_done, waves_per_pass)
+        grown, reached = materialize_measuring(growing, last_wave="max(wave)")
         waves_done += waves_per_pass
-        if grown.where(F.col("wave") == waves_done).isEmpty():
+        if reached["last_wave"] != waves_done:
             break
         settled.append(grown.where(F.col("wave") < waves_done))
         active = grown.where(F.coalesce("wave", F.lit(waves_done)) == waves_done)

@@ -105,7 +105,14 @@ def monthly_requests(areas: DataFrame) -> DataFrame:
 
 def distinct_cells(readings: DataFrame) -> DataFrame:
     """The located cells that a table mentions. An id with two positions counts as two cells."""
-    return readings.select(*area_scope(readings), *CELL_COLUMNS).dropna().distinct()
+    return readings.select(*CELL_COLUMNS).dropna().distinct()
+
+
+def cell_spans(panel: DataFrame) -> DataFrame:
+    """The cells of a monthly table, each with its ``first_month`` and ``last_month``."""
+    return panel.groupBy(*cell_keys(panel), "lon", "lat").agg(
+        F.min("obs_date").alias("first_month"), F.max("obs_date").alias("last_month")
+    )
 
 
 def register_cells(readings: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from verdigrid.functions.geometry import PIXEL_DEGREES, cell_name, tile
 from verdigrid.operators.boxes import points_in_boxes
 from verdigrid.operators.grid import area_months, grid_layouts, lay_grid
 from verdigrid.operators.quantiles import exact_quantiles
-from verdigrid.operators.skew import broadcast_if_small
+from verdigrid.operators.skew import broadcast_if_small, split_heavy
 from verdigrid.workspace import materialize
 
 DEFAULT_CLOUD_LIMIT = 20.0
@@ -46,11 +46,28 @@ def clear_pixels(pixels: DataFrame, cloud_limit: float = DEFAULT_CLOUD_LIMIT) ->
 
 
 def median_composite(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, the number of distinct pixel rows (``scenes``) and the exact median indices."""
-    columns = dict.fromkeys([*keys, *PIXEL_KEY, *INDICES])
-    distinct = materialize(samples.select(*columns).distinct())
-    medians = exact_quantiles(distinct, keys, INDICES, [0.5])
-    return medians.selectExpr(*keys, "row_count AS scenes", "ndvi[0] AS ndvi", "msi[0] AS msi")
+    """Per group, the number of distinct pixel rows (``scenes``) and the exact median indices.
+
+    An ordinary group is a handful of scenes, which one aggregation both deduplicates and sorts.
+    ``samples`` are read more than once, so they should be stored or checkpointed.
+    """
+    reading = [name for name in (*PIXEL_KEY, *INDICES) if name not in keys]
+    light, heavy = split_heavy(samples.select(*keys, *reading), keys)
+    middles = "(get({0}, int((size({0}) - 1) / 2)) + get({0}, int(size({0}) / 2))) / 2 AS {0}"
+    composites = (
+        light.groupBy(*keys)
+        .agg(F.collect_set(F.struct(*reading)).alias("readings"))
+        .selectExpr(
+            *keys,
+            "bigint(size(readings)) AS scenes",
+            *(f"sort_array(array_compact(readings.{index})) AS {index}" for index in INDICES),
+        )
+        .selectExpr(*keys, "scenes", *map(middles.format, INDICES))
+    )
+    if heavy is None:
+        return composites
+    medians = exact_quantiles(materialize(heavy.distinct()), keys, INDICES, [0.5])
+    return composites.union(medians.selectExpr(*keys, "row_count", "ndvi[0]", "msi[0]"))
 
 
 def centre_samples(areas: DataFrame, pixels: DataFrame) -> DataFrame:
@@ -76,13 +93,18 @@ def centre_samples(areas: DataFrame, pixels: DataFrame) -> DataFrame:
     )
 
 
+def centre_composites(areas: DataFrame, pixels: DataFrame) -> DataFrame:
+    """The median composite of every cell month that has pixels."""
+    return median_composite(materialize(centre_samples(areas, pixels)), CELL_MONTH)
+
+
 def monthly_cell_indices(areas: DataFrame, pixels: DataFrame) -> DataFrame:
     """Median NDVI and MSI at the centre of every cell in every month; null without pixels."""
-    composites = median_composite(centre_samples(areas, pixels), CELL_MONTH)
+    composites = centre_composites(areas, pixels).drop("scenes")
     cell_months = lay_grid(areas).select(
         "area_id", "cell_id", area_months().alias("obs_date"), "lon", "lat"
     )
-    return cell_months.join(composites.drop("scenes"), list(CELL_MONTH), "left")
+    return cell_months.join(composites, list(CELL_MONTH), "left")
 
 
 def usable_scenes(areas: DataFrame, pixels: DataFrame) -> DataFrame:
@@ -90,13 +112,13 @@ def usable_scenes(areas: DataFrame, pixels: DataFrame) -> DataFrame:
     edges = {"min_lon": "west", "max_lon": "east", "min_lat": "south", "max_lat": "north"}
     box = list(edges.values())
     areas = areas.withColumnsRenamed(edges).select("area_id", *box, *_area_terms())
-    per_box = (
-        _distinct_pixels_by_footprint(areas, box, pixels, values=())
-        .groupBy(*box, "scene_id", "sensed_at", "cloud_pct")
-        .agg(F.count("*").alias("pixels"))
-    )
+    inside, areas = _pixels_by_footprint(areas, box, pixels)
     return (
-        per_box.join(areas, box)
+        inside.select("footprint", *PIXEL_KEY, "sensed_at", "cloud_pct")
+        .distinct()
+        .groupBy("footprint", "scene_id", "sensed_at", "cloud_pct")
+        .agg(F.count("*").alias("pixels"))
+        .join(areas, "footprint")
         .where(_accepted())
         .groupBy("area_id", "scene_id")
         .agg(
@@ -120,15 +142,18 @@ def zonal_indices(areas: DataFrame, pixels: DataFrame) -> DataFrame:
     )
     grid = ["west", "east", "south", "north", "lon_step", "lat_step", "grid_rows", "grid_cols"]
     areas = grids.select("area_id", *grid, *_area_terms())
+    inside, areas = _pixels_by_footprint(areas, grid, with_indices(pixels))
+    cell_day = ["footprint", "grid_row", "grid_col", "sensed_at", "cloud_pct"]
     per_grid = (
-        _distinct_pixels_by_footprint(areas, grid, with_indices(pixels), INDICES)
-        .selectExpr(
+        inside.selectExpr(
             "*",
             "floor((lat - south) / lat_step) AS grid_row",
             "floor((lon - west) / lon_step) AS grid_col",
         )
         .where("grid_row < grid_rows AND grid_col < grid_cols")
-        .groupBy(*grid, "grid_row", "grid_col", "sensed_at", "cloud_pct")
+        .select(*cell_day, *PIXEL_KEY, *INDICES)
+        .distinct()
+        .groupBy(*cell_day)
         .agg(
             F.count("*").alias("pixels"),
             *(F.sum(index).alias(f"{index}_sum") for index in INDICES),
@@ -137,7 +162,7 @@ def zonal_indices(areas: DataFrame, pixels: DataFrame) -> DataFrame:
     )
     means = [f"try_divide(sum({index}_sum), sum({index}_count)) AS {index}" for index in INDICES]
     return (
-        per_grid.join(areas, grid)
+        per_grid.join(areas, "footprint")
         .where(_accepted())
         .groupBy(
             "area_id",
@@ -148,22 +173,23 @@ def zonal_indices(areas: DataFrame, pixels: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_pixels_by_footprint(
-    areas: DataFrame, footprint: list[str], pixels: DataFrame, values: Sequence[str]
-) -> DataFrame:
-    """The distinct pixels in each distinct footprint, with ``sensed_at`` cut to the day.
+def _pixels_by_footprint(
+    areas: DataFrame, shape: list[str], pixels: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The pixels in each distinct shape with ``sensed_at`` cut to the day, and the areas.
 
-    Areas that share a footprint share this work, however many they are.
+    Both carry the shape's number as ``footprint``. Areas of one shape share the work on its
+    pixels, however many they are.
     """
-    footprints = areas.groupBy(*footprint).agg(*_widest_terms())
-    overall = areas.agg(*_widest_terms()).first()
+    footprints = materialize(
+        areas.groupBy(*shape).agg(F.min("area_id").alias("footprint"), *_widest_terms())
+    )
+    overall = footprints.agg(*_widest_terms()).first()
     candidates = pixels.where(_accepted(*(F.lit(term) for term in overall)))
-    sensed_on = F.to_date("sensed_at").alias("sensed_at")
+    inside = points_in_boxes(candidates, footprints).where(_accepted())
     return (
-        points_in_boxes(candidates, footprints)
-        .where(_accepted())
-        .select(*footprint, *PIXEL_KEY, sensed_on, "cloud_pct", *values)
-        .distinct()
+        inside.withColumn("sensed_at", F.to_date("sensed_at")),
+        areas.join(footprints.select(*shape, "footprint"), shape).drop(*shape),
     )
 
 

@@ -157,10 +157,23 @@ def merge_panel(
     return monthly_panel(mask_outliers(materialize(clip_indices(readings))), measures)
 
 
+def cleaning_changes(indices: DataFrame, weather: DataFrame) -> DataFrame:
+    """Each delivered value that the merge clips or masks, beside what is left of it."""
+    readings = mask_outliers(_clipped_beside_raw(indices, weather, "cell_id", "obs_date"))
+    values = (
+        f"struct('{name}' AS variable, raw.{name} AS delivered, {name} AS cleaned)"
+        for name in MASKED_MEASURES
+    )
+    return (
+        readings.selectExpr("cell_id", "obs_date", f"inline(array({', '.join(values)}))")
+        .where("NOT delivered <=> cleaned")
+        .selectExpr("*", "if(cleaned IS NULL, 'masked', 'clipped') AS action")
+    )
+
+
 def audit_cleaning(indices: DataFrame, weather: DataFrame) -> DataFrame:
     """Per masked measure: how many values there are, are clipped and are masked, and its bounds."""
-    raw = weighted_readings(indices, weather).select("is_satellite", "weight", *MASKED_MEASURES)
-    readings = materialize(clip_indices(raw.withColumn("raw", F.struct(*MASKED_MEASURES))))
+    readings = _clipped_beside_raw(indices, weather, "is_satellite")
     bounds = materialize(outlier_bounds(readings).select(F.struct(*MASKED_MEASURES)))
 
     def pairs(condition: str) -> str:
@@ -197,5 +210,11 @@ def estimate_outlier_bounds(indices: DataFrame, weather: DataFrame) -> DataFrame
     return variables.join(F.broadcast(estimates), "variable", "left").fillna(0, ["present"])
 
 
+def _clipped_beside_raw(indices: DataFrame, weather: DataFrame, *keep: str) -> DataFrame:
+    """Checkpointed weighted rows with clipped measures, and the delivered ones in ``raw``."""
+    readings = weighted_readings(indices, weather).select(*keep, "weight", *MASKED_MEASURES)
+    return materialize(clip_indices(readings.withColumn("raw", F.struct(*MASKED_MEASURES))))
+
+
 def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("obs_date", F.to_date("obs_date"))

@@ -1,8 +1,9 @@
-"""Completing per-month summaries to an unbroken calendar."""
+"""The months that a table has, and completing it to those that it should have."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,11 @@ from pyspark.sql import functions as F
 from verdigrid.functions.dates import Period
 
 
+def distinct_dates(rows: DataFrame) -> list[date]:
+    """The months of a monthly table in rising order; the calendar bounds their number."""
+    return sorted(row.obs_date for row in rows.select("obs_date").distinct().collect())
+
+
 def over_every_month(
     summary: DataFrame, keys: Sequence[str], month: str, period: Period
 ) -> DataFrame:

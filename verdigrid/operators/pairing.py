@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdigrid.operators import skew
-from verdigrid.workspace import materialize
+from verdigrid.workspace import materialize, materialize_counting
 
 _MAX_SLICES = 4096
 
@@ -30,8 +30,7 @@ def join_repeated_keys(
     unmatched = [left.where(~keyed), right.where(~keyed)]
     left, right = left.where(keyed), right.where(keyed)
 
-    hot_keys = materialize(_hot_keys(left, right, keys))
-    hot_count = hot_keys.count()
+    hot_keys, hot_count = materialize_counting(_hot_keys(left, right, keys))
     if hot_count == 0:
         result = left.join(right, keys, how)
     else:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from verdigrid.errors import ConfigError
 from verdigrid.operators.features import feature_names
 from verdigrid.operators.grid import cell_keys
-from verdigrid.workspace import materialize
+from verdigrid.operators.months import distinct_dates
+from verdigrid.workspace import materialize_counting
 
 log = logging.getLogger(__name__)
 
@@ -55,8 +56,8 @@ def sample_sequences(samples: DataFrame, length: int = SEQUENCE_LENGTH) -> DataF
         F.array(*steps, "features").alias("feature_steps"),
         "label",
     )
-    sequences = materialize(sequences.where("first_date IS NOT NULL"))
-    if sequences.isEmpty():
+    sequences, count = materialize_counting(sequences.where("first_date IS NOT NULL"))
+    if count == 0:
         log.warning("No sequence can be made: no cell has %d complete samples.", length)
     return sequences
 
@@ -104,11 +105,6 @@ class DateSplit:
         )
 
 
-def distinct_dates(rows: DataFrame) -> list[date]:
-    """The months of a monthly table in rising order; the calendar bounds their number."""
-    return sorted(row.obs_date for row in rows.select("obs_date").distinct().collect())
-
-
 def _without_last(dates: list[date], share: float) -> list[date]:
     """``dates`` less their last ``share``, rounded up. As a fraction, 0.2 of 15 is exactly 3."""
     return dates[: len(dates) - math.ceil(len(dates) * Fraction(str(share)))]

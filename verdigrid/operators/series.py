@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from verdigrid.functions.accuracy import mae, rmse
 from verdigrid.functions.dates import month_number, season
 from verdigrid.operators.grid import cell_keys
+from verdigrid.workspace import small_table
 
 _MIN_RESPONSE_CASES = 4
 _MAX_SQUARED_CORRELATION = 0.9999
@@ -161,23 +163,28 @@ def anomaly_correlations(
     anomalies = numbered.withColumns(
         {name: F.col(name) - F.avg(name).over(same_month) for name in ("ndvi", *variables)}
     )
-    combinations = {f"{name}_{lag}": (name, lag) for name in variables for lag in lags}
-    lagged = anomalies.withColumns(
-        {column: months_earlier(name, lag, cell) for column, (name, lag) in combinations.items()}
-    )
-    results = []
-    for column, (name, lag) in combinations.items():
-        own, ndvi = f"stddev_samp({column})", f"stddev_samp(if({column} IS NULL, NULL, ndvi))"
-        results.append(
-            f"""struct('{name}' AS driver, {lag:d} AS lag_months, count({column}) AS pairs,
-                CASE WHEN least({own}, {ndvi}) >= {_MIN_DEVIATION}
-                THEN covar_samp({column}, ndvi) / ({own} * {ndvi}) END AS correlation)"""
+    combinations = list(product(variables, lags))
+    causes = F.array(*(months_earlier(name, lag, cell) for name, lag in combinations))
+    deviations = "stddev_samp(cause)", "stddev_samp(ndvi)"
+    measured = (
+        anomalies.select("ndvi", causes.alias("causes"))
+        .selectExpr("ndvi", "posexplode(causes) AS (slot, cause)")
+        .dropna()
+        .groupBy("slot")
+        .agg(
+            F.expr("count(*) AS pairs"),
+            F.expr(
+                f"""CASE WHEN least({", ".join(deviations)}) >= {_MIN_DEVIATION}
+                THEN covar_samp(cause, ndvi) / ({" * ".join(deviations)}) END AS correlation"""
+            ),
         )
-    return (
-        lagged.where("ndvi IS NOT NULL")
-        .selectExpr(f"array({', '.join(results)}) AS results")
-        .selectExpr("inline(results)")
     )
+    asked = small_table(
+        panel.sparkSession,
+        [(slot, *combination) for slot, combination in enumerate(combinations)],
+        "slot int, driver string, lag_months int",
+    )
+    return asked.join(measured, "slot", "left").fillna(0, ["pairs"]).drop("slot")
 
 
 def naive_forecast_errors(panel: DataFrame) -> DataFrame:

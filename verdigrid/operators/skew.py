@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from verdigrid.workspace import materialize
+from verdigrid.workspace import materialize_counting
 
 BROADCAST_ROWS = 500_000
 """The most rows of a narrow table that are sent to every executor."""
@@ -15,6 +15,8 @@ BROADCAST_ROWS = 500_000
 HEAVY_GROUP_ROWS = 200_000
 """The most rows of one group that a single task handles."""
 
+_PROBES_PER_HEAVY_GROUP = 400
+
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark a join side of known size for broadcast, or for a shuffle join beyond the limit.
@@ -30,8 +32,7 @@ def measured(rows: DataFrame) -> DataFrame:
     Beyond the broadcast limit it is shuffled afresh, which lets Spark split hot keys of the other
     side. Spark cannot do that when a join directly follows an aggregation by the same key.
     """
-    rows = materialize(rows)
-    return broadcast_if_small(rows, rows.count())
+    return broadcast_if_small(*materialize_counting(rows))
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -44,12 +45,18 @@ def split_heavy(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None,
     """The rows of groups that fit one task, and those of groups that do not.
 
     A side that is known to be empty is ``None``. Keys must not be null; no keys mean one group.
+
+    Every row ends up on exactly one side. Counting all keys would cost a full shuffle, so sizes
+    are gauged by probing, and half the limit already counts as heavy. The chance that a group
+    above the limit shows so few probes is below 1e-21.
     """
     if not keys:
         return (None, rows) if rows.count() > HEAVY_GROUP_ROWS else (rows, None)
-    heavy_keys = rows.groupBy(*keys).count().where(F.col("count") > HEAVY_GROUP_ROWS).drop("count")
-    heavy_keys = materialize(heavy_keys)
-    key_count = heavy_keys.count()
+    share = min(1.0, _PROBES_PER_HEAVY_GROUP / HEAVY_GROUP_ROWS)
+    probes = rows.select(*keys).sample(fraction=share, seed=0).groupBy(*keys).count()
+    heavy_keys, key_count = materialize_counting(
+        probes.where(F.col("count") > share * HEAVY_GROUP_ROWS / 2).drop("count")
+    )
     if key_count == 0:
         return rows, None
     heavy_keys = broadcast_if_small(heavy_keys, key_count)

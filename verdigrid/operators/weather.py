@@ -58,15 +58,20 @@ def point_months(readings: DataFrame) -> DataFrame:
     )
 
 
-def latest_files(file_months: DataFrame) -> DataFrame:
+def latest_files(file_months: DataFrame, variables: Iterable[str] = VARIABLES) -> DataFrame:
     """Per point and month, the values of the file with the largest id among those that have it."""
-    values = [F.max_by(name, "file_id").alias(name) for name in _variables_of(file_months)]
+    values = [F.max_by(name, "file_id").alias(name) for name in known_variables(variables)]
     return file_months.groupBy(*POINT_MONTH).agg(*values)
 
 
 def weather_at_cells(cells: DataFrame, points: DataFrame) -> DataFrame:
-    """Each cell with the monthly weather of the nearest point that has the month."""
+    """Each cell with the monthly weather of the nearest point that has the month.
+
+    Cells that have a ``first_month`` and ``last_month`` get only those months.
+    """
     matches = nearest_points(cells, points.select(*POINT_MONTH, *_variables_of(points)))
+    if "first_month" in cells.columns:
+        matches = matches.where("obs_date BETWEEN first_month AND last_month")
     return matches.select(*cell_keys(cells), "obs_date", "lon", "lat", *_variables_of(points))
 
 
@@ -110,7 +115,7 @@ def serving_points(cells: DataFrame, hourly: DataFrame) -> DataFrame:
         F.col("longitude").alias("lon"),
     )
     return (
-        nearest_points(cells, present.distinct())
+        nearest_points(materialize(cells), present.distinct())
         .groupBy(*cells.columns, "latitude", "longitude", "distance")
         .agg(
             F.count("*").alias("month_count"),

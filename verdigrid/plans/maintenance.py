@@ -16,7 +16,7 @@ from verdigrid.operators import imagery, weather
 from verdigrid.operators.features import FeatureSettings, engineer_features
 from verdigrid.operators.grid import cell_keys
 from verdigrid.operators.merge import merge_panel
-from verdigrid.operators.samples import distinct_dates
+from verdigrid.operators.months import distinct_dates
 from verdigrid.plans.features import ensure_features
 from verdigrid.plans.panel import deliveries
 from verdigrid.plans.satellite import areas_and_pixels
@@ -62,7 +62,7 @@ def take_in_pixels(
     months = distinct_dates(touched)
 
     samples = imagery.centre_samples(areas, all_pixels.where(in_months(F.col("sensed_at"), months)))
-    composites = imagery.median_composite(samples.join(touched, key, "left_semi"), key)
+    composites = imagery.median_composite(materialize(samples.join(touched, key, "semi")), key)
     stored = table.read().where(F.col("obs_date").isin(months))
     changes = materialize(
         stored.withColumnsRenamed({"ndvi": "old_ndvi", "msi": "old_msi"})

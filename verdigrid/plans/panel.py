@@ -34,6 +34,11 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.audit_cleaning(*deliveries(spark, data_dir))
 
 
+def cleaned_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered value that the merge clips or masks, to trace faults back to their cells."""
+    return merge.cleaning_changes(*deliveries(spark, data_dir))
+
+
 def approx_outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outlier bounds of the merge, estimated to within 0.05% of their ranks."""
     return merge.estimate_outlier_bounds(*deliveries(spark, data_dir))

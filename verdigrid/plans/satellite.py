@@ -50,8 +50,7 @@ def cell_zonal_indices(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_stress_ranking(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Each month's study areas with the largest share of stressed cells."""
     areas, pixels = areas_and_pixels(spark, data_dir)
-    indices = imagery.median_composite(imagery.centre_samples(areas, pixels), imagery.CELL_MONTH)
-    return stress.most_stressed_areas(indices, areas, top)
+    return stress.most_stressed_areas(imagery.centre_composites(areas, pixels), areas, top)
 
 
 def scene_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,12 @@ from verdigrid.functions.dates import DEFAULT_PERIOD, Period
 from verdigrid.functions.variables import VARIABLES
 from verdigrid.operators import weather
 from verdigrid.operators.grid import distinct_cells
-from verdigrid.plans.ingest import screen_payloads
+from verdigrid.plans.ingest import decode_month_files, screen_payloads
 from verdigrid.plans.stages import WEATHER, Stages
 from verdigrid.sources.imports import normalize_imports
 from verdigrid.sources.payloads import parse_payloads, payload_days
 from verdigrid.sources.tables import read_table
+from verdigrid.workspace import materialize
 
 
 def weather_stage_hourly(
@@ -47,6 +48,29 @@ def weather_stage_daily(
     return stages.ensure(WEATHER, build)
 
 
+def weather_stage_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, force: bool = False
+) -> DataFrame:
+    """Step 2 straight from downloaded month files: decode them and store each cell's nearest point.
+
+    Where files overlap, the one with the largest id counts.
+    """
+    stages = Stages(spark, out_dir, force)
+
+    def build() -> DataFrame:
+        months = decode_month_files(read_table(spark, data_dir, "weather_files"), stages)
+        cells = materialize(_cells(spark, data_dir))
+        return weather.weather_at_cells(cells, weather.latest_files(months))
+
+    return stages.ensure(WEATHER, build)
+
+
+def point_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly weather at the points of the weather grid, before it is matched to any cell."""
+    hourly = read_table(spark, data_dir, "weather_hourly")
+    return weather.point_months(weather.hourly_readings(hourly))
+
+
 def weather_without_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell with the regional monthly weather of imported files that have no coordinates."""
     readings = normalize_imports(read_table(spark, data_dir, "weather_imports"))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdigrid.functions.dates import month_start
-from verdigrid.functions.nulls import nan_to_null
 from verdigrid.functions.variables import (
     GRIDDED_NAMES,
     TIME_AXES,
@@ -14,41 +15,51 @@ from verdigrid.functions.variables import (
     in_panel_units,
     month_of_hours,
 )
+from verdigrid.sources.parsing import evaluated_once
 
 # Names of the coordinates, in order of preference. They count only as a pair.
 COORDINATE_NAMES = (("latitude", "longitude"), ("lat", "lon"))
 
+_ABSENT = 2**31 - 1
+
 
 def normalize_imports(imports: DataFrame) -> DataFrame:
     """The rows that have a time and name a known variable, in the panel's names and units.
 
     ``has_rain`` tells whether the row names precipitation at all, with or without a value.
     """
-    time = " ".join(
-        f"WHEN array_contains(time_axes.axis_name, '{axis}') "
-        f"THEN time_axes[array_position(time_axes.axis_name, '{axis}') - 1].axis_ts"
-        for axis in TIME_AXES
+    wanted = {name: (name,) for pair in COORDINATE_NAMES for name in pair} | GRIDDED_NAMES
+    named = evaluated_once(imports, axis_names="time_axes.axis_name", names="readings.var_name")
+    located = evaluated_once(
+        named,
+        **{f"{axis}_at": _first_position("axis_names", [axis]) for axis in TIME_AXES},
+        **{f"{column}_at": _first_position("names", names) for column, names in wanted.items()},
     )
-    coordinates = []
-    for position, column in enumerate(("lat", "lon")):
-        choices = " ".join(
-            f"WHEN {_names(pair[0])} AND {_names(pair[1])} THEN {_value(pair[position])}"
+
+    def present(name: str) -> str:
+        return f"{name}_at < {_ABSENT}"
+
+    def reading(name: str) -> str:
+        return f"nanvl(get(readings, {name}_at).var_value, NULL)"
+
+    def coordinate(position: int) -> Column:
+        choices = (
+            f"WHEN {' AND '.join(map(present, pair))} THEN {reading(pair[position])}"
             for pair in COORDINATE_NAMES
         )
-        coordinates.append(nan_to_null(F.expr(f"CASE {choices} END")).alias(column))
-    variables = [
-        in_panel_units(variable, nan_to_null(F.expr(_value(*names))))
-        for variable, names in GRIDDED_NAMES.items()
-    ]
+        return F.expr(f"CASE {' '.join(choices)} END")
+
+    time_at = " ".join(f"WHEN {present(axis)} THEN {axis}_at" for axis in TIME_AXES)
     return (
-        imports.where(_names(*(name for names in GRIDDED_NAMES.values() for name in names)))
+        located.where(" OR ".join(map(present, VARIABLES)))
         .select(
             "import_id",
             "file_id",
-            F.expr(f"CASE {time} END AS valid_time"),
-            *coordinates,
-            *variables,
-            F.expr(_names(*GRIDDED_NAMES["precipitation"])).alias("has_rain"),
+            F.expr(f"get(time_axes, CASE {time_at} END).axis_ts AS valid_time"),
+            coordinate(0).alias("lat"),
+            coordinate(1).alias("lon"),
+            *(in_panel_units(name, F.expr(reading(name))) for name in VARIABLES),
+            F.expr(f"{present('precipitation')} AS has_rain"),
         )
         .where("valid_time IS NOT NULL")
     )
@@ -61,16 +72,7 @@ def import_months(readings: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("readings"), *month_of_hours(VARIABLES, F.col("has_rain")))
 
 
-def _first_position(names: tuple[str, ...]) -> str:
-    """SQL for the position, from 1, of the first reading with one of the names; else null."""
-    positions = ", ".join(f"nullif(array_position(readings.var_name, '{n}'), 0)" for n in names)
-    return f"least({positions}, NULL)"
-
-
-def _names(*names: str) -> str:
-    listed = ", ".join(f"'{name}'" for name in names)
-    return f"(arrays_overlap(readings.var_name, array({listed})) IS TRUE)"
-
-
-def _value(*names: str) -> str:
-    return f"readings[{_first_position(names)} - 1].var_value"
+def _first_position(entries: str, names: Sequence[str]) -> str:
+    """SQL for the position, from 0, of the first entry with one of the names; else ``_ABSENT``."""
+    positions = (f"pmod(array_position({entries}, '{name}') - 1, {_ABSENT + 1})" for name in names)
+    return f"int(least({', '.join(positions)}, {_ABSENT}))"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from verdigrid.functions.nulls import nan_to_null
 from verdigrid.functions.variables import VARIABLES
+from verdigrid.sources.parsing import evaluated_once
 from verdigrid.sources.store import StoredTable
 
 # The columns whose CSV header differs from their name in the tables.
@@ -29,11 +30,15 @@ _LOSSLESS_CSV = {
 }
 
 _DATE = r"^((?!0000)\d{4}-\d\d-\d\d)( 00:00:00)?\z"
-_NUMBER_OR_MISSING = r"^(|nan|[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\z"
+_NUMBER = r"(nan|[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)"
+_NUMBERS = rf"^({_NUMBER}(,{_NUMBER})*)?\z"
 
 
-def export_csv(rows: DataFrame, folder: str) -> None:
-    """Write a stage table as CSV with the date first, replacing the folder's earlier export."""
+def export_csv(rows: DataFrame, folder: str) -> str:
+    """Write a stage table as CSV with the date first, replacing the folder's earlier export.
+
+    Returns the subfolder with the new files, which is the one to hand to other tools.
+    """
     columns = []
     for name, kind in sorted(rows.dtypes, key=lambda column: column[0] != "obs_date"):
         value = F.col(name)
@@ -42,7 +47,8 @@ def export_csv(rows: DataFrame, folder: str) -> None:
         elif kind == "string":
             value = F.nullif(value, F.lit(""))
         columns.append(value.alias(HEADER_NAMES.get(name, name)))
-    _csv_table(rows.sparkSession, folder).replace(rows.select(*columns))
+    table = _csv_table(rows.sparkSession, folder).replace(rows.select(*columns))
+    return table.folder.path(table.manifest().folders()[0])
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,38 +64,35 @@ def parse_stage_lines(lines: DataFrame) -> DataFrame:
     repeated headers are dropped.
     """
     text = lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
-    columns = ("cell_id", "obs_date", *NUMBER_COLUMNS)
-    headers = text.where("line_no = 1").selectExpr(
-        "file_id", "line_text AS header", "split(line_text, ',') AS names"
-    )
-    layouts = headers.selectExpr(
-        "file_id",
-        "header",
-        "size(names) AS width",
-        *(f"int(array_position(names, '{HEADER_NAMES.get(c, c)}')) - 1 AS {c}_at" for c in columns),
+    positions = ", ".join(
+        f"int(array_position(names, '{HEADER_NAMES.get(column, column)}')) - 1"
+        for column in ("cell_id", "obs_date", *NUMBER_COLUMNS)
     )
-    fields = (
-        text.where("line_no != 1 AND line_text != ''")
-        .join(layouts, "file_id")
-        .where("line_text != header")
-        .selectExpr("*", "split(line_text, ',') AS fields")
-        .selectExpr("*", *(f"coalesce(get(fields, {c}_at), '') AS {c}" for c in columns))
+    layouts = (
+        text.where("line_no = 1")
+        .selectExpr("file_id", "line_text AS header", "split(line_text, ',') AS names")
+        .selectExpr("file_id", "header", "size(names) AS width", f"array({positions}) AS positions")
     )
-    day = f"try_cast(regexp_extract(obs_date, r'{_DATE}', 1) AS date)"
-    bad_numbers = " ".join(
-        f"WHEN {c} NOT RLIKE r'{_NUMBER_OR_MISSING}' THEN 'bad_number'" for c in NUMBER_COLUMNS
+    data = text.where("line_no != 1 AND line_text != ''").join(layouts, "file_id")
+    split = evaluated_once(data.where("line_text != header"), fields="split(line_text, ',')")
+    mapped = evaluated_once(
+        split,
+        cell_id="coalesce(get(fields, positions[0]), '')",
+        obs_date=f"try_cast(regexp_extract(get(fields, positions[1]), r'{_DATE}', 1) AS date)",
+        numbers="transform(slice(positions, 3, size(positions)), n -> nullif(get(fields, n), ''))",
     )
-    return fields.selectExpr(
+    typed = evaluated_once(mapped, amounts="try_cast(numbers AS array<double>)")
+    return typed.selectExpr(
         "file_id",
         "line_no",
         "cell_id",
-        f"{day} AS obs_date",
-        *(f"nanvl(try_cast(nullif({c}, '') AS double), NULL) AS {c}" for c in NUMBER_COLUMNS),
+        "obs_date",
+        *(f"nanvl(amounts[{at}], NULL) AS {column}" for at, column in enumerate(NUMBER_COLUMNS)),
         f"""CASE
             WHEN size(fields) != width THEN 'field_count'
             WHEN cell_id = '' THEN 'no_cell_id'
-            WHEN {day} IS NULL THEN 'bad_date'
-            {bad_numbers}
+            WHEN obs_date IS NULL THEN 'bad_date'
+            WHEN array_join(numbers, ',') NOT RLIKE r'{_NUMBERS}' THEN 'bad_number'
         END AS problem""",
         "line_text",
     )

@@ -37,6 +37,18 @@ class Manifest:
         """The partitions that this write touched."""
         return [name for name, versions in self.partitions.items() if self.version in versions]
 
+    def folders(
+        self, partitions: Collection[str] | None = None, versions: Collection[int] | None = None
+    ) -> list[str]:
+        """The folders that hold the table's rows, or those of some partitions and versions."""
+        return [
+            f"version={version}/{partition}".rstrip("/")
+            for partition, holders in self.partitions.items()
+            if partitions is None or partition in partitions
+            for version in holders
+            if versions is None or version in versions
+        ]
+
 
 class StoredTable:
     """A table in a folder of its own. Changes rewrite only the partitions that they touch."""
@@ -84,13 +96,7 @@ class StoredTable:
         manifest = self.manifest()
         if manifest is None:
             raise FileNotFoundError(f"No complete table in {self.folder.location}.")
-        names = [
-            f"version={version}/{partition}"
-            for partition, holders in manifest.partitions.items()
-            if partitions is None or partition in partitions
-            for version in holders
-            if versions is None or version in versions
-        ]
+        names = manifest.folders(partitions, versions)
         schema = StructType.fromJson(manifest.schema)
         reader = self.spark.read.format(self.file_format).schema(schema)
         reader = reader.options(basePath=self.folder.location, **self.options)
@@ -100,6 +106,21 @@ class StoredTable:
         rows = reader.load([self.folder.path(name) for name in names])
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
+    def obsolete_folders(self) -> list[str]:
+        """Replaced and abandoned data, which its owner may delete once no reader is left."""
+        manifest = self.manifest()
+        if manifest is None:
+            return []
+        used = set(manifest.folders())
+        used_versions = {version for holders in manifest.partitions.values() for version in holders}
+        names = []
+        for version in self.folder.versions():
+            if version in used_versions:
+                names += set(self._folders_of(version, manifest.partition_by)) - used
+            elif version < manifest.version:
+                names.append(f"version={version}")
+        return sorted(map(self.folder.path, names))
+
     def replace(self, rows: DataFrame, **notes: Any) -> StoredTable:
         """Make ``rows`` the whole table."""
         version, written = self._write(rows)
@@ -150,14 +171,17 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> tuple[int, list[str]]:
         version = self.folder.next_version()
-        target = f"version={version}"
         if self.partition_by:
             # Gathers each partition into few files, and splits those too large for one task.
             rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.format(self.file_format).options(**self.options)
-        writer.partitionBy(*self.partition_by).save(self.folder.path(target))
-        pattern = "/".join([target, *(f"{column}=*" for column in self.partition_by)])
-        return version, [name.partition("/")[2] for name in self.folder.matching(pattern)]
+        writer.partitionBy(*self.partition_by).save(self.folder.path(f"version={version}"))
+        written = self._folders_of(version, self.partition_by)
+        return version, [name.partition("/")[2] for name in written]
+
+    def _folders_of(self, version: int, partition_by: Sequence[str]) -> list[str]:
+        levels = [f"version={version}", *(f"{column}=*" for column in partition_by)]
+        return self.folder.matching("/".join(levels))
 
     def _commit(
         self, rows: DataFrame, version: int, partitions: dict[str, list[int]], notes: dict
