@@ -46,7 +46,7 @@ def fill_from_neighbours(
     settled, waves_done = [], 0
     while True:
         growing = _grow(active, tile_side, waves_done, waves_per_pass)
-        grown, reached = materialize_measuring(growing, last_wave="max(wave)")
+        grown, reached = materialize_measuring(growing, F.max("wave").alias("last_wave"))
         waves_done += waves_per_pass
         if reached["last_wave"] != waves_done:
             break

@@ -1,32 +1,28 @@
-"""From satellite pixels to monthly vegetation indices per cell.
+"""Vegetation indices of satellite pixels, which pixels an area accepts, and their medians.
 
 A pixel row is identified by its scene and position; rows that repeat those are copies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdigrid.functions import spectral
-from verdigrid.functions.dates import month_start
-from verdigrid.functions.geometry import PIXEL_DEGREES, cell_name, tile
-from verdigrid.operators.boxes import points_in_boxes
-from verdigrid.operators.grid import area_months, grid_layouts, lay_grid
 from verdigrid.operators.quantiles import exact_quantiles
-from verdigrid.operators.skew import broadcast_if_small, split_heavy
+from verdigrid.operators.skew import split_heavy
 from verdigrid.workspace import materialize
 
 DEFAULT_CLOUD_LIMIT = 20.0
 
 INDICES = ("ndvi", "msi")
 PIXEL_KEY = ("scene_id", "lon", "lat")
-CELL_MONTH = ("area_id", "cell_id", "obs_date")
 
 
 def with_indices(pixels: DataFrame) -> DataFrame:
+    """Add ``ndvi`` and ``msi`` to rows of the pixel table."""
     red, near_infrared, shortwave_infrared = F.col("b4"), F.col("b8"), F.col("b11")
     return pixels.withColumns(
         {
@@ -36,168 +32,21 @@ def with_indices(pixels: DataFrame) -> DataFrame:
     )
 
 
-def area_cloud_limit() -> Column:
-    return F.coalesce("cloud_cover_max", F.lit(DEFAULT_CLOUD_LIMIT))
-
-
 def clear_pixels(pixels: DataFrame, cloud_limit: float = DEFAULT_CLOUD_LIMIT) -> DataFrame:
     """The pixels of scenes whose cloud cover is known and strictly below the limit."""
     return pixels.where(F.col("cloud_pct") < cloud_limit)
 
 
-def median_composite(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, the number of distinct pixel rows (``scenes``) and the exact median indices.
-
-    An ordinary group is a handful of scenes, which one aggregation both deduplicates and sorts.
-    ``samples`` are read more than once, so they should be stored or checkpointed.
-    """
-    reading = [name for name in (*PIXEL_KEY, *INDICES) if name not in keys]
-    light, heavy = split_heavy(samples.select(*keys, *reading), keys)
-    middles = "(get({0}, int((size({0}) - 1) / 2)) + get({0}, int(size({0}) / 2))) / 2 AS {0}"
-    composites = (
-        light.groupBy(*keys)
-        .agg(F.collect_set(F.struct(*reading)).alias("readings"))
-        .selectExpr(
-            *keys,
-            "bigint(size(readings)) AS scenes",
-            *(f"sort_array(array_compact(readings.{index})) AS {index}" for index in INDICES),
-        )
-        .selectExpr(*keys, "scenes", *map(middles.format, INDICES))
-    )
-    if heavy is None:
-        return composites
-    medians = exact_quantiles(materialize(heavy.distinct()), keys, INDICES, [0.5])
-    return composites.union(medians.selectExpr(*keys, "row_count", "ndvi[0]", "msi[0]"))
-
-
-def centre_samples(areas: DataFrame, pixels: DataFrame) -> DataFrame:
-    """The pixel rows under each cell's centre that its area accepts, with their indices.
-
-    Few pixels lie under a centre, so this join comes before any shuffle of the pixel table.
-    """
-    layouts = grid_layouts(areas)
-    overall = layouts.agg(F.expr("sum(grid_rows * grid_cols) AS cells"), *_widest_terms()).first()
-    pixel_position = {"pixel_x": tile("lon", PIXEL_DEGREES), "pixel_y": tile("lat", PIXEL_DEGREES)}
-    centres = (
-        lay_grid(areas)
-        .withColumns(pixel_position)
-        .select("area_id", "cell_id", *pixel_position, *_area_terms())
-    )
-    candidates = pixels.where(_accepted(*(F.lit(term) for term in overall[1:])))
-    return (
-        with_indices(candidates)
-        .withColumns({**pixel_position, "obs_date": month_start("sensed_at")})
-        .join(broadcast_if_small(centres, overall.cells or 0), list(pixel_position))
-        .where(_accepted() & (F.col("obs_date") >= F.col("start_date")))
-        .select(*CELL_MONTH, *PIXEL_KEY, *INDICES)
-    )
-
-
-def centre_composites(areas: DataFrame, pixels: DataFrame) -> DataFrame:
-    """The median composite of every cell month that has pixels."""
-    return median_composite(materialize(centre_samples(areas, pixels)), CELL_MONTH)
-
-
-def monthly_cell_indices(areas: DataFrame, pixels: DataFrame) -> DataFrame:
-    """Median NDVI and MSI at the centre of every cell in every month; null without pixels."""
-    composites = centre_composites(areas, pixels).drop("scenes")
-    cell_months = lay_grid(areas).select(
-        "area_id", "cell_id", area_months().alias("obs_date"), "lon", "lat"
-    )
-    return cell_months.join(composites, list(CELL_MONTH), "left")
-
-
-def usable_scenes(areas: DataFrame, pixels: DataFrame) -> DataFrame:
-    """Per area and scene, the pixels inside the area's box that pass its period and cloud limit."""
-    edges = {"min_lon": "west", "max_lon": "east", "min_lat": "south", "max_lat": "north"}
-    box = list(edges.values())
-    areas = areas.withColumnsRenamed(edges).select("area_id", *box, *_area_terms())
-    inside, areas = _pixels_by_footprint(areas, box, pixels)
-    return (
-        inside.select("footprint", *PIXEL_KEY, "sensed_at", "cloud_pct")
-        .distinct()
-        .groupBy("footprint", "scene_id", "sensed_at", "cloud_pct")
-        .agg(F.count("*").alias("pixels"))
-        .join(areas, "footprint")
-        .where(_accepted())
-        .groupBy("area_id", "scene_id")
-        .agg(
-            F.min("sensed_at").alias("sensed_on"),
-            F.min("cloud_pct").alias("cloud_pct"),
-            F.sum("pixels").alias("pixels"),
-        )
-    )
-
-
-def zonal_indices(areas: DataFrame, pixels: DataFrame) -> DataFrame:
-    """Mean NDVI and MSI per cell and month over all accepted pixels inside the cell."""
-    # The box reaches a pixel past the last cell, so that rounding cannot lose a pixel at its edge.
-    grids = grid_layouts(areas).withColumns(
-        {
-            "west": F.col("min_lon"),
-            "south": F.col("min_lat"),
-            "east": F.expr("min_lon + grid_cols * lon_step") + PIXEL_DEGREES,
-            "north": F.expr("min_lat + grid_rows * lat_step") + PIXEL_DEGREES,
-        }
-    )
-    grid = ["west", "east", "south", "north", "lon_step", "lat_step", "grid_rows", "grid_cols"]
-    areas = grids.select("area_id", *grid, *_area_terms())
-    inside, areas = _pixels_by_footprint(areas, grid, with_indices(pixels))
-    cell_day = ["footprint", "grid_row", "grid_col", "sensed_at", "cloud_pct"]
-    per_grid = (
-        inside.selectExpr(
-            "*",
-            "floor((lat - south) / lat_step) AS grid_row",
-            "floor((lon - west) / lon_step) AS grid_col",
-        )
-        .where("grid_row < grid_rows AND grid_col < grid_cols")
-        .select(*cell_day, *PIXEL_KEY, *INDICES)
-        .distinct()
-        .groupBy(*cell_day)
-        .agg(
-            F.count("*").alias("pixels"),
-            *(F.sum(index).alias(f"{index}_sum") for index in INDICES),
-            *(F.count(index).alias(f"{index}_count") for index in INDICES),
-        )
-    )
-    means = [f"try_divide(sum({index}_sum), sum({index}_count)) AS {index}" for index in INDICES]
-    return (
-        per_grid.join(areas, "footprint")
-        .where(_accepted())
-        .groupBy(
-            "area_id",
-            cell_name("grid_row", "grid_col").alias("cell_id"),
-            month_start("sensed_at").alias("obs_date"),
-        )
-        .agg(F.sum("pixels").alias("pixels"), *map(F.expr, means))
-    )
-
-
-def _pixels_by_footprint(
-    areas: DataFrame, shape: list[str], pixels: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The pixels in each distinct shape with ``sensed_at`` cut to the day, and the areas.
-
-    Both carry the shape's number as ``footprint``. Areas of one shape share the work on its
-    pixels, however many they are.
-    """
-    footprints = materialize(
-        areas.groupBy(*shape).agg(F.min("area_id").alias("footprint"), *_widest_terms())
-    )
-    overall = footprints.agg(*_widest_terms()).first()
-    candidates = pixels.where(_accepted(*(F.lit(term) for term in overall)))
-    inside = points_in_boxes(candidates, footprints).where(_accepted())
-    return (
-        inside.withColumn("sensed_at", F.to_date("sensed_at")),
-        areas.join(footprints.select(*shape, "footprint"), shape).drop(*shape),
-    )
+def area_cloud_limit() -> Column:
+    return F.coalesce("cloud_cover_max", F.lit(DEFAULT_CLOUD_LIMIT))
 
 
-def _area_terms() -> list[Column | str]:
+def area_terms() -> list[Column | str]:
+    """The columns that say which pixels an area accepts: its period and its cloud limit."""
     return ["start_date", "end_date", area_cloud_limit().alias("cloud_cover_max")]
 
 
-def _widest_terms() -> list[Column]:
+def widest_terms() -> list[Column]:
     """Aggregates that give a period and cloud limit covering those of all areas in a group."""
     return [
         F.min("start_date").alias("start_date"),
@@ -206,7 +55,7 @@ def _widest_terms() -> list[Column]:
     ]
 
 
-def _accepted(*terms: Column) -> Column:
+def accepted(*terms: Column) -> Column:
     """Whether a pixel meets a start, end and cloud limit, by default its row's own.
 
     The day on which a period ends is left out.
@@ -214,3 +63,37 @@ def _accepted(*terms: Column) -> Column:
     start, end, limit = terms or map(F.col, ("start_date", "end_date", "cloud_cover_max"))
     sensed = F.col("sensed_at")
     return (sensed >= start) & (sensed < end) & (F.col("cloud_pct") < limit)
+
+
+def median_composite(
+    pixels: DataFrame,
+    keys: Sequence[str],
+    assign: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    subgroups: Sequence[str] = (),
+) -> DataFrame:
+    """Per group, the number of distinct pixel rows (``scenes``) and the exact median indices.
+
+    ``assign`` may drop rows, and may put each into any number of ``subgroups`` by adding those
+    columns. An ordinary group is a handful of scenes, which one aggregation both deduplicates and
+    sorts. A heavy group loses its copies before it is assigned, and is ranked across tasks.
+    """
+    light, heavy = split_heavy(pixels, keys)
+    group = [*keys, *subgroups]
+    reading = [name for name in (*PIXEL_KEY, *INDICES) if name not in group]
+    middles = "(get({0}, int((size({0}) - 1) / 2)) + get({0}, int(size({0}) / 2))) / 2 AS {0}"
+    composites = (
+        assign(light)
+        .groupBy(*group)
+        .agg(F.collect_set(F.struct(*reading)).alias("readings"))
+        .selectExpr(
+            *group,
+            "bigint(size(readings)) AS scenes",
+            *(f"sort_array(array_compact(readings.{index})) AS {index}" for index in INDICES),
+        )
+        .selectExpr(*group, "scenes", *map(middles.format, INDICES))
+    )
+    if heavy is None:
+        return composites
+    samples = materialize(assign(heavy.distinct()).select(*group, *INDICES))
+    medians = exact_quantiles(samples, group, INDICES, [0.5])
+    return composites.union(medians.selectExpr(*group, "row_count", "ndvi[0]", "msi[0]"))

@@ -23,7 +23,7 @@ from verdigrid.operators.grid import cell_keys
 from verdigrid.operators.months import over_every_month
 from verdigrid.operators.nearest import nearest_points
 from verdigrid.operators.series import consecutive_runs
-from verdigrid.workspace import materialize
+from verdigrid.workspace import materialize, materialize_measuring
 
 DRY_DAY_MM = 1.0
 
@@ -50,7 +50,7 @@ def latest_revisions(readings: DataFrame) -> DataFrame:
 
 
 def point_months(readings: DataFrame) -> DataFrame:
-    """Monthly weather per point from :func:`hourly_readings`, with the number of hours behind it."""
+    """Monthly weather per point from :func:`hourly_readings`, with its number of hours."""
     return (
         latest_revisions(readings)
         .groupBy(month_start("valid_time").alias("obs_date"), "lat", "lon")
@@ -82,16 +82,15 @@ def gridded_cell_weather(
 
     Raises :class:`NoWeatherError` if no such point has a row in the period.
     """
-    cells = materialize(cells)
-    box = cells.agg(*bounding_box()).first()
+    cells, box = materialize_measuring(cells, *bounding_box())
     inside = hourly.where(
         period.holds(F.col("valid_time"))
-        & F.col("longitude").between(box.west, box.east)
-        & F.col("latitude").between(box.south, box.north)
+        & F.col("longitude").between(box["west"], box["east"])
+        & F.col("latitude").between(box["south"], box["north"])
     )
     if inside.isEmpty():
         raise NoWeatherError(
-            f"No hourly weather from {period.start} to {period.end} lies within {box.asDict()}."
+            f"No hourly weather from {period.start} to {period.end} lies within {dict(box)}."
         )
     return weather_at_cells(cells, point_months(hourly_readings(inside, variables)))
 

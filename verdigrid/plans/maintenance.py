@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdigrid.functions.dates import in_months, month_start
-from verdigrid.operators import imagery, weather
+from verdigrid.operators import weather
+from verdigrid.operators.centres import CELL_MONTH, COMPOSITE_KEY, CellCentres, monthly_cell_indices
 from verdigrid.operators.features import FeatureSettings, engineer_features
 from verdigrid.operators.grid import cell_keys
 from verdigrid.operators.merge import merge_panel
 from verdigrid.operators.months import distinct_dates
+from verdigrid.operators.skew import measured
 from verdigrid.plans.features import ensure_features
 from verdigrid.plans.panel import deliveries
 from verdigrid.plans.satellite import areas_and_pixels
@@ -44,7 +46,7 @@ def late_scene_upsert(
     is_late = F.col("published_at") >= F.lit(published_from)
     table = Stages(spark, out_dir).table(SATELLITE, BY_MONTH)
     if not table.exists():
-        table.replace(imagery.monthly_cell_indices(areas, pixels.where(~is_late)))
+        table.replace(monthly_cell_indices(areas, pixels.where(~is_late)))
     return take_in_pixels(table, areas, pixels, pixels.where(is_late))
 
 
@@ -56,19 +58,15 @@ def take_in_pixels(
     A median cannot be updated from its old value, so the touched months of ``all_pixels``, which
     include the new ones, are read again.
     """
-    key = list(imagery.CELL_MONTH)
-    arrived = imagery.centre_samples(areas, new_pixels).select(*key, *imagery.PIXEL_KEY).distinct()
-    touched = materialize(arrived.groupBy(*key).agg(F.count("*").alias("new_pixels")))
+    centres, key = CellCentres(areas), list(CELL_MONTH)
+    touched = measured(centres.pixel_counts(new_pixels).withColumnRenamed("pixels", "new_pixels"))
     months = distinct_dates(touched)
 
-    samples = imagery.centre_samples(areas, all_pixels.where(in_months(F.col("sensed_at"), months)))
-    composites = imagery.median_composite(materialize(samples.join(touched, key, "semi")), key)
+    pixels = all_pixels.where(in_months(F.col("sensed_at"), months))
+    composites = centres.composites(pixels, only=touched).join(touched, list(COMPOSITE_KEY))
     stored = table.read().where(F.col("obs_date").isin(months))
-    changes = materialize(
-        stored.withColumnsRenamed({"ndvi": "old_ndvi", "msi": "old_msi"})
-        .join(touched, key)
-        .join(composites, key)
-    )
+    before = stored.selectExpr(*key, "ndvi AS old_ndvi", "msi AS old_msi")
+    changes = materialize(centres.at_cells(composites).join(before, key))
     revised = changes.where("NOT (ndvi <=> old_ndvi AND msi <=> old_msi)")
     table.upsert(revised.select(*stored.columns), key)
     return changes.select(*key, "new_pixels", "old_ndvi", "old_msi", "ndvi", "msi")

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdigrid.operators import grid, imagery, scenes, stress
+from verdigrid.operators import footprints, grid, imagery, scenes, stress
+from verdigrid.operators.centres import monthly_cell_indices
 from verdigrid.plans.stages import SATELLITE, Stages
 from verdigrid.sources.tables import read_table
 
@@ -19,7 +20,7 @@ def satellite_stage(
 ) -> DataFrame:
     """Step 1: store the monthly median NDVI and MSI at the centre of every grid cell."""
     return Stages(spark, out_dir, force).ensure(
-        SATELLITE, lambda: imagery.monthly_cell_indices(*areas_and_pixels(spark, data_dir))
+        SATELLITE, lambda: monthly_cell_indices(*areas_and_pixels(spark, data_dir))
     )
 
 
@@ -30,7 +31,7 @@ def grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scene_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scenes that each study area can use, by place, period and cloud cover."""
-    return imagery.usable_scenes(*areas_and_pixels(spark, data_dir))
+    return footprints.usable_scenes(*areas_and_pixels(spark, data_dir))
 
 
 def pixel_indices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -44,13 +45,14 @@ def pixel_indices(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def cell_zonal_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean indices over all pixels of a cell, to check how typical its centre is."""
-    return imagery.zonal_indices(*areas_and_pixels(spark, data_dir))
+    return footprints.zonal_indices(*areas_and_pixels(spark, data_dir))
 
 
 def area_stress_ranking(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """Each month's study areas with the largest share of stressed cells."""
     areas, pixels = areas_and_pixels(spark, data_dir)
-    return stress.most_stressed_areas(imagery.centre_composites(areas, pixels), areas, top)
+    indices = monthly_cell_indices(areas, pixels, keep_empty=False)
+    return stress.most_stressed_areas(indices, areas, top)
 
 
 def scene_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -174,7 +174,7 @@ class StoredTable:
         if self.partition_by:
             # Gathers each partition into few files, and splits those too large for one task.
             rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.format(self.file_format).options(**self.options)
+        writer = rows.write.format(self.file_format).options(**_encodings(rows), **self.options)
         writer.partitionBy(*self.partition_by).save(self.folder.path(f"version={version}"))
         written = self._folders_of(version, self.partition_by)
         return version, [name.partition("/")[2] for name in written]
@@ -189,3 +189,12 @@ class StoredTable:
         manifest = Manifest(version, rows.schema.jsonValue(), self.partition_by, partitions, notes)
         self.folder.write_json(f"version={version}/{MANIFEST}", asdict(manifest))
         return self
+
+
+def _encodings(rows: DataFrame) -> dict[str, bool]:
+    """Measurements hardly repeat, and trying a Parquet dictionary on them doubles a write's cost."""
+    return {
+        f"parquet.enable.dictionary#{name}": False
+        for name, kind in rows.dtypes
+        if kind == "double" and name not in ("lon", "lat")
+    }

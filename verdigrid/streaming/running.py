@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from verdigrid.sources.store import StoredTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Streaming state on the executors' disks rather than their heaps, saved as changes only, with one
+# store per partition for both sides of a join.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
 
 
 @dataclass(frozen=True)
@@ -30,14 +38,8 @@ def run_stream(spark: SparkSession, writer: DataStreamWriter, location: str, pac
     """Run until the stream ends. Its state lives on disk unless the session says otherwise."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{location}/progress")
-    choose_store = spark.conf.get(_STATE_STORE, None) is None
-    if choose_store:
-        spark.conf.set(_STATE_STORE, _ON_DISK)
-    try:
+    with _unless_configured(spark, _STATE_ON_DISK):
         query = writer.start()
-    finally:
-        if choose_store:
-            spark.conf.unset(_STATE_STORE)
     try:
         query.awaitTermination()
     finally:
@@ -67,3 +69,17 @@ def append_once(table: StoredTable, rows: Callable[[], DataFrame], batch_id: int
     """Append ``rows()`` unless this batch is already the table's last."""
     if table.notes().get("batch_id") != batch_id:
         table.append(rows(), batch_id=batch_id)
+
+
+@contextmanager
+def _unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings that belong together for a while, unless the session has any of its own."""
+    if any(spark.conf.get(name, None) is not None for name in settings):
+        settings = {}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)

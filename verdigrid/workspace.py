@@ -5,12 +5,13 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -47,19 +48,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measuring(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, also giving SQL aggregates of the rows without a second pass.
+def materialize_measuring(rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, also giving named aggregates of the rows without a second pass.
 
     Without rows a measure may be ``None``.
     """
     observation = Observation()
-    columns = [F.expr(f"{sql} AS {name}") for name, sql in measures.items()]
-    stored = materialize(rows.observe(observation, *columns))
-    return stored, dict.fromkeys(measures) | observation.get
+    stored = materialize(rows.observe(observation, *measures))
+    return stored, defaultdict(lambda: None, observation.get)
 
 
 def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
-    stored, measures = materialize_measuring(rows, row_count="count(*)")
+    stored, measures = materialize_measuring(rows, F.expr("count(*) AS row_count"))
     return stored, measures["row_count"] or 0
 
 
