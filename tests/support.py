@@ -91,7 +91,8 @@ def _plain(kind: pa.DataType) -> str:
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that rounding can affect the order only among otherwise equal rows."""
     exact = [repr(value) for value in row if not isinstance(value, (float, list))]
-    return exact, [(at, round(value, 8)) for at, value in enumerate(row) if isinstance(value, float)]
+    rounded = [(at, round(value, 8)) for at, value in enumerate(row) if isinstance(value, float)]
+    return exact, rounded
 
 
 def _close(one, other) -> bool:

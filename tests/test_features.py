@@ -42,6 +42,11 @@ def test_features_of_odd_series(spark, odd_history):
     assert table.where("cell_id = 'constant' AND precipitation_normalized = 0").count() == 30
 
 
+def test_missing_features_of_odd_series(spark, odd_history):
+    audit = features.feature_completeness(spark, odd_history)
+    assert_matches_sql(audit, sql_twin("feature_completeness"), odd_history)
+
+
 def test_chosen_settings_agree_with_pandas(spark, odd_history):
     settings = FeatureSettings(lags=[4], windows=[1, 5], normalize=False, target="msi")
     table = features.feature_stage(spark, odd_history, settings=settings).toPandas()

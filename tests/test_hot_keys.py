@@ -75,3 +75,14 @@ def test_sliced_join_equals_the_plain_join(spark, as_if_huge, how):
     )
     joined = join_repeated_keys(left, right, ["k"], keep_unmatched=how == "full")
     assert_rows(joined, left.join(right, "k", how))
+
+
+def test_only_uneven_scans_are_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    even = spark.range(0, 1000 * cores, numPartitions=cores)
+    assert skew.evened_out(even, "id") is even
+
+    lopsided = even.union(spark.range(0, 9000 * cores, numPartitions=1))
+    sizes = skew.evened_out(lopsided, "id").groupBy(F.spark_partition_id()).count().toPandas()
+    assert sizes["count"].sum() == 10_000 * cores
+    assert sizes["count"].max() <= 20_000

@@ -60,7 +60,8 @@ def test_sequential_boosting_shrinks_every_tree(spark):
     settings = TreeSettings(trees=3, trees_per_stage=1, learning_rate=0.1)
     predictions = TreeEnsemble.fit(samples, None, settings).predict(samples)
     left = 0.9**3
-    assert_rows(predictions.select("label", "predicted").distinct(), [(4.0, 4 + left), (6.0, 6 - left)])
+    expected = [(4.0, 4 + left), (6.0, 6 - left)]
+    assert_rows(predictions.select("label", "predicted").distinct(), expected)
 
 
 def test_a_forest_stays_within_the_train_labels(spark, small_data, history):
@@ -72,7 +73,8 @@ def test_a_forest_stays_within_the_train_labels(spark, small_data, history):
 
 
 def test_moisture_stress_model_is_accurate(spark, small_data, history):
-    assert error_ratio(training.train_msi_model(spark, small_data).toPandas(), history, "msi") <= 0.9
+    forecasts = training.train_msi_model(spark, small_data).toPandas()
+    assert error_ratio(forecasts, history, "msi") <= 0.9
 
 
 @pytest.mark.parametrize("job", [training.train_lstm_model, training.train_tcn_model])
@@ -115,6 +117,16 @@ def test_evaluation_scores_from_the_files_alone(spark, small_data, history, tmp_
     assert len(list(tmp_path.glob("reports/baseline/stress_map/*/map_date=*"))) == 3
 
 
+def test_a_network_is_evaluated_from_its_files(spark, tiny_data, tmp_path):
+    settings = NetworkSettings(epochs=2)
+    scored = forecasting.evaluate_saved_network(spark, tiny_data, str(tmp_path), settings)
+    sequences = run_sql(sql_twin("sequence_windows"), tiny_data)
+    expected = sequences.select(["cell_id", "obs_date", "label"])
+    assert_rows(scored.select("cell_id", "obs_date", "actual"), rows_of(expected))
+    assert scored.where("NOT same_as_fitted").isEmpty()
+    assert (tmp_path / "reports/advanced/predictions").exists()
+
+
 def test_vegetation_history_is_among_the_top_features(spark, small_data):
     top = training.feature_importance(spark, small_data).toPandas()
     assert top.rank_no.tolist() == list(range(1, 21)) and top.feature.is_unique
@@ -142,7 +154,8 @@ def test_the_backtest_learns_only_from_known_labels(spark, small_data, history):
 def test_the_forecast_covers_every_current_cell(spark, small_data, history):
     forecast = forecasting.next_month_forecast(spark, small_data).toPandas().set_index("cell_id")
     assert set(forecast.index) == set(history.cell_id[history.obs_date == history.obs_date.max()])
-    same_month = history[[day.month == forecast.forecast_date.iloc[0].month for day in history.obs_date]]
+    coming = forecast.forecast_date.iloc[0].month
+    same_month = history[[day.month == coming for day in history.obs_date]]
     assert forecast.predicted.corr(same_month.groupby("cell_id").ndvi.mean()) >= 0.7
 
 

@@ -1,9 +1,12 @@
-from datetime import date, datetime
+import random
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
 
 from tests.support import NAN, assert_matches_sql, assert_rows, land, rows_of, run_sql
+from verdigrid.jobs import all_jobs
+from verdigrid.operators.centres import CellCentres
 from verdigrid.plans import maintenance, satellite
 from verdigrid.plans.stages import SATELLITE, Stages
 from verdigrid.sql_twins import sql_twin
@@ -63,12 +66,53 @@ def test_composites_of_odd_pixels(spark, odd_imagery, as_if_huge):
 
 
 @pytest.mark.parametrize(
-    "name", ["scene_selection", "cell_zonal_indices", "scene_quality", "cloud_limit_sweep"]
+    "name",
+    [
+        "study_area_validation",
+        "scene_selection",
+        "cell_zonal_indices",
+        "scene_quality",
+        "cloud_limit_sweep",
+    ],
 )
 def test_pixel_jobs_on_odd_pixels(spark, odd_imagery, name):
     assert_matches_sql(getattr(satellite, name)(spark, odd_imagery), sql_twin(name), odd_imagery)
 
 
+@pytest.fixture
+def shared_ground(tmp_path):
+    """Areas on one pixel whose periods begin and end on all kinds of days around a new year."""
+    draw, first = random.Random(3), datetime(2023, 11, 1)
+
+    def moment(earliest=0, latest=95):
+        return first + timedelta(days=draw.randint(earliest, latest), hours=draw.choice([0, 12]))
+
+    areas = [
+        area(n, moment(0, 35).date(), moment(20).date(), cloud_cover_max=draw.choice([None, 50.0]))
+        for n in range(200)
+    ]
+    pixels = [pixel(n, moment(), draw.random(), cloud=draw.uniform(0, 60)) for n in range(150)]
+    land(tmp_path, "study_areas", areas)
+    return land(tmp_path, "band_pixels", pixels + pixels[:40])
+
+
+@pytest.mark.parametrize("name", ["satellite_stage", "late_scene_upsert", "study_area_validation"])
+def test_areas_on_the_same_ground_keep_their_own_terms(spark, shared_ground, name):
+    assert_matches_sql(all_jobs()[name](spark, shared_ground), sql_twin(name), shared_ground)
+
+
+def test_a_heavy_pixel_serves_all_its_areas(spark, shared_ground, as_if_huge):
+    stage = satellite.satellite_stage(spark, shared_ground)
+    assert_matches_sql(stage, sql_twin("satellite_stage"), shared_ground)
+
+
+def test_equal_areas_share_one_composite(spark, tmp_path):
+    land(tmp_path, "study_areas", [area(n) for n in range(50)])
+    data_dir = land(tmp_path, "band_pixels", [pixel(1, datetime(2021, 1, 5), 1.0)] * 50)
+    areas, pixels = satellite.areas_and_pixels(spark, data_dir)
+    assert_rows(CellCentres(areas).composites(pixels).select("scenes", "ndvi"), [(1, 0.5)])
+
+
 def test_a_quotient_just_above_a_whole_number_adds_a_row(spark, tmp_path):
     box = {"min_lon": 68.0, "max_lon": 71.5, "min_lat": 24.0, "max_lat": 28.5}
     data_dir = land(tmp_path, "study_areas", [area(grid_size_km=25.0, **box)])

@@ -20,7 +20,7 @@ def table(spark, tmp_path):
 
 
 def failing(rows):
-    return rows.withColumn("ndvi", F.when(F.col("cell_id") == "b", F.raise_error("stopped")).otherwise(1.0))
+    return rows.withColumn("ndvi", F.expr("if(cell_id = 'b', raise_error('stopped'), 1D)"))
 
 
 def test_upsert_rewrites_only_touched_partitions(spark, table, tmp_path):

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import argparse
-import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
 from verdigrid.config import load_config
 from verdigrid.errors import ConfigError
 from verdigrid.plans.workflow import MODEL_CHOICES, STEPS, Workflow, resolve_steps
-from verdigrid.session import build_session
+from verdigrid.session import build_session, log_to_console
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -25,8 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--force", action="store_true", help="redo the steps even if they are done")
     options = parser.parse_args(arguments)
 
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("verdigrid").setLevel(logging.INFO)
+    log_to_console()
     try:
         steps, config = resolve_steps(options.steps), load_config(options.config)
     except (ConfigError, OSError) as error:

@@ -41,6 +41,11 @@ def season(day: Column | str) -> Column:
     return (F.month(day) % 12 / 3).cast("int")
 
 
+def map_date(day: Column | str) -> Column:
+    """A date as it stands in the name of a map: ``yyyy_MM_dd``."""
+    return F.date_format(day, "yyyy_MM_dd")
+
+
 def month_starts(start: Column, end: Column) -> Column:
     """The first days of months within ``start..end``, or null if there are none."""
     first = F.add_months(month_start(F.date_sub(start, 1)), 1)

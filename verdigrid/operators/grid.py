@@ -16,23 +16,33 @@ DEFAULT_GRID_KM = 1.0
 
 CELL_COLUMNS = ("cell_id", "lon", "lat")
 
+_HAS_CELLS = "lat_step > 0 AND lon_step > 0 AND grid_rows > 0 AND grid_cols > 0"
+
 
 def grid_layouts(areas: DataFrame) -> DataFrame:
-    """The areas that have cells, with their steps in degrees and numbers of rows and columns.
+    """The areas that have cells, with their steps in degrees and numbers of rows and columns."""
+    return _with_layout(areas).where(_HAS_CELLS)
+
 
-    Longitude steps widen with latitude so that cells are about square on the ground.
+def judge_areas(areas: DataFrame) -> DataFrame:
+    """Each area's numbers of cells and months, and the first reason why it gives no rows if any.
+
+    Only months whose first day lies in the period count, so a short one may have no month.
     """
-    lat_step = F.coalesce("grid_size_km", F.lit(DEFAULT_GRID_KM)) * DEGREES_PER_KM
-    return (
-        areas.withColumn("lat_step", lat_step)
-        .selectExpr("*", "lat_step / cos(radians((min_lat + max_lat) / 2)) AS lon_step")
-        .selectExpr(
-            "*",
-            "ceil(try_divide(max_lat - min_lat, lat_step)) AS grid_rows",
-            "ceil(try_divide(max_lon - min_lon, lon_step)) AS grid_cols",
-        )
-        .where("lat_step > 0 AND lon_step > 0 AND grid_rows > 0 AND grid_cols > 0")
+    months = F.array_size(month_starts(F.col("start_date"), F.col("end_date")))
+    sized = _with_layout(areas).withColumns(
+        {
+            "cells": F.expr(f"if({_HAS_CELLS}, grid_rows * grid_cols, 0)"),
+            "months": F.coalesce(months, F.lit(0)).cast("long"),
+        }
     )
+    status = """CASE
+        WHEN (min_lon < max_lon AND min_lat < max_lat) IS NOT TRUE THEN 'bad_bounds'
+        WHEN cells = 0 THEN 'bad_grid_size'
+        WHEN end_date < start_date THEN 'bad_period'
+        WHEN months = 0 THEN 'no_month_start'
+        ELSE 'ok' END AS status"""
+    return sized.selectExpr("area_id", "area_name", status, "cells", "months")
 
 
 def lay_grid(areas: DataFrame) -> DataFrame:
@@ -116,7 +126,7 @@ def cell_spans(panel: DataFrame) -> DataFrame:
 
 
 def register_cells(readings: DataFrame) -> DataFrame:
-    """Each located cell with its number of rows, its id's number of positions and the common box."""
+    """Each located cell with its row count, its id's number of positions and the common box."""
     located = readings.select(*CELL_COLUMNS).dropna()
     cells = materialize(located.groupBy(*CELL_COLUMNS).agg(F.count("*").alias("readings")))
     box = cells.agg(F.struct(*bounding_box())).scalar()
@@ -150,5 +160,19 @@ def coarsen(panel: DataFrame, factor: int, measures: Sequence[str]) -> DataFrame
     return blocks.agg(F.count("*").alias("cells"), *(F.avg(name).alias(name) for name in measures))
 
 
+def _with_layout(areas: DataFrame) -> DataFrame:
+    """Longitude steps widen with latitude, so that cells are about square on the ground."""
+    lat_step = F.coalesce("grid_size_km", F.lit(DEFAULT_GRID_KM)) * DEGREES_PER_KM
+    return (
+        areas.withColumn("lat_step", lat_step)
+        .selectExpr("*", "lat_step / cos(radians((min_lat + max_lat) / 2)) AS lon_step")
+        .selectExpr(
+            "*",
+            "ceil(try_divide(max_lat - min_lat, lat_step)) AS grid_rows",
+            "ceil(try_divide(max_lon - min_lon, lon_step)) AS grid_cols",
+        )
+    )
+
+
 def _centre(axis: str, index: str) -> Column:
     return F.expr(f"min_{axis} + ({index} + 0.5D) * {axis}_step")

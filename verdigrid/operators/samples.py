@@ -29,7 +29,7 @@ def complete_samples(
     names: Sequence[str] | None = None,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """The rows that lack neither a feature nor the target, as a ``features`` array and ``label``."""
+    """The rows that have all features and the target, as a ``features`` array and ``label``."""
     names = names or feature_names(features.drop(*keep))
     label = f"{target}_next"
     return features.dropna(subset=[label, *names]).selectExpr(
@@ -41,6 +41,26 @@ def complete_samples(
     )
 
 
+def missing_inputs(features: DataFrame, target: str = "ndvi") -> DataFrame:
+    """Per feature and the target: the rows that lack it, and those that lack nothing else.
+
+    The latter, ``sole_cause``, is the number of samples to be gained by doing without it.
+    """
+    names = [*feature_names(features), f"{target}_next"]
+    gaps = " + ".join(f"int({name} IS NULL)" for name in names)
+    entries = (f"struct('{name}' AS column_name, {name} IS NULL AS is_missing)" for name in names)
+    return (
+        features.selectExpr("*", f"{gaps} AS gaps")
+        .selectExpr("gaps", f"inline(array({', '.join(entries)}))")
+        .groupBy("column_name")
+        .agg(
+            F.expr("count_if(is_missing) AS missing"),
+            F.expr("count_if(is_missing) / count(*) AS missing_share"),
+            F.expr("count_if(is_missing AND gaps = 1) AS sole_cause"),
+        )
+    )
+
+
 def sample_sequences(samples: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Each sample with the ones before it in its cell, oldest first, as ``feature_steps``.
 

@@ -41,6 +41,20 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(partitions, *keys)
 
 
+def evened_out(scan: DataFrame, *keys: str) -> DataFrame:
+    """Spread a scan of costly rows if its largest split would keep the other cores waiting.
+
+    Splits are cut by stored bytes, and copies compress to almost nothing, so one split can hold
+    any share of the rows. Counting them reads no column.
+    """
+    splits = scan.select(F.spark_partition_id().alias("split")).groupBy("split").count()
+    split_count, largest, total = splits.agg(F.count("*"), F.max("count"), F.sum("count")).first()
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if split_count == 0 or largest <= 2 * total / cores:
+        return scan
+    return scan.repartition(max(cores, split_count), *keys)
+
+
 def split_heavy(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, DataFrame | None]:
     """The rows of groups that fit one task, and those of groups that do not.
 

@@ -1,4 +1,4 @@
-"""Batch jobs.
+"""Batch jobs. Each module lists its own in ``__all__``.
 
 Every job is a function of ``(spark, data_dir)`` that returns a DataFrame. Jobs that store
 something also take ``out_dir``; without it they use a new folder under ``spark.checkpoint.dir``.

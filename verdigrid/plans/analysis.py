@@ -14,6 +14,22 @@ from verdigrid.operators.imagery import INDICES
 from verdigrid.operators.patches import label_patches
 from verdigrid.sources.tables import read_table
 
+__all__ = [
+    "series_gaps",
+    "gap_filled_series",
+    "spatial_gap_fill",
+    "ndvi_anomalies",
+    "cell_trends",
+    "lag_correlations",
+    "cell_rain_response",
+    "naive_forecast_skill",
+    "stress_shares",
+    "stress_spells",
+    "stress_transitions",
+    "stress_patches",
+    "cell_zones",
+]
+
 
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's absent months, which shift the meaning of positional lags and targets."""

@@ -21,12 +21,22 @@ from verdigrid.operators.samples import (
     DateSplit,
     SplitShares,
     complete_samples,
+    missing_inputs,
     sample_sequences,
 )
 from verdigrid.plans.stages import FEATURES, Stages
 from verdigrid.sources.tables import read_table
 from verdigrid.workspace import materialize
 
+__all__ = [
+    "feature_stage",
+    "msi_features_without_weather",
+    "feature_matrix",
+    "feature_completeness",
+    "date_split",
+    "sequence_windows",
+]
+
 log = logging.getLogger(__name__)
 
 
@@ -53,7 +63,14 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return complete_samples(archive_features(spark, data_dir))
 
 
-def date_split(spark: SparkSession, data_dir: str, shares: SplitShares = SplitShares()) -> DataFrame:
+def feature_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each feature keeps from being samples, to weigh what long lags cost."""
+    return missing_inputs(archive_features(spark, data_dir))
+
+
+def date_split(
+    spark: SparkSession, data_dir: str, shares: SplitShares = SplitShares()
+) -> DataFrame:
     """Which months train, validate and test, with their numbers of samples and mean label."""
     months = materialize(
         feature_matrix(spark, data_dir)
@@ -64,7 +81,9 @@ def date_split(spark: SparkSession, data_dir: str, shares: SplitShares = SplitSh
     return months.select("obs_date", dataset.alias("dataset"), "samples", "mean_label")
 
 
-def sequence_windows(spark: SparkSession, data_dir: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
+def sequence_windows(
+    spark: SparkSession, data_dir: str, length: int = SEQUENCE_LENGTH
+) -> DataFrame:
     """The labelled runs of consecutive samples that the sequence networks take."""
     return sample_sequences(feature_matrix(spark, data_dir), length)
 

@@ -27,9 +27,12 @@ from verdigrid.sources.store import StoredTable
 from verdigrid.sources.tables import read_table
 from verdigrid.workspace import materialize
 
+__all__ = ["late_scene_upsert", "panel_upsert", "feature_refresh", "complete_weather_store"]
+
 log = logging.getLogger(__name__)
 
 BY_MONTH = ("obs_date",)
+WEATHER_STORE = "weather_store"
 
 
 def late_scene_upsert(
@@ -136,6 +139,21 @@ def upsert_rows(table: StoredTable, rows: DataFrame, known_origin: str) -> DataF
     return rows.select(*key).join(before, key, "left").fillna("inserted", ["origin"])
 
 
+def complete_weather_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, before: date | None = None
+) -> DataFrame:
+    """Add the absent months to the store of monthly point weather, and redo the damaged ones.
+
+    With ``before``, only the months that are over by that day are considered.
+    """
+    hourly = read_table(spark, data_dir, "weather_hourly")
+    if before:
+        hourly = hourly.where(F.col("valid_time") < F.lit(before.replace(day=1)))
+    store = Stages(spark, out_dir).table(WEATHER_STORE, BY_MONTH)
+    backfill_months(store, hourly)
+    return store.read()
+
+
 def backfill_months(store: StoredTable, hourly: DataFrame) -> list[date]:
     """Compute the months of point weather that a store lacks or has damaged, and return them.
 

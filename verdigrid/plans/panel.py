@@ -12,6 +12,17 @@ from verdigrid.operators.reports import summarize_stage
 from verdigrid.plans.stages import MERGED, Stages
 from verdigrid.sources.tables import read_table
 
+__all__ = [
+    "merge_stage",
+    "outer_merge",
+    "cleaning_audit",
+    "cleaned_values",
+    "approx_outlier_bounds",
+    "cell_registry",
+    "stage_summary",
+    "coarse_grid_panel",
+]
+
 STAGE_TABLES = ("index_readings", "cell_weather", "cell_history")
 
 

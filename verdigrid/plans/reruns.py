@@ -17,6 +17,8 @@ from verdigrid.plans.panel import deliveries
 from verdigrid.plans.stages import FEATURES, MERGED, REUSED, Stages
 from verdigrid.workspace import output_folder
 
+__all__ = ["forced_rerun"]
+
 _STAGES = (MERGED, FEATURES)
 
 
@@ -42,19 +44,19 @@ CATCH_UP = (
 """An early run, then ever stronger attempts to take in later months. Only the last succeeds."""
 
 
-def run_stages(spark: SparkSession, data_dir: str, out_dir: str, run: Run) -> Stages:
-    """Carry out one run. A missing input stage is built, but forced only if it is asked for."""
-    stages = Stages(spark, out_dir, run.stages if run.force else ())
-    in_time = F.col("obs_date") < run.before if run.before else F.lit(True)
+def ensure_stages(
+    stages: Stages, data_dir: str, wanted: Sequence[str], before: date | None = None
+) -> None:
+    """See to it that the wanted stages are stored, building a missing input stage as well."""
+    in_time = F.col("obs_date") < before if before else F.lit(True)
 
     def merge() -> DataFrame:
-        return merge_panel(*(table.where(in_time) for table in deliveries(spark, data_dir)))
+        return merge_panel(*(table.where(in_time) for table in deliveries(stages.spark, data_dir)))
 
-    if MERGED in run.stages:
+    if MERGED in wanted:
         stages.ensure(MERGED, merge)
-    if FEATURES in run.stages:
+    if FEATURES in wanted:
         ensure_features(stages, lambda: stages.ensure(MERGED, merge))
-    return stages
 
 
 def forced_rerun(
@@ -64,7 +66,8 @@ def forced_rerun(
     location = output_folder(spark, out_dir)
     entries = []
     for run_no, run in enumerate(runs, start=1):
-        stages = run_stages(spark, data_dir, location, run)
+        stages = Stages(spark, location, force=run.stages if run.force else ())
+        ensure_stages(stages, data_dir, run.stages, run.before)
         entries += [
             table.read().select(
                 F.lit(run_no).alias("run_no"),

@@ -12,6 +12,20 @@ from verdigrid.operators.centres import monthly_cell_indices
 from verdigrid.plans.stages import SATELLITE, Stages
 from verdigrid.sources.tables import read_table
 
+__all__ = [
+    "satellite_stage",
+    "study_area_validation",
+    "grid_cells",
+    "scene_selection",
+    "pixel_indices",
+    "cell_zonal_indices",
+    "area_stress_ranking",
+    "scene_quality",
+    "cloud_limit_sweep",
+    "approx_scene_quantiles",
+    "approx_pixel_coverage",
+]
+
 CLOUD_LIMITS = (5, 10, 20, 30, 50, 100)
 
 
@@ -24,6 +38,11 @@ def satellite_stage(
     )
 
 
+def study_area_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cells and months each study area has, or what is wrong with its settings."""
+    return grid.judge_areas(read_table(spark, data_dir, "study_areas"))
+
+
 def grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of every study area, with their boxes and centres."""
     return grid.cell_boxes(read_table(spark, data_dir, "study_areas"))

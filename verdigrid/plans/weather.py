@@ -17,6 +17,18 @@ from verdigrid.sources.payloads import parse_payloads, payload_days
 from verdigrid.sources.tables import read_table
 from verdigrid.workspace import materialize
 
+__all__ = [
+    "weather_stage_hourly",
+    "weather_stage_daily",
+    "weather_stage_files",
+    "point_months",
+    "weather_without_coordinates",
+    "nearest_weather_point",
+    "hourly_completeness",
+    "weather_source_comparison",
+    "dry_spells",
+]
+
 
 def weather_stage_hourly(
     spark: SparkSession,

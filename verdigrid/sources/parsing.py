@@ -6,12 +6,6 @@ from pyspark.sql import DataFrame
 
 
 def evaluated_once(rows: DataFrame, **expressions: str) -> DataFrame:
-    """Add columns through a one-row generator, so that later steps cannot inline and repeat them."""
+    """Add columns through a one-row generator, so later steps cannot inline and repeat them."""
     fields = ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
     return rows.selectExpr("*", f"inline(array(struct({fields})))")
-
-
-def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread a scan over all cores if it has too few splits; well-compressed input often does."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if 2 * rows.rdd.getNumPartitions() <= cores else rows

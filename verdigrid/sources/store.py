@@ -192,7 +192,7 @@ class StoredTable:
 
 
 def _encodings(rows: DataFrame) -> dict[str, bool]:
-    """Measurements hardly repeat, and trying a Parquet dictionary on them doubles a write's cost."""
+    """Measurements hardly repeat; trying a Parquet dictionary on them doubles a write's cost."""
     return {
         f"parquet.enable.dictionary#{name}": False
         for name, kind in rows.dtypes

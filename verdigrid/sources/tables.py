@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from verdigrid.functions.nulls import nan_to_null
-from verdigrid.sources.parsing import on_all_cores
+from verdigrid.operators.skew import evened_out
 
 SCHEMAS = {
     "study_areas": """
@@ -48,8 +48,12 @@ SCHEMAS = {
 # these columns unchanged lets filters on them reach the file scan.
 _READ_UNCHANGED = {"lon", "lat", "longitude", "latitude", "cloud_pct"}
 
-# The tables in which each row is a whole document to decode, with their ids.
-_DOCUMENT_IDS = {"daily_payloads": "payload_id", "weather_files": "file_id"}
+# The tables in which each row is text or a file to decode, with their keys.
+_UNDECODED = {
+    "daily_payloads": ("payload_id",),
+    "weather_files": ("file_id",),
+    "stage_lines": ("file_id", "line_no"),
+}
 
 DEFAULT_BATCH_LIMIT = {"maxBytesPerTrigger": str(64 * 2**30)}
 
@@ -57,7 +61,7 @@ DEFAULT_BATCH_LIMIT = {"maxBytesPerTrigger": str(64 * 2**30)}
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema, with NaN measures as null."""
     rows = _without_nan(spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"))
-    return on_all_cores(rows, _DOCUMENT_IDS[name]) if name in _DOCUMENT_IDS else rows
+    return evened_out(rows, *_UNDECODED[name]) if name in _UNDECODED else rows
 
 
 def stream_table(

@@ -12,6 +12,8 @@ from verdigrid.sources.store import StoredTable
 from verdigrid.sources.tables import stream_table
 from verdigrid.streaming.running import Pace, append_once, keep_current
 
+__all__ = ["stream_merge"]
+
 
 def stream_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
@@ -54,7 +56,9 @@ def _unseen(batch: DataFrame, seen: StoredTable) -> DataFrame:
     return rows.subtract(seen.read().where(F.col("month").isin(months)))
 
 
-def _new_pairs(seen: StoredTable, index_columns: list[str], weather_columns: list[str]) -> DataFrame:
+def _new_pairs(
+    seen: StoredTable, index_columns: list[str], weather_columns: list[str]
+) -> DataFrame:
     """The pairs of which at least one half came with the last batch."""
     last = seen.manifest()
     old = seen.read(last.written_partitions, range(last.version)).withColumn("is_new", F.lit(False))

@@ -17,6 +17,8 @@ from verdigrid.sources.tables import stream_table
 from verdigrid.streaming.running import Pace, keep_current, run_stream
 from verdigrid.workspace import materialize, output_folder
 
+__all__ = ["stream_stress_alerts", "stream_forecast_errors"]
+
 
 def stream_stress_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()

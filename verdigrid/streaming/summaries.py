@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from verdigrid.functions.dates import month_start
 from verdigrid.operators import imagery, weather
+from verdigrid.operators.skew import evened_out
 from verdigrid.plans.stages import Stages
 from verdigrid.sources import payloads
 from verdigrid.sources.tables import stream_table
 from verdigrid.streaming.running import Pace, append_once, keep_current
 from verdigrid.workspace import materialize
 
+__all__ = ["stream_pixel_composite", "stream_weather_monthly", "stream_payload_upsert"]
+
 _REGION_DEGREES = 10
 _PARTITIONS = ("obs_date", "region")
 
@@ -45,7 +48,8 @@ def stream_weather_monthly(
     """Keep monthly weather per point current as hours and their revisions arrive."""
     hourly = stream_table(spark, data_dir, "weather_hourly", pace.files_per_batch)
     readings = weather.hourly_readings(hourly).withColumn("obs_date", month_start("valid_time"))
-    return _keep_summary(readings, weather.point_months, Stages(spark, out_dir), "point_months", pace)
+    stages = Stages(spark, out_dir)
+    return _keep_summary(readings, weather.point_months, stages, "point_months", pace)
 
 
 def stream_payload_upsert(
@@ -60,7 +64,8 @@ def stream_payload_upsert(
     quarantine = stages.table("quarantine/streamed_payloads")
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        parsed = materialize(payloads.without_usable_bodies(payloads.parse_payloads(batch)))
+        parsed = payloads.parse_payloads(evened_out(batch, "payload_id"))
+        parsed = materialize(payloads.without_usable_bodies(parsed))
         append_once(quarantine, lambda: payloads.rejected_payloads(parsed), batch_id)
         days = payloads.payload_days(parsed).drop("lon", "lat")
         days = days.withColumn("month", month_start("obs_date"))
@@ -77,7 +82,7 @@ def _keep_summary(
     name: str,
     pace: Pace,
 ) -> DataFrame:
-    """Maintain ``summarize`` of all rows, which must group within ``obs_date``, ``lon``, ``lat``."""
+    """Maintain ``summarize`` of all rows, whose groups must lie within a month and position."""
     arrived = stages.table(f"{name}_inputs", _PARTITIONS)
     summary = stages.table(name, _PARTITIONS)
 
