@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 DEGREES_PER_KM = 0.009
 PIXEL_DEGREES = 0.00009
 
+# The width of the regions by which growing tables are partitioned: about 1,000 km either way.
+_REGION_DEGREES = 10
+_REGION_CELLS = 200
+
 _GRID_CELL_ID = r"^cell_(0|[1-9][0-9]{0,8})_(0|[1-9][0-9]{0,8})\z"
 
 
@@ -26,6 +30,17 @@ def tile(coordinate: Column | str, side: Column | float) -> Column:
     return F.floor(F.try_divide(coordinate, F.lit(side)))
 
 
+def point_region(lon: Column, lat: Column) -> Column:
+    """The name of the region that a position lies in."""
+    return F.concat_ws("_", *(F.round(axis / _REGION_DEGREES).cast("long") for axis in (lon, lat)))
+
+
+def cell_region(cell_id: Column | str) -> Column:
+    """The name of a cell's region by its id alone; ids that name no position share one."""
+    row, col = (tile(number, _REGION_CELLS) for number in cell_position(cell_id))
+    return F.coalesce(F.concat(row, F.lit("_"), col), F.lit("elsewhere"))
+
+
 def distance(lon_difference: Column, lat_difference: Column) -> Column:
     """Euclidean distance in degrees."""
     return F.sqrt(lat_difference * lat_difference + lon_difference * lon_difference)

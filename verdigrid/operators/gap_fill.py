@@ -38,7 +38,7 @@ def fill_from_neighbours(
     """
     gridded = on_grid(panel)
     months = gridded.agg(F.collect_set("obs_date")).scalar()
-    cells = spread(gridded.select("grid_row", "grid_col").distinct(), "grid_row", "grid_col")
+    cells = spread(gridded.select("grid_row", "grid_col").distinct())
     blanks = cells.select(F.explode(months).alias("obs_date"), "grid_row", "grid_col")
     measured = gridded.where("ndvi IS NOT NULL").selectExpr(*blanks.columns, "ndvi", "0 AS wave")
     active = measured.unionByName(blanks, allowMissingColumns=True)

@@ -36,9 +36,13 @@ def measured(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Hash rows over all shuffle partitions, ahead of a step that multiplies or labours on them."""
+    """Hash rows over all shuffle partitions, ahead of a step that multiplies or labours on them.
+
+    Without ``keys`` whole rows are hashed. Use that after an aggregation: Spark drops a shuffle
+    that repeats the keys of the one before, and may then merge the partitions.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(partitions, *(keys or [F.xxhash64(*rows.columns)]))
 
 
 def evened_out(scan: DataFrame, *keys: str) -> DataFrame:

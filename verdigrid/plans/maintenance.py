@@ -83,8 +83,17 @@ def panel_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     archive = Stages(spark, out_dir).table("archive", BY_MONTH)
     if not archive.exists():
         archive.replace(read_table(spark, data_dir, "cell_history"))
-    origins = upsert_rows(archive, merge_panel(*deliveries(spark, data_dir)), "replaced")
-    return _with_origin(archive.read(), origins)
+    return take_in_panel(archive, merge_panel(*deliveries(spark, data_dir)))
+
+
+def take_in_panel(archive: StoredTable, delivery: DataFrame) -> DataFrame:
+    """Upsert panel rows by cell and month, and return the archive with each row's ``origin``."""
+    key = [*cell_keys(delivery), "obs_date"]
+    delivery = materialize(delivery)
+    known = archive.read().select(*key, F.lit("replaced").alias("origin"))
+    origins = delivery.select(*key).join(known, key, "left").fillna("inserted", ["origin"])
+    stored = archive.upsert(delivery, key).read()
+    return stored.join(origins, key, "left").fillna("kept", ["origin"])
 
 
 def feature_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -97,8 +106,7 @@ def feature_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = No
     stages = Stages(spark, out_dir)
     ensure_features(stages, lambda: history.where(~is_new))
     table = stages.table(FEATURES)
-    origins = refresh_features(table, history.where(is_new))
-    shown = table.read().select(
+    return refresh_features(table, history.where(is_new)).select(
         "cell_id",
         "obs_date",
         "ndvi",
@@ -108,35 +116,26 @@ def feature_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = No
         "temperature_2m_normalized",
         "precipitation_normalized",
         "ndvi_next",
+        "origin",
     )
-    return _with_origin(shown, origins)
 
 
 def refresh_features(
     table: StoredTable, new_rows: DataFrame, settings: FeatureSettings = FeatureSettings()
 ) -> DataFrame:
-    """Take new or revised panel rows into a feature table, and return the keys written.
+    """Take new or revised panel rows into a feature table, and return it with ``origin``.
 
     A row changes all z-scores of its cell, so its whole series is derived again, from the panel
     columns that the feature table itself holds.
     """
     cell = cell_keys(new_rows)
-    earlier = (
-        table.read()
-        .select(*new_rows.columns)
-        .join(new_rows, cell, "left_semi")
-        .join(new_rows, [*cell, "obs_date"], "left_anti")
-    )
-    return upsert_rows(table, engineer_features(new_rows.unionByName(earlier), settings), "updated")
+    arrivals = measured(new_rows.groupBy(*cell).agg(F.collect_set("obs_date").alias("new_months")))
+    is_new = F.array_contains("new_months", F.col("obs_date"))
+    earlier = table.read().join(arrivals, cell).where(~is_new).select(*new_rows.columns)
+    table.upsert(engineer_features(new_rows.union(earlier), settings), cell)
 
-
-def upsert_rows(table: StoredTable, rows: DataFrame, known_origin: str) -> DataFrame:
-    """Upsert by cell and month. Returns the keys with ``origin``: ``known_origin`` or inserted."""
-    key = [*cell_keys(rows), "obs_date"]
-    rows = materialize(rows)
-    before = table.read().select(*key, F.lit(known_origin).alias("origin"))
-    table.upsert(rows, key)
-    return rows.select(*key).join(before, key, "left").fillna("inserted", ["origin"])
+    origin = F.when(is_new, "inserted").when(~is_new, "updated").otherwise("kept")
+    return table.read().join(arrivals, cell, "left").withColumn("origin", origin).drop("new_months")
 
 
 def complete_weather_store(
@@ -180,8 +179,3 @@ def _fingerprints(rows: DataFrame) -> dict[str, list[int]]:
     """Per month, the number of rows and a checksum over all their values."""
     months = rows.groupBy("obs_date").agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns)))
     return {month.isoformat(): fingerprint for month, *fingerprint in months.collect()}
-
-
-def _with_origin(stored: DataFrame, origins: DataFrame) -> DataFrame:
-    key = [*cell_keys(stored), "obs_date"]
-    return stored.join(origins, key, "left").fillna("kept", ["origin"])

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from verdigrid.operators.skew import measured
 from verdigrid.sources.folders import Folder
 
 MANIFEST = "_manifest.json"
@@ -98,14 +99,21 @@ class StoredTable:
             raise FileNotFoundError(f"No complete table in {self.folder.location}.")
         names = manifest.folders(partitions, versions)
         schema = StructType.fromJson(manifest.schema)
-        reader = self.spark.read.format(self.file_format).schema(schema)
-        reader = reader.options(basePath=self.folder.location, **self.options)
+        reader = self.spark.read.format(self.file_format).schema(schema).options(**self.options)
+        if manifest.partition_by:
+            reader = reader.option("basePath", self.folder.location)
         if skip_damaged:
             names = [name for name in names if self.folder.holds(name)]
             reader = reader.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
         rows = reader.load([self.folder.path(name) for name in names])
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` fall in."""
+        partition = F.concat_ws("/", *self.partition_by)
+        touched = [row[0] for row in rows.select(partition).distinct().collect()]
+        return self.read().where(partition.isin(touched))
+
     def obsolete_folders(self) -> list[str]:
         """Replaced and abandoned data, which its owner may delete once no reader is left."""
         manifest = self.manifest()
@@ -139,10 +147,11 @@ class StoredTable:
         return self._commit(rows, version, partitions | grown, notes)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], **notes: Any) -> StoredTable:
-        """Add ``rows``, each replacing the stored row with its key."""
+        """Add ``rows`` in place of all stored rows that have one of their keys."""
+        replaced = measured(rows.select(*keys).distinct())
 
         def newer_wins(stored: DataFrame) -> DataFrame:
-            return stored.join(rows.hint("merge"), list(keys), "left_anti").unionByName(rows)
+            return rows.unionByName(stored.join(replaced, list(keys), "left_anti"))
 
         return self.merge(rows, newer_wins, **notes)
 
@@ -151,17 +160,15 @@ class StoredTable:
     ) -> StoredTable:
         """Rewrite the partitions that ``rows`` fall in as ``combine(their stored rows)``.
 
-        ``rows`` are read more than once, so they should be stored or checkpointed. A table that
-        was written with other partitions is laid out anew.
+        ``rows`` are read more than once, so costly ones should be checkpointed. A table that was
+        written with other partitions is laid out anew.
         """
         manifest = self.manifest()
         if manifest is None:
             return self.replace(combine(rows.limit(0)), **notes)
         if not self.partition_by or manifest.partition_by != self.partition_by:
             return self.replace(combine(self.read()), **notes)
-        partition = F.concat_ws("/", *self.partition_by)
-        touched = [row[0] for row in rows.select(partition).distinct().collect()]
-        return self.replace_partitions(combine(self.read().where(partition.isin(touched))), **notes)
+        return self.replace_partitions(combine(self.read_around(rows)), **notes)
 
     def _stored_partitions(self) -> dict[str, list[int]]:
         manifest = self.manifest()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdigrid.functions.dates import month_start
+from verdigrid.functions.geometry import cell_region
 from verdigrid.operators.merge import clip_indices, pair_readings, usable_indices, usable_weather
 from verdigrid.plans.stages import Stages
 from verdigrid.sources.store import StoredTable
@@ -22,7 +23,7 @@ def stream_merge(
 
     A partner may come at any time, and one key may hold many rows. The state of a stream-stream
     join would keep such a key in one partition for ever, so the distinct rows seen so far wait in
-    a table partitioned by month instead, and each batch is joined with the months that it touches.
+    a table instead, and each batch is joined with the months and regions that it touches.
     """
     indices, weather = (
         stream_table(spark, data_dir, name, pace.files_per_batch)
@@ -35,10 +36,10 @@ def stream_merge(
             usable_weather(weather).withColumn("is_satellite", F.lit(False)),
             allowMissingColumns=True,
         )
-        .withColumn("month", month_start("obs_date"))
+        .withColumns({"month": month_start("obs_date"), "region": cell_region("cell_id")})
     )
     stages = Stages(spark, out_dir)
-    seen, matches = stages.table("matches_inputs", ["month"]), stages.table("matches")
+    seen, matches = stages.table("matches_inputs", ["month", "region"]), stages.table("matches")
 
     def take(batch: DataFrame, batch_id: int) -> None:
         append_once(seen, lambda: _unseen(batch, seen), batch_id)
@@ -50,10 +51,7 @@ def stream_merge(
 def _unseen(batch: DataFrame, seen: StoredTable) -> DataFrame:
     """The distinct rows of the batch that no earlier batch had."""
     rows = batch.distinct()
-    if not seen.exists():
-        return rows
-    months = [row.month for row in batch.select("month").distinct().collect()]
-    return rows.subtract(seen.read().where(F.col("month").isin(months)))
+    return rows.subtract(seen.read_around(batch)) if seen.exists() else rows
 
 
 def _new_pairs(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdigrid.functions.dates import month_start
+from verdigrid.functions.geometry import cell_region, point_region
 from verdigrid.operators import imagery, weather
 from verdigrid.operators.skew import evened_out
 from verdigrid.plans.stages import Stages
@@ -23,7 +24,6 @@ from verdigrid.workspace import materialize
 
 __all__ = ["stream_pixel_composite", "stream_weather_monthly", "stream_payload_upsert"]
 
-_REGION_DEGREES = 10
 _PARTITIONS = ("obs_date", "region")
 
 
@@ -60,19 +60,19 @@ def stream_payload_upsert(
     Stored and arriving days compete by the same rule, so the order of arrival does not matter.
     """
     stages = Stages(spark, out_dir)
-    table = stages.table("cell_days", ["month"])
+    table = stages.table("cell_days", ["month", "region"])
     quarantine = stages.table("quarantine/streamed_payloads")
 
     def take(batch: DataFrame, batch_id: int) -> None:
         parsed = payloads.parse_payloads(evened_out(batch, "payload_id"))
         parsed = materialize(payloads.without_usable_bodies(parsed))
         append_once(quarantine, lambda: payloads.rejected_payloads(parsed), batch_id)
-        days = payloads.payload_days(parsed).drop("lon", "lat")
-        days = days.withColumn("month", month_start("obs_date"))
+        days = payloads.payload_days(parsed.withColumn("region", cell_region("cell_id")), "region")
+        days = days.drop("lon", "lat").withColumn("month", month_start("obs_date"))
         table.merge(days, lambda stored: weather.latest_days(stored.unionByName(days)))
 
     replies = stream_table(spark, data_dir, "daily_payloads", pace.files_per_batch)
-    return keep_current(replies, table, take, pace).drop("day_no", "month")
+    return keep_current(replies, table, take, pace).drop("day_no", "month", "region")
 
 
 def _keep_summary(
@@ -95,5 +95,4 @@ def _keep_summary(
 
 
 def _with_region(rows: DataFrame) -> DataFrame:
-    column, row = (F.round(F.col(axis) / _REGION_DEGREES).cast("long") for axis in ("lon", "lat"))
-    return rows.withColumn("region", F.concat_ws("_", column, row))
+    return rows.withColumn("region", point_region(F.col("lon"), F.col("lat")))
