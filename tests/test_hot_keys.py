@@ -86,3 +86,8 @@ def test_only_uneven_scans_are_spread(spark):
     sizes = skew.evened_out(lopsided, "id").groupBy(F.spark_partition_id()).count().toPandas()
     assert sizes["count"].sum() == 10_000 * cores
     assert sizes["count"].max() <= 20_000
+
+
+def test_copies_are_thinned_out_before_any_shuffle(spark):
+    rows = spark.range(0, 6000, numPartitions=2).selectExpr("nullif(id % 3, 0) AS k", "'a' AS v")
+    assert_rows(skew.without_nearby_copies(rows), [(None, "a"), (1, "a"), (2, "a")] * 2)

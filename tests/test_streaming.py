@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import assert_matches_sql, land, run_sql
 from verdigrid.plans.stages import Stages
+from verdigrid.sources import store
 from verdigrid.sql_twins import sql_twin
 from verdigrid.streaming import matching, monitoring, summaries
 from verdigrid.streaming.running import Pace
@@ -32,6 +33,19 @@ def forget_commit(out_dir: Path, batch_id: int) -> None:
 
 @pytest.mark.parametrize("job", INPUTS, ids=lambda job: job.__name__)
 def test_shuffled_arrivals_with_a_crash_give_the_batch_result(spark, tiny_data, tmp_path, job):
+    deliver_in_thirds_with_a_crash(spark, tiny_data, tmp_path, job)
+
+
+@pytest.mark.parametrize("job", [summaries.stream_weather_monthly, matching.stream_merge])
+def test_compaction_changes_no_result(spark, tiny_data, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(store, "MAX_APPENDS", 1)
+    deliver_in_thirds_with_a_crash(spark, tiny_data, tmp_path, job)
+    (inputs,) = tmp_path.glob("out/*_inputs")
+    partitions = store.StoredTable(spark, str(inputs)).manifest().partitions
+    assert {len(pieces) for pieces in partitions.values()} == {1}
+
+
+def deliver_in_thirds_with_a_crash(spark, tiny_data, tmp_path, job):
     inbox, out_dir, random = tmp_path / "inbox", tmp_path / "out", np.random.default_rng(11)
     thirds = {}
     for name in INPUTS[job]:

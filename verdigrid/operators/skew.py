@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,6 +60,20 @@ def evened_out(scan: DataFrame, *keys: str) -> DataFrame:
     return scan.repartition(max(cores, split_count), *keys)
 
 
+def without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each batch of rows, without a shuffle.
+
+    A stream's ``distinct`` has no such first step, and would send all copies of a row to one task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema)
+
+
 def split_heavy(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, DataFrame | None]:
     """The rows of groups that fit one task, and those of groups that do not.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from verdigrid.functions.nulls import nan_to_null
 from verdigrid.functions.variables import VARIABLES
+from verdigrid.operators.skew import measured
 from verdigrid.sources.parsing import evaluated_once
 from verdigrid.sources.store import StoredTable
 
@@ -73,7 +74,7 @@ def parse_stage_lines(lines: DataFrame) -> DataFrame:
         .selectExpr("file_id", "line_text AS header", "split(line_text, ',') AS names")
         .selectExpr("file_id", "header", "size(names) AS width", f"array({positions}) AS positions")
     )
-    data = text.where("line_no != 1 AND line_text != ''").join(layouts, "file_id")
+    data = text.where("line_no != 1 AND line_text != ''").join(measured(layouts), "file_id")
     split = evaluated_once(data.where("line_text != header"), fields="split(line_text, ',')")
     mapped = evaluated_once(
         split,

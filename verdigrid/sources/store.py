@@ -21,6 +21,9 @@ from verdigrid.sources.folders import Folder
 
 MANIFEST = "_manifest.json"
 
+MAX_APPENDS = 32
+"""The most appends that a partition may consist of before it is worth compacting."""
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -141,11 +144,20 @@ class StoredTable:
         return self._commit(rows, version, partitions | dict.fromkeys(written, [version]), notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> StoredTable:
+        """Add ``rows`` in files of their own."""
         partitions = self._stored_partitions()
         version, written = self._write(rows)
         grown = {name: [*partitions.get(name, []), version] for name in written}
         return self._commit(rows, version, partitions | grown, notes)
 
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have left in many pieces. Rows and notes stay."""
+        scattered = [
+            name for name, pieces in self._stored_partitions().items() if len(pieces) > MAX_APPENDS
+        ]
+        if scattered:
+            self.replace_partitions(self.read(scattered), **self.notes())
+
     def upsert(self, rows: DataFrame, keys: Sequence[str], **notes: Any) -> StoredTable:
         """Add ``rows`` in place of all stored rows that have one of their keys."""
         replaced = measured(rows.select(*keys).distinct())

@@ -44,6 +44,7 @@ def stream_merge(
     def take(batch: DataFrame, batch_id: int) -> None:
         append_once(seen, lambda: _unseen(batch, seen), batch_id)
         append_once(matches, lambda: _new_pairs(seen, indices.columns, weather.columns), batch_id)
+        seen.compact()
 
     return keep_current(feeds, matches, take, pace)
 

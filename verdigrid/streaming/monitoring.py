@@ -1,7 +1,7 @@
 """Alerts and error tracking on per-cell feeds.
 
-These use Spark's own streaming state, which holds one small entry per cell and month and has no
-hot keys. There is no watermark, because a row counts however late it comes.
+These use Spark's own streaming state, which holds a few small entries per cell and month. There is
+no watermark, because a row counts however late it comes.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from verdigrid.functions.accuracy import mae, rmse
 from verdigrid.functions.stress import is_stressed, stress_color
 from verdigrid.operators.forecasts import scored_pairs
+from verdigrid.operators.skew import without_nearby_copies
 from verdigrid.plans.stages import Stages
 from verdigrid.sources.tables import stream_table
 from verdigrid.streaming.running import Pace, keep_current, run_stream
@@ -52,8 +53,9 @@ def stream_forecast_errors(
 ) -> DataFrame:
     """Keep each model's bias, MAE and RMSE per month current as scored forecasts arrive."""
     key, error = ["model_name", "obs_date"], F.col("actual") - F.col("predicted")
+    forecasts = stream_table(spark, data_dir, "forecast_log", pace.files_per_batch)
     errors = (
-        scored_pairs(stream_table(spark, data_dir, "forecast_log", pace.files_per_batch))
+        scored_pairs(without_nearby_copies(forecasts))
         .groupBy(*key)
         .agg(
             F.count("*").alias("pairs"),

@@ -90,6 +90,7 @@ def _keep_summary(
         append_once(arrived, lambda: _with_region(batch), batch_id)
         touched = arrived.read(arrived.manifest().written_partitions)
         summary.replace_partitions(_with_region(summarize(touched)))
+        arrived.compact()
 
     return keep_current(stream, summary, take, pace).drop("region")
 
