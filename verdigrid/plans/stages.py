@@ -5,8 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from verdigrid.sources.store import StoredTable
 from verdigrid.workspace import output_folder
@@ -49,24 +48,10 @@ class Stages:
                 log.info("Stage %s: reusing the stored table.", name)
                 self.actions[name] = REUSED
             else:
-                store_and_report(table, build(), f"Stage {name}")
+                table.replace(build())
                 self.actions[name] = BUILT
         return table.read()
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` in place of any earlier table of that name, and read them back."""
-        table = self.table(name, partition_by)
-        store_and_report(table, rows, f"Table {name}")
-        return table.read()
-
-
-def store_and_report(table: StoredTable, rows: DataFrame, title: str) -> None:
-    """Replace the table and log its size and date range, which are measured during the write."""
-    measures = [F.count("*").alias("rows")]
-    if "obs_date" in rows.columns:
-        measures += [F.expr(f"string({end}(obs_date)) AS {end}_date") for end in ("min", "max")]
-    observation = Observation()
-    table.replace(rows.observe(observation, *measures))
-    summary = {"columns": len(rows.columns), "rows": 0, **observation.get}
-    details = ", ".join(f"{name} {value}" for name, value in summary.items())
-    log.info("%s: wrote %s (%s).", title, table.folder.location, details)
+        return self.table(name, partition_by).replace(rows).read()

@@ -8,17 +8,20 @@ a write, and no stored file is ever overwritten or removed. A table has one writ
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from verdigrid.operators.skew import measured
 from verdigrid.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 MANIFEST = "_manifest.json"
 
 MAX_APPENDS = 32
@@ -189,12 +192,18 @@ class StoredTable:
         return manifest.partitions if manifest else {}
 
     def _write(self, rows: DataFrame) -> tuple[int, list[str]]:
+        """Write the next version and log its size. Returns its number and its partitions."""
         version = self.folder.next_version()
+        target = self.folder.path(f"version={version}")
         if self.partition_by:
             # Gathers each partition into few files, and splits those too large for one task.
             rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.format(self.file_format).options(**_encodings(rows), **self.options)
-        writer.partitionBy(*self.partition_by).save(self.folder.path(f"version={version}"))
+        summary = Observation()
+        writer = rows.observe(summary, *_summary(rows)).write.format(self.file_format)
+        writer = writer.options(**_encodings(rows), **self.options).partitionBy(*self.partition_by)
+        writer.save(target)
+        details = ", ".join(f"{name} {value}" for name, value in summary.get.items())
+        log.info("Wrote %s: columns %d, %s.", target, len(rows.columns), details)
         written = self._folders_of(version, self.partition_by)
         return version, [name.partition("/")[2] for name in written]
 
@@ -210,6 +219,12 @@ class StoredTable:
         return self
 
 
+def _summary(rows: DataFrame) -> list[Column]:
+    ends = ("min", "max") if "obs_date" in rows.columns else ()
+    dates = [F.expr(f"string({end}(obs_date)) AS {end}_date") for end in ends]
+    return [F.count("*").alias("rows"), *dates]
+
+
 def _encodings(rows: DataFrame) -> dict[str, bool]:
     """Measurements hardly repeat; trying a Parquet dictionary on them doubles a write's cost."""
     return {
