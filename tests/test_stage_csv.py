@@ -58,3 +58,15 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path):
             (2, 2, "bad_date"),
         ],
     )
+
+
+def test_plain_files_keep_their_line_numbers_across_splits(spark, tmp_path):
+    for name, last in (("long.csv", 900), ("short.csv", 3)):
+        lines = ["date,cell_id,NDVI", *(f"2014-03-01,{name},{n}" for n in range(2, last + 1))]
+        (tmp_path / name).write_bytes("\r\n".join(lines).encode())
+    (tmp_path / "empty.csv").touch()
+    in_small_splits = spark.newSession()
+    in_small_splits.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    loaded = stage_csv_load(in_small_splits, str(tmp_path), plain_files=True).toPandas()
+    assert loaded.cell_id.value_counts().to_dict() == {"long.csv": 899, "short.csv": 2}
+    assert (loaded.line_no == loaded.ndvi).all()

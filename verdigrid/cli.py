@@ -13,6 +13,7 @@ from verdigrid.session import build_session, log_to_console
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the chosen steps and print what became of each."""
     parser = argparse.ArgumentParser(
         prog="verdigrid", description="Forecast vegetation stress from imagery and weather."
     )

@@ -10,10 +10,12 @@ METRICS = ("rmse", "mae", "r2")
 
 
 def rmse(error: Column) -> Column:
+    """The root of the mean squared error."""
     return F.sqrt(F.avg(error * error))
 
 
 def mae(error: Column) -> Column:
+    """The mean absolute error."""
     return F.avg(F.abs(error))
 
 

@@ -25,9 +25,11 @@ class Period(NamedTuple):
 
 
 DEFAULT_PERIOD = Period(date(2021, 1, 1), date(2024, 12, 31))
+"""The study period of the jobs that do not take it from a study area."""
 
 
 def month_start(moment: Column | str) -> Column:
+    """The first day of the month that a date or timestamp lies in."""
     return F.trunc(moment, "month")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A kilometre of latitude, and the 10 m width of a satellite pixel, in degrees.
 DEGREES_PER_KM = 0.009
 PIXEL_DEGREES = 0.00009
 
@@ -16,6 +17,7 @@ _GRID_CELL_ID = r"^cell_(0|[1-9][0-9]{0,8})_(0|[1-9][0-9]{0,8})\z"
 
 
 def cell_name(row: Column | str, col: Column | str) -> Column:
+    """The id ``cell_<row>_<col>``."""
     return F.concat_ws("_", F.lit("cell"), row, col)
 
 

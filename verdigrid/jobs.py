@@ -29,10 +29,12 @@ def all_jobs() -> dict[str, Job]:
 
 
 def purpose(job: Job) -> str:
+    """What a job does, in one line."""
     return inspect.getdoc(job).splitlines()[0]
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the named job, or list all of them."""
     jobs = all_jobs()
     parser = argparse.ArgumentParser(
         prog="verdigrid-job", description="Run one job, or without a name list them all."

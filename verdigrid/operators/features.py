@@ -29,6 +29,8 @@ _EPSILON = "1e-8D"
 
 @dataclass(frozen=True)
 class FeatureSettings:
+    """Lags and rolling windows in rows, whether weather gets z-scores, and what is forecast."""
+
     lags: Sequence[int] = (1, 2, 3, 6, 12)
     windows: Sequence[int] = (3, 6, 12)
     normalize: bool = True

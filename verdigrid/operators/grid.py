@@ -24,7 +24,7 @@ def grid_layouts(areas: DataFrame) -> DataFrame:
     return _with_layout(areas).where(_HAS_CELLS)
 
 
-def judge_areas(areas: DataFrame) -> DataFrame:
+def validate_areas(areas: DataFrame) -> DataFrame:
     """Each area's numbers of cells and months, and the first reason why it gives no rows if any.
 
     Only months whose first day lies in the period count, so a short one may have no month.

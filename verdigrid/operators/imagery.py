@@ -38,6 +38,7 @@ def clear_pixels(pixels: DataFrame, cloud_limit: float = DEFAULT_CLOUD_LIMIT) ->
 
 
 def area_cloud_limit() -> Column:
+    """An area's limit on cloud cover in percent, or the default where it has none."""
     return F.coalesce("cloud_cover_max", F.lit(DEFAULT_CLOUD_LIMIT))
 
 

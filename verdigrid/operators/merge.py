@@ -63,10 +63,12 @@ def usable_indices(indices: DataFrame) -> DataFrame:
 
 
 def usable_weather(weather: DataFrame) -> DataFrame:
+    """The weather rows that have a cell and a date."""
     return _dated(weather).dropna(subset=[*cell_keys(weather), "obs_date"])
 
 
 def clip_indices(rows: DataFrame) -> DataFrame:
+    """Limit the indices that the rows have to their physical ranges."""
     limits = {name: span for name, span in INDEX_RANGES.items() if name in rows.columns}
     return rows.withColumns({name: clip(F.col(name), *span) for name, span in limits.items()})
 

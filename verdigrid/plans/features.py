@@ -98,10 +98,9 @@ def ensure_features(
     stages: Stages, panel: Callable[[], DataFrame], settings: FeatureSettings = FeatureSettings()
 ) -> DataFrame:
     """The stored feature stage, built from ``panel()`` if it has to be."""
+    first_use = FEATURES not in stages.actions
     features = stages.ensure(FEATURES, lambda: engineer_features(panel(), settings))
-    log.info(
-        "The feature table has %d columns, of which %d are features.",
-        len(features.columns),
-        len(feature_names(features)),
-    )
+    if first_use:
+        counts = len(features.columns), len(feature_names(features))
+        log.info("The feature table has %d columns, of which %d are features.", *counts)
     return features

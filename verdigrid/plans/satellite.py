@@ -40,7 +40,7 @@ def satellite_stage(
 
 def study_area_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cells and months each study area has, or what is wrong with its settings."""
-    return grid.judge_areas(read_table(spark, data_dir, "study_areas"))
+    return grid.validate_areas(read_table(spark, data_dir, "study_areas"))
 
 
 def grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,4 +98,5 @@ def approx_pixel_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def areas_and_pixels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The two inputs of step 1."""
     return read_table(spark, data_dir, "study_areas"), read_table(spark, data_dir, "band_pixels")

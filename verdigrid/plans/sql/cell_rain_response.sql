@@ -2,7 +2,8 @@
 WITH archive AS {{archive_rows}}, observed AS (
     SELECT now.cell_id, now.ndvi, past.precipitation AS rain, past.temperature_2m AS heat
     FROM archive now
-    JOIN archive past ON past.cell_id = now.cell_id AND past.obs_date + INTERVAL 1 MONTH = now.obs_date
+    JOIN archive past
+      ON past.cell_id = now.cell_id AND past.obs_date + INTERVAL 1 MONTH = now.obs_date
     WHERE now.ndvi + past.precipitation + past.temperature_2m IS NOT NULL
 ), fits AS (
     SELECT cell_id, count(ndvi) AS cases,

@@ -1,6 +1,7 @@
 WITH dates AS (
     SELECT obs_date, count(*) AS samples, avg(label) AS mean_label,
-           row_number() OVER (ORDER BY obs_date) AS date_no, count(*) OVER () * 4 // 5 AS before_test
+           row_number() OVER (ORDER BY obs_date) AS date_no,
+           count(*) OVER () * 4 // 5 AS before_test
     FROM {{feature_matrix}} GROUP BY obs_date
 )
 SELECT obs_date,

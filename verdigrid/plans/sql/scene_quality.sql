@@ -1,4 +1,5 @@
-SELECT scene_id, landed_rows, count(*) AS pixels, count(*) FILTER (qa60 & 3072 != 0) AS cloud_pixels,
+SELECT scene_id, landed_rows, count(*) AS pixels,
+       count(*) FILTER (qa60 & 3072 != 0) AS cloud_pixels,
        count(*) - count(ndvi) AS invalid_pixels, avg(ndvi) AS mean_ndvi,
        min(lon) AS west, max(lon) AS east, min(lat) AS south, max(lat) AS north
 FROM {{indexed_pixels}}

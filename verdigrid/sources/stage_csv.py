@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verdigrid.functions.nulls import nan_to_null
@@ -10,6 +10,7 @@ from verdigrid.functions.variables import VARIABLES
 from verdigrid.operators.skew import measured
 from verdigrid.sources.parsing import evaluated_once
 from verdigrid.sources.store import StoredTable
+from verdigrid.workspace import materialize
 
 # The columns whose CSV header differs from their name in the tables.
 HEADER_NAMES = {"obs_date": "date", "ndvi": "NDVI", "msi": "MSI"}
@@ -58,6 +59,32 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
     return _csv_table(spark, folder).read().withColumnsRenamed(table_names)
 
 
+def read_stage_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered lines of the ``.csv`` files below a folder, with the path as ``file_id``.
+
+    A large file is still read in splits: each numbers its own lines, and is then shifted by the
+    number of lines in the splits before it.
+    """
+    text = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    lines = materialize(
+        text.selectExpr(
+            "_metadata.file_path AS file_id",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS position",
+            "value AS line_text",
+        )
+    )
+    through_split = F.sum("lines").over(Window.partitionBy("file_id").orderBy("split"))
+    shifts = (
+        lines.groupBy("file_id", "split")
+        .agg(F.count("*").alias("lines"), F.max("position").alias("last"))
+        .select("file_id", "split", (through_split - F.col("last")).alias("shift"))
+    )
+    return lines.join(measured(shifts), ["file_id", "split"]).selectExpr(
+        "file_id", "position + shift AS line_no", "line_text"
+    )
+
+
 def parse_stage_lines(lines: DataFrame) -> DataFrame:
     """Type the data lines of unquoted CSV files, each by its own file's header.
 

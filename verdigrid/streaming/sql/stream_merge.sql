@@ -1,5 +1,6 @@
 WITH indices AS (
-    SELECT DISTINCT * REPLACE (if(isnan(ndvi), NULL, ndvi) AS ndvi, if(isnan(msi), NULL, msi) AS msi)
+    SELECT DISTINCT * REPLACE (if(isnan(ndvi), NULL, ndvi) AS ndvi,
+                               if(isnan(msi), NULL, msi) AS msi)
     FROM index_readings
 ), weather AS (
     SELECT DISTINCT cell_id, obs_date, lon, lat,

@@ -59,6 +59,7 @@ def materialize_measuring(rows: DataFrame, *measures: Column) -> tuple[DataFrame
 
 
 def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, also giving the number of rows."""
     stored, measures = materialize_measuring(rows, F.expr("count(*) AS row_count"))
     return stored, measures["row_count"] or 0
 
