@@ -31,7 +31,9 @@ def repeated(rows, column):
 
 
 @pytest.mark.parametrize("keys", [["k"], []])
-def test_quantiles_are_exact(spark, as_if_huge, keys):
+@pytest.mark.parametrize("task_rows", [9, 5000], ids=["sliced_brackets", "whole_brackets"])
+def test_quantiles_are_exact(spark, as_if_huge, monkeypatch, keys, task_rows):
+    monkeypatch.setattr(skew, "HEAVY_GROUP_ROWS", task_rows)
     rows, groups = skewed_values(), {}
     for row in rows:
         groups.setdefault(row[: len(keys)], []).append(row)

@@ -25,6 +25,13 @@ def clusters_far_apart():
     return around(70, 25, 0.2, 40) + around(0, 0, 40, 80), months
 
 
+def flickering_lattice():
+    """Every month has its own share of the points, so ties and near misses keep changing."""
+    draw = random.Random(4)
+    places, (lattice, *_) = lattice_with_gaps()
+    return places, [draw.sample(lattice, count) for count in (390, 300, 200, 200, 60, 12, 2)]
+
+
 def check_against_brute_force(spark, places, months):
     points = [(month(m), *at, float(n)) for m, own in enumerate(months) for n, at in enumerate(own)]
     found = nearest_points(
@@ -43,7 +50,7 @@ def check_against_brute_force(spark, places, months):
     )
 
 
-@pytest.mark.parametrize("layout", [lattice_with_gaps, clusters_far_apart])
+@pytest.mark.parametrize("layout", [lattice_with_gaps, clusters_far_apart, flickering_lattice])
 def test_nearest_points_equal_brute_force(spark, layout):
     check_against_brute_force(spark, *layout())
 

@@ -10,9 +10,19 @@ from verdigrid.plans.satellite import areas_and_pixels
 
 
 @pytest.fixture
-def plan_of(capsys):
-    def explain(rows, mode="simple"):
-        rows.explain(mode)
+def plan_of(spark, capsys, monkeypatch):
+    """Gives the plan of some rows, after the plans of all checkpoints taken on the way."""
+    frame_type = type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def explained_checkpoint(rows):
+        rows.explain()
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", explained_checkpoint)
+
+    def explain(rows):
+        rows.explain()
         return capsys.readouterr().out
 
     return explain
@@ -39,7 +49,15 @@ def test_jobs_shuffle_no_more_than_they_must(spark, tiny_data, plan_of, name, sh
 
 
 @pytest.mark.parametrize(
-    "name", ["nearest_weather_point", "area_stress_ranking", "outer_merge", "scene_selection"]
+    "name",
+    [
+        "raw_to_features",
+        "nearest_weather_point",
+        "weather_stage_files",
+        "area_stress_ranking",
+        "outer_merge",
+        "scene_selection",
+    ],
 )
 def test_large_sides_meet_in_shuffled_equi_joins(spark, tiny_data, plan_of, as_if_huge, name):
     plan = plan_of(all_jobs()[name](spark, tiny_data))
@@ -47,8 +65,9 @@ def test_large_sides_meet_in_shuffled_equi_joins(spark, tiny_data, plan_of, as_i
     assert not re.search("Cartesian|NestedLoop", plan)
 
 
-def test_the_pixel_scan_is_filtered_and_pruned(spark, tiny_data, plan_of):
-    plan = plan_of(monthly_cell_indices(*areas_and_pixels(spark, tiny_data)), "formatted")
+def test_the_pixel_scan_is_filtered_and_pruned(spark, tiny_data, capsys):
+    monthly_cell_indices(*areas_and_pixels(spark, tiny_data)).explain("formatted")
+    plan = capsys.readouterr().out
     assert plan.count("band_pixels") == 1
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(sensed_at.*LessThan\(cloud_pct", plan)
     assert not re.search("qa60|published_at", plan)

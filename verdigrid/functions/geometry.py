@@ -48,11 +48,11 @@ def distance(lon_difference: Column, lat_difference: Column) -> Column:
     return F.sqrt(lat_difference * lat_difference + lon_difference * lon_difference)
 
 
-def bounding_box() -> list[Column]:
-    """Aggregates that give west, east, south and north of a group's ``lon`` and ``lat``."""
+def bounding_box(lon: str = "lon", lat: str = "lat") -> list[Column]:
+    """Aggregates that give west, east, south and north of a group's positions."""
     return [
-        F.min("lon").alias("west"),
-        F.max("lon").alias("east"),
-        F.min("lat").alias("south"),
-        F.max("lat").alias("north"),
+        F.min(lon).alias("west"),
+        F.max(lon).alias("east"),
+        F.min(lat).alias("south"),
+        F.max(lat).alias("north"),
     ]

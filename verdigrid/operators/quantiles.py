@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdigrid.functions.nulls import clip
-from verdigrid.operators.skew import measured, split_heavy
-from verdigrid.workspace import materialize
+from verdigrid.operators.skew import fits_one_task, measured, split_heavy
+from verdigrid.workspace import materialize, materialize_counting
 
 _SKETCH_ACCURACY = 10_000
 _SKETCH_POINTS = 2_500
@@ -137,8 +137,13 @@ def _brackets(values: DataFrame, keys: list[str], probabilities: Sequence[float]
 
 
 def _with_exact_rank(counts: DataFrame, keys: list[str]) -> DataFrame:
-    """Add the running ``weight`` by ``value`` as ``rank``, sorting each group across tasks."""
-    ranged = materialize(counts).repartitionByRange(*keys, "value")
+    """Add the running ``weight`` by ``value`` as ``rank``, sorting large groups across tasks."""
+    counts, row_count = materialize_counting(counts)
+    if fits_one_task(row_count):
+        in_order = Window.partitionBy(*keys).orderBy("value")
+        return counts.withColumn("rank", F.sum("weight").over(in_order))
+
+    ranged = counts.repartitionByRange(*keys, "value")
     # Range borders come from a sample, so they are fixed before anything relies on them.
     sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()))
     slices = sliced.groupBy(*keys, "slice").agg(F.sum("weight").alias("weight"))

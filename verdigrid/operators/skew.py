@@ -19,6 +19,11 @@ HEAVY_GROUP_ROWS = 200_000
 _PROBES_PER_HEAVY_GROUP = 400
 
 
+def fits_one_task(row_count: int) -> bool:
+    """Whether so many rows may be gathered in one place."""
+    return row_count <= HEAVY_GROUP_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark a join side of known size for broadcast, or for a shuffle join beyond the limit.
 
@@ -84,7 +89,7 @@ def split_heavy(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None,
     above the limit shows so few probes is below 1e-21.
     """
     if not keys:
-        return (None, rows) if rows.count() > HEAVY_GROUP_ROWS else (rows, None)
+        return (rows, None) if fits_one_task(rows.count()) else (None, rows)
     share = min(1.0, _PROBES_PER_HEAVY_GROUP / HEAVY_GROUP_ROWS)
     probes = rows.select(*keys).sample(fraction=share, seed=0).groupBy(*keys).count()
     heavy_keys, key_count = materialize_counting(

@@ -21,9 +21,9 @@ from verdigrid.functions.variables import (
 )
 from verdigrid.operators.grid import cell_keys
 from verdigrid.operators.months import over_every_month
-from verdigrid.operators.nearest import nearest_points
+from verdigrid.operators.nearest import nearest_points, nearest_positions
 from verdigrid.operators.series import consecutive_runs
-from verdigrid.workspace import materialize, materialize_measuring
+from verdigrid.workspace import materialize_measuring
 
 DRY_DAY_MM = 1.0
 
@@ -69,9 +69,9 @@ def weather_at_cells(cells: DataFrame, points: DataFrame) -> DataFrame:
 
     Cells that have a ``first_month`` and ``last_month`` get only those months.
     """
-    matches = nearest_points(cells, points.select(*POINT_MONTH, *_variables_of(points)))
-    if "first_month" in cells.columns:
-        matches = matches.where("obs_date BETWEEN first_month AND last_month")
+    has_span = "first_month" in cells.columns
+    wanted = "obs_date BETWEEN first_month AND last_month" if has_span else "true"
+    matches = nearest_points(cells, points.select(*POINT_MONTH, *_variables_of(points)), wanted)
     return matches.select(*cell_keys(cells), "obs_date", "lon", "lat", *_variables_of(points))
 
 
@@ -114,12 +114,12 @@ def serving_points(cells: DataFrame, hourly: DataFrame) -> DataFrame:
         F.col("longitude").alias("lon"),
     )
     return (
-        nearest_points(materialize(cells), present.distinct())
+        nearest_positions(cells, present.distinct())
         .groupBy(*cells.columns, "latitude", "longitude", "distance")
         .agg(
-            F.count("*").alias("month_count"),
-            F.min("obs_date").alias("first_month"),
-            F.max("obs_date").alias("last_month"),
+            F.sum(F.size("months")).alias("month_count"),
+            F.min(F.array_min("months")).alias("first_month"),
+            F.max(F.array_max("months")).alias("last_month"),
         )
     )
 

@@ -15,7 +15,6 @@ from verdigrid.plans.stages import WEATHER, Stages
 from verdigrid.sources.imports import normalize_imports
 from verdigrid.sources.payloads import parse_payloads, payload_days
 from verdigrid.sources.tables import read_table
-from verdigrid.workspace import materialize
 
 __all__ = [
     "weather_stage_hourly",
@@ -71,8 +70,7 @@ def weather_stage_files(
 
     def build() -> DataFrame:
         months = decode_month_files(read_table(spark, data_dir, "weather_files"), stages)
-        cells = materialize(_cells(spark, data_dir))
-        return weather.weather_at_cells(cells, weather.latest_files(months))
+        return weather.weather_at_cells(_cells(spark, data_dir), weather.latest_files(months))
 
     return stages.ensure(WEATHER, build)
 
