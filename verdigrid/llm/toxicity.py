@@ -22,7 +22,7 @@ from verdigrid.llm.frames import bounded_sample, texts_of
 from verdigrid.llm.learning import Adam, sigmoid
 
 # A word is described by its whole spelling and by these many leading bytes, which outlast endings.
-_STEM_LENGTHS = (None, 4, 5, 6)
+_STEM_LENGTHS = (None, *range(4, 11))
 _TEXTS_AT_ONCE = 512
 
 
