@@ -10,6 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _ROWS_AT_ONCE = 512
+_ENTRY_POINTS = 32
 
 
 def balanced_centroids(sample: np.ndarray, count: int, seed: int) -> np.ndarray:
@@ -84,9 +85,10 @@ class CentroidGraph:
         return np.vstack(lists), np.vstack(distances)
 
     def _walk(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        entries = np.linspace(0, len(self.links), beam, endpoint=False).astype(np.int64)
-        lists = np.tile(entries, (len(queries), 1))
-        distances = _distance(queries @ self.centroids[entries].T)
+        entries = np.arange(0, len(self.links), max(1, len(self.links) // max(beam, _ENTRY_POINTS)))
+        cosines = queries @ self.centroids[entries].T
+        nearest = _nearest(cosines, beam)
+        lists, distances = entries[nearest], _distance(np.take_along_axis(cosines, nearest, axis=1))
         unexplored = np.ones(lists.shape, bool)
         seen = np.zeros((len(queries), len(self.links)), bool)
         seen[:, entries] = True
