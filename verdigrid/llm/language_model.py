@@ -170,12 +170,14 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     rows = scored.drop("unlisted").join(found.hint("merge"), "row", "left")
     rows = rows.fillna(0, ["n_joined", "joined_logs"])
 
+    seen = F.col("n_listed") + F.col("n_joined")
     logs = F.col("listed_logs") + F.col("joined_logs") + math.log10(model.documents + SMOOTHING)
+    logs += (F.col("n_tokens") - 1 - seen) * math.log10(SMOOTHING)
     total = model.tokens + SMOOTHING * (model.distinct_tokens + 1)
     return rows.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_listed") + F.col("n_joined") + int(model.documents > 0)).alias("n_known"),
+        (seen + int(model.documents > 0)).alias("n_known"),
         (logs - F.col("n_tokens") * math.log10(total)).alias("base_score"),
         (logs + F.col("fit")).alias("score"),
     )
