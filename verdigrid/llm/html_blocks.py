@@ -11,6 +11,7 @@ from html.parser import HTMLParser
 PATH_BITS = 256
 
 CONTENT, FURNITURE = "content", "furniture"
+_SIBLING = "follows a sibling"
 
 # Elements that start a new block, that never hold anything, and whose text no reader sees as text.
 _BLOCK_TAGS = set(
@@ -52,7 +53,7 @@ class Block:
 
     text: str
     path: int
-    """A bit for each tag, attribute word and role above the text."""
+    """A bit for each tag, attribute word and role above the text, and for its place among them."""
     role: str | None
     """What the markup says that the text is, if it says so."""
     linked: float
@@ -60,9 +61,9 @@ class Block:
 
 
 def path_bit(token: str) -> int:
-    """The bit of a tag path that stands for a token. The two roles have bits of their own."""
-    reserved = {CONTENT: 0, FURNITURE: 1}
-    return 1 << reserved.get(token, 2 + zlib.crc32(token.encode()) % (PATH_BITS - 2))
+    """The bit of a tag path that stands for a token. A few have bits of their own."""
+    reserved = {CONTENT: 0, FURNITURE: 1, _SIBLING: 2}
+    return 1 << reserved.get(token, 3 + zlib.crc32(token.encode()) % (PATH_BITS - 3))
 
 
 def leaf_blocks(html: str) -> list[Block]:
@@ -81,19 +82,23 @@ def leaf_blocks(html: str) -> list[Block]:
             element.role = None
         if parent.role == FURNITURE or element.role is None:
             element.role = parent.role
-    return [_block(pieces) for pieces in parser.blocks]
+    boxes = [pieces[0][1].box for pieces in parser.blocks]
+    return list(map(_block, parser.blocks, boxes, [None, *boxes]))
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "path", "role", "unseen", "linked", "content", "holds_article")
+    """``box`` is the nearest block element at or above this one, ``content`` the nearest content."""
+
+    __slots__ = "tag parent box content path role unseen linked holds_article".split()
 
     def __init__(self, tag: str = "", parent: _Element | None = None):
         self.tag, self.parent, self.path, self.role = tag, parent, 0, None
+        self.box = self if parent is None or tag in _BLOCK_TAGS else parent.box
         self.unseen = self.linked = self.holds_article = False
         self.content: _Element | None = None
 
 
-def _block(pieces: list[tuple[str, _Element]]) -> Block:
+def _block(pieces: list[tuple[str, _Element]], box: _Element, previous: _Element | None) -> Block:
     """A block has the path and the role that all of its words have in common."""
     text = "".join([piece for piece, _ in pieces])
     path, roles, linked = -1, set(), 0
@@ -104,6 +109,9 @@ def _block(pieces: list[tuple[str, _Element]]) -> Block:
             linked += len(piece) * element.linked
     role = CONTENT if CONTENT in roles else None if None in roles else FURNITURE
     path |= path_bit(role) if role else 0
+    path |= path_bit(f"{box.parent.tag if box.parent else ''}>{box.tag}")
+    if previous and previous.parent is box.parent:
+        path |= path_bit(_SIBLING)
     return Block(" ".join(text.split()), path, role, linked / len(text))
 
 
