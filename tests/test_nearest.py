@@ -4,6 +4,7 @@ import random
 import pytest
 
 from tests.support import assert_rows, month, table_of
+from verdigrid.operators import nearest
 from verdigrid.operators.boxes import points_in_boxes
 from verdigrid.operators.nearest import nearest_points
 
@@ -59,6 +60,21 @@ def test_nearest_points_without_broadcasts(spark, as_if_huge):
     check_against_brute_force(spark, *lattice_with_gaps())
 
 
+def test_a_dense_clump_leaves_distant_places_on_the_fast_route(spark, monkeypatch):
+    lattice = [(x / 8, y / 8) for x in range(24) for y in range(24)]
+    clump = [(0.3 + x * 1e-4, 0.3 + y * 1e-4) for x in range(30) for y in range(30)]
+    places = [(0.01 + x / 7, 0.02 + y / 7) for x in range(20) for y in range(20)]
+    descended, descend = [], nearest._search_everywhere
+
+    def recording(searches, index):
+        descended.extend(searches.collect())
+        return descend(searches, index)
+
+    monkeypatch.setattr(nearest, "_search_everywhere", recording)
+    check_against_brute_force(spark, places, [lattice + clump])
+    assert descended and all(max(place.lon, place.lat) < 0.75 for place in descended)
+
+
 def test_no_points_give_no_rows(spark):
     check_against_brute_force(spark, [(0.0, 0.0)], [])
 
