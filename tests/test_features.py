@@ -10,7 +10,7 @@ from verdigrid.operators.features import FeatureSettings, feature_names
 from verdigrid.operators.samples import DateSplit
 from verdigrid.plans import analysis, features
 from verdigrid.plans.maintenance import feature_refresh
-from verdigrid.plans.stages import FEATURES, Stages
+from verdigrid.plans.stages import FEATURES, REGION, Stages
 from verdigrid.sql_twins import sql_twin
 
 
@@ -85,10 +85,18 @@ def test_analyses_of_odd_series(spark, odd_history, name):
 def test_a_refresh_can_be_repeated_and_equals_a_full_build(spark, odd_history):
     for _ in range(2):
         feature_refresh(spark, odd_history, odd_history)
-        stored = Stages(spark, odd_history).table(FEATURES).read()
+        stored = Stages(spark, odd_history).table(FEATURES).read().drop(REGION)
         assert_matches_sql(stored, sql_twin("feature_stage"), odd_history)
 
 
+def test_a_refresh_rewrites_only_the_regions_with_new_rows(spark, tmp_path):
+    rows = [("cell_0_0", month(0)), ("cell_0_0", month(1)), ("cell_900_0", month(0))]
+    data_dir = land(tmp_path, "cell_history", rows)
+    feature_refresh(spark, data_dir, data_dir)
+    partitions = Stages(spark, data_dir).table(FEATURES).manifest().partitions
+    assert partitions == {"region=0_0": [2], "region=4_0": [1]}
+
+
 @pytest.mark.parametrize(
     "dates, train_end, validation_end",
     [(0, None, None), (1, None, None), (2, None, month(0)), (15, month(8), month(11))],

@@ -36,6 +36,19 @@ def test_upsert_rewrites_only_touched_partitions(spark, table, tmp_path):
     assert table.obsolete_folders() == replaced
 
 
+def test_an_upsert_lists_neither_other_partitions_nor_older_versions(spark, table, monkeypatch):
+    change = table_of(spark, SCHEMA, [("c", month(1), 0.7), ("d", None, 0.1)])
+    monkeypatch.setattr(table.folder, "versions", lambda: pytest.fail("Versions were listed."))
+    around = table.upsert(change, KEY).read_around(change)
+    assert around.count() == 4
+    assert not any("2015-01-01" in file for file in around.inputFiles())
+
+
+def test_a_reader_sees_the_writes_of_another(spark, table, tmp_path):
+    StoredTable(spark, str(tmp_path)).replace(table_of(spark, SCHEMA, ROWS[:1]))
+    assert_rows(table.read(), ROWS[:1])
+
+
 def test_a_stopped_write_loses_nothing(spark, table):
     with pytest.raises(PySparkException, match="stopped"):
         table.upsert(failing(table.read()), KEY)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql, land, run_sql
+from tests.support import assert_matches_sql, assert_rows, land, month, run_sql, table_of
 from verdigrid.plans.stages import Stages
 from verdigrid.sources import store
 from verdigrid.sql_twins import sql_twin
@@ -40,9 +40,19 @@ def test_shuffled_arrivals_with_a_crash_give_the_batch_result(spark, tiny_data,
 def test_compaction_changes_no_result(spark, tiny_data, tmp_path, monkeypatch, job):
     monkeypatch.setattr(store, "MAX_APPENDS", 1)
     deliver_in_thirds_with_a_crash(spark, tiny_data, tmp_path, job)
-    (inputs,) = tmp_path.glob("out/*_inputs")
-    partitions = store.StoredTable(spark, str(inputs)).manifest().partitions
-    assert {len(pieces) for pieces in partitions.values()} == {1}
+    for table in tmp_path.glob("out/*"):
+        partitions = store.StoredTable(spark, str(table)).manifest().partitions
+        assert {len(pieces) for pieces in partitions.values()} == {1}
+
+
+def test_only_the_positions_of_a_batch_are_recomputed(spark, tmp_path):
+    schema = "obs_date date, lon double, lat double, batch int"
+    arrived = store.StoredTable(spark, str(tmp_path), ["obs_date"])
+    first = [(month(0), 1.0, 1.0, 1), (month(0), 2.0, 1.0, 1), (month(1), 1.0, 1.0, 1)]
+    second = [(month(0), 1.0, 1.0, 2)]
+    for rows in (first, second):
+        arrived.append(table_of(spark, schema, rows))
+    assert_rows(summaries.rows_at_last_positions(arrived), [first[0], *second])
 
 
 def deliver_in_thirds_with_a_crash(spark, tiny_data, tmp_path, job):

@@ -10,9 +10,12 @@ DEGREES_PER_KM = 0.009
 PIXEL_DEGREES = 0.00009
 
 # The width of the regions by which growing tables are partitioned: about 1,000 km either way.
-_REGION_DEGREES = 10
+REGION_DEGREES = 10
 _REGION_CELLS = 200
 
+# Pixels are far denser than weather points or cells, so their regions are about 50 km wide.
+PIXEL_REGION_DEGREES = 0.5
+
 _GRID_CELL_ID = r"^cell_(0|[1-9][0-9]{0,8})_(0|[1-9][0-9]{0,8})\z"
 
 
@@ -32,9 +35,9 @@ def tile(coordinate: Column | str, side: Column | float) -> Column:
     return F.floor(F.try_divide(coordinate, F.lit(side)))
 
 
-def point_region(lon: Column, lat: Column) -> Column:
+def point_region(lon: Column, lat: Column, degrees: float = REGION_DEGREES) -> Column:
     """The name of the region that a position lies in."""
-    return F.concat_ws("_", *(F.round(axis / _REGION_DEGREES).cast("long") for axis in (lon, lat)))
+    return F.concat_ws("_", *(F.round(axis / degrees).cast("long") for axis in (lon, lat)))
 
 
 def cell_region(cell_id: Column | str) -> Column:

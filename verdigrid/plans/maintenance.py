@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdigrid.functions.dates import in_months, month_start
+from verdigrid.functions.geometry import cell_region
 from verdigrid.operators import weather
 from verdigrid.operators.centres import CELL_MONTH, COMPOSITE_KEY, CellCentres, monthly_cell_indices
 from verdigrid.operators.features import FeatureSettings, engineer_features
@@ -19,10 +20,9 @@ from verdigrid.operators.grid import cell_keys
 from verdigrid.operators.merge import merge_panel
 from verdigrid.operators.months import distinct_dates
 from verdigrid.operators.skew import measured
-from verdigrid.plans.features import ensure_features
 from verdigrid.plans.panel import deliveries
 from verdigrid.plans.satellite import areas_and_pixels
-from verdigrid.plans.stages import FEATURES, SATELLITE, Stages
+from verdigrid.plans.stages import FEATURES, REGION, SATELLITE, Stages
 from verdigrid.sources.store import StoredTable
 from verdigrid.sources.tables import read_table
 from verdigrid.workspace import materialize
@@ -103,9 +103,9 @@ def feature_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     history = read_table(spark, data_dir, "cell_history")
     is_new = F.col("obs_date") == F.lit(history.agg(F.max("obs_date")).first()[0])
-    stages = Stages(spark, out_dir)
-    ensure_features(stages, lambda: history.where(~is_new))
-    table = stages.table(FEATURES)
+    table = Stages(spark, out_dir).table(FEATURES, [REGION])
+    if not table.exists():
+        table.replace(_with_region(engineer_features(history.where(~is_new))))
     return refresh_features(table, history.where(is_new)).select(
         "cell_id",
         "obs_date",
@@ -126,16 +126,23 @@ def refresh_features(
     """Take new or revised panel rows into a feature table, and return it with ``origin``.
 
     A row changes all z-scores of its cell, so its whole series is derived again, from the panel
-    columns that the feature table itself holds.
+    columns that the feature table itself holds. Only the regions with new rows are rewritten.
     """
     cell = cell_keys(new_rows)
     arrivals = measured(new_rows.groupBy(*cell).agg(F.collect_set("obs_date").alias("new_months")))
     is_new = F.array_contains("new_months", F.col("obs_date"))
-    earlier = table.read().join(arrivals, cell).where(~is_new).select(*new_rows.columns)
-    table.upsert(engineer_features(new_rows.union(earlier), settings), cell)
+    by_region = table.manifest().partition_by == [REGION]
+    stored = table.read_around(_with_region(arrivals)) if by_region else table.read()
+    earlier = stored.join(arrivals, cell).where(~is_new).select(*new_rows.columns)
+    table.upsert(_with_region(engineer_features(new_rows.union(earlier), settings)), cell)
 
     origin = F.when(is_new, "inserted").when(~is_new, "updated").otherwise("kept")
-    return table.read().join(arrivals, cell, "left").withColumn("origin", origin).drop("new_months")
+    marked = table.read().join(arrivals, cell, "left").withColumn("origin", origin)
+    return marked.drop("new_months", REGION)
+
+
+def _with_region(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(REGION, cell_region("cell_id"))
 
 
 def complete_weather_store(

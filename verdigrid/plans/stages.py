@@ -15,6 +15,9 @@ log = logging.getLogger(__name__)
 SATELLITE, WEATHER, MERGED, FEATURES = "satellite", "weather", "merged", "features"
 BUILT, REUSED = "built", "reused"
 
+REGION = "region"
+"""A stage that is updated in place is partitioned by this column, which is no part of its data."""
+
 
 class Stages:
     """The output folder as one run sees it.
@@ -50,7 +53,7 @@ class Stages:
             else:
                 table.replace(build())
                 self.actions[name] = BUILT
-        return table.read()
+        return table.read().drop(REGION)
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` in place of any earlier table of that name, and read them back."""

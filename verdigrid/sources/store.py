@@ -12,6 +12,7 @@ import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -73,13 +74,17 @@ class StoredTable:
         self.partition_by = list(partition_by)
         self.file_format = file_format
         self.options = dict(options or {})
+        self._newest: Manifest | None = None
 
     def manifest(self) -> Manifest | None:
         """The newest complete write, if there is one."""
-        for version in self.folder.versions():
-            if self.folder.holds(f"version={version}/{MANIFEST}"):
-                return Manifest(**self.folder.read_json(f"version={version}/{MANIFEST}"))
-        return None
+        if not self._knows_newest():
+            self._newest = None
+            for version in self.folder.versions():
+                if self.folder.holds(name := f"version={version}/{MANIFEST}"):
+                    self._newest = Manifest(**self.folder.read_json(name))
+                    break
+        return self._newest
 
     def exists(self) -> bool:
         return self.manifest() is not None
@@ -115,10 +120,10 @@ class StoredTable:
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall in."""
-        partition = F.concat_ws("/", *self.partition_by)
-        touched = [row[0] for row in rows.select(partition).distinct().collect()]
-        return self.read().where(partition.isin(touched))
+        """The stored rows of the partitions that ``rows`` fall in. No other one is listed."""
+        values = rows.select(*(F.col(name).cast("string") for name in self.partition_by))
+        touched = set(map(tuple, values.distinct().collect()))
+        return self.read({name for name in self._stored_partitions() if _values(name) in touched})
 
     def obsolete_folders(self) -> list[str]:
         """Replaced and abandoned data, which its owner may delete once no reader is left."""
@@ -185,6 +190,14 @@ class StoredTable:
             return self.replace(combine(self.read()), **notes)
         return self.replace_partitions(combine(self.read_around(rows)), **notes)
 
+    def _knows_newest(self) -> bool:
+        """Whether no write has followed the last one seen, so that no listing is needed."""
+        return (
+            self._newest is not None
+            and self.folder.holds(f"version={self._newest.version}/{MANIFEST}")
+            and not self.folder.holds(f"version={self._newest.version + 1}")
+        )
+
     def _stored_partitions(self) -> dict[str, list[int]]:
         manifest = self.manifest()
         if manifest and manifest.partition_by != self.partition_by:
@@ -193,7 +206,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> tuple[int, list[str]]:
         """Write the next version and log its size. Returns its number and its partitions."""
-        version = self.folder.next_version()
+        version = self._newest.version + 1 if self._knows_newest() else self.folder.next_version()
         target = self.folder.path(f"version={version}")
         if self.partition_by:
             # Gathers each partition into few files, and splits those too large for one task.
@@ -216,9 +229,16 @@ class StoredTable:
     ) -> StoredTable:
         manifest = Manifest(version, rows.schema.jsonValue(), self.partition_by, partitions, notes)
         self.folder.write_json(f"version={version}/{MANIFEST}", asdict(manifest))
+        self._newest = manifest
         return self
 
 
+def _values(partition: str) -> tuple[str | None, ...]:
+    """The values that the folders of a partition stand for."""
+    values = (unquote(level.partition("=")[2]) for level in partition.split("/"))
+    return tuple(None if value == "__HIVE_DEFAULT_PARTITION__" else value for value in values)
+
+
 def _summary(rows: DataFrame) -> list[Column]:
     ends = ("min", "max") if "obs_date" in rows.columns else ()
     dates = [F.expr(f"string({end}(obs_date)) AS {end}_date") for end in ends]

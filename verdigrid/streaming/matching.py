@@ -29,6 +29,7 @@ def stream_merge(
         stream_table(spark, data_dir, name, pace.files_per_batch)
         for name in ("index_readings", "cell_weather")
     )
+    partitions = {"month": month_start("obs_date"), "region": cell_region("cell_id")}
     feeds = (
         usable_indices(indices)
         .withColumn("is_satellite", F.lit(True))
@@ -36,17 +37,21 @@ def stream_merge(
             usable_weather(weather).withColumn("is_satellite", F.lit(False)),
             allowMissingColumns=True,
         )
-        .withColumns({"month": month_start("obs_date"), "region": cell_region("cell_id")})
+        .withColumns(partitions)
     )
     stages = Stages(spark, out_dir)
-    seen, matches = stages.table("matches_inputs", ["month", "region"]), stages.table("matches")
+    seen, matches = (stages.table(name, list(partitions)) for name in ("matches_inputs", "matches"))
+
+    def new_pairs() -> DataFrame:
+        return _new_pairs(seen, indices.columns, weather.columns).withColumns(partitions)
 
     def take(batch: DataFrame, batch_id: int) -> None:
         append_once(seen, lambda: _unseen(batch, seen), batch_id)
-        append_once(matches, lambda: _new_pairs(seen, indices.columns, weather.columns), batch_id)
+        append_once(matches, new_pairs, batch_id)
         seen.compact()
+        matches.compact()
 
-    return keep_current(feeds, matches, take, pace)
+    return keep_current(feeds, matches, take, pace).drop(*partitions)
 
 
 def _unseen(batch: DataFrame, seen: StoredTable) -> DataFrame:

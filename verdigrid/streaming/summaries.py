@@ -1,8 +1,8 @@
 """Summaries that stay exact however late a row or its revision arrives.
 
 No watermark can ever close a month, and the inputs are the largest tables, so what has arrived is
-kept in stored tables instead of streaming state. These are partitioned by month and region, and a
-batch recomputes only the partitions that it falls in.
+kept in stored tables instead of streaming state. These are partitioned by month and region. A batch
+reads only the partitions that it falls in, and recomputes only the positions that it touches.
 """
 
 from __future__ import annotations
@@ -13,11 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdigrid.functions.dates import month_start
-from verdigrid.functions.geometry import cell_region, point_region
+from verdigrid.functions.geometry import (
+    PIXEL_REGION_DEGREES,
+    REGION_DEGREES,
+    cell_region,
+    point_region,
+)
 from verdigrid.operators import imagery, weather
-from verdigrid.operators.skew import evened_out
+from verdigrid.operators.skew import evened_out, measured
 from verdigrid.plans.stages import Stages
 from verdigrid.sources import payloads
+from verdigrid.sources.store import StoredTable
 from verdigrid.sources.tables import stream_table
 from verdigrid.streaming.running import Pace, append_once, keep_current
 from verdigrid.workspace import materialize
@@ -25,6 +31,7 @@ from verdigrid.workspace import materialize
 __all__ = ["stream_pixel_composite", "stream_weather_monthly", "stream_payload_upsert"]
 
 _PARTITIONS = ("obs_date", "region")
+_POSITION_MONTH = ["obs_date", "lon", "lat"]
 
 
 def stream_pixel_composite(
@@ -39,7 +46,8 @@ def stream_pixel_composite(
     def composite(rows: DataFrame) -> DataFrame:
         return imagery.median_composite(rows, ["lon", "lat", "obs_date"])
 
-    return _keep_summary(samples, composite, Stages(spark, out_dir), "pixel_composite", pace)
+    stages = Stages(spark, out_dir)
+    return _keep_summary(samples, composite, stages, "pixel_composite", pace, PIXEL_REGION_DEGREES)
 
 
 def stream_weather_monthly(
@@ -61,12 +69,14 @@ def stream_payload_upsert(
     """
     stages = Stages(spark, out_dir)
     table = stages.table("cell_days", ["month", "region"])
-    quarantine = stages.table("quarantine/streamed_payloads")
+    quarantine = stages.table("quarantine/streamed_payloads", ["fetched_in"])
 
     def take(batch: DataFrame, batch_id: int) -> None:
         parsed = payloads.parse_payloads(evened_out(batch, "payload_id"))
         parsed = materialize(payloads.without_usable_bodies(parsed))
-        append_once(quarantine, lambda: payloads.rejected_payloads(parsed), batch_id)
+        dated = parsed.withColumn("fetched_in", month_start("fetched_at"))
+        append_once(quarantine, lambda: payloads.rejected_payloads(dated), batch_id)
+        quarantine.compact()
         days = payloads.payload_days(parsed.withColumn("region", cell_region("cell_id")), "region")
         days = days.drop("lon", "lat").withColumn("month", month_start("obs_date"))
         table.merge(days, lambda stored: weather.latest_days(stored.unionByName(days)))
@@ -81,19 +91,31 @@ def _keep_summary(
     stages: Stages,
     name: str,
     pace: Pace,
+    region_degrees: float = REGION_DEGREES,
 ) -> DataFrame:
     """Maintain ``summarize`` of all rows, whose groups must lie within a month and position."""
     arrived = stages.table(f"{name}_inputs", _PARTITIONS)
     summary = stages.table(name, _PARTITIONS)
+    region = point_region(F.col("lon"), F.col("lat"), region_degrees)
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        append_once(arrived, lambda: _with_region(batch), batch_id)
-        touched = arrived.read(arrived.manifest().written_partitions)
-        summary.replace_partitions(_with_region(summarize(touched)))
+        append_once(arrived, lambda: batch.withColumn("region", region), batch_id)
+        changed = summarize(rows_at_last_positions(arrived)).withColumn("region", region)
+        if summary.exists():
+            summary.upsert(materialize(changed), _POSITION_MONTH)
+        else:
+            summary.replace(changed)
         arrived.compact()
 
     return keep_current(stream, summary, take, pace).drop("region")
 
 
-def _with_region(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("region", point_region(F.col("lon"), F.col("lat")))
+def rows_at_last_positions(arrived: StoredTable) -> DataFrame:
+    """The rows of the table's last write, and all earlier ones of their positions and months."""
+    last = arrived.manifest()
+    new = arrived.read(versions=[last.version])
+    around = set(last.written_partitions), range(last.version)
+    if not last.folders(*around):
+        return new
+    touched = measured(new.select(*_POSITION_MONTH).distinct())
+    return new.unionByName(arrived.read(*around).join(touched, _POSITION_MONTH, "left_semi"))
