@@ -65,9 +65,10 @@ def test_large_sides_meet_in_shuffled_equi_joins(spark, tiny_data, plan_of, as_i
     assert not re.search("Cartesian|NestedLoop", plan)
 
 
-def test_the_pixel_scan_is_filtered_and_pruned(spark, tiny_data, capsys):
-    monthly_cell_indices(*areas_and_pixels(spark, tiny_data)).explain("formatted")
-    plan = capsys.readouterr().out
+def test_the_pixels_are_scanned_once_with_filters_and_few_columns(spark, tiny_data, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    plan = plan_of(monthly_cell_indices(*areas_and_pixels(session, tiny_data)))
     assert plan.count("band_pixels") == 1
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(sensed_at.*LessThan\(cloud_pct", plan)
     assert not re.search("qa60|published_at", plan)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from verdigrid.functions.dates import month_start
 from verdigrid.functions.geometry import PIXEL_DEGREES, cell_name
+from verdigrid.operators import skew
 from verdigrid.operators.boxes import points_in_boxes
 from verdigrid.operators.grid import grid_layouts
 from verdigrid.operators.imagery import (
@@ -21,7 +22,11 @@ from verdigrid.operators.imagery import (
     widest_terms,
     with_indices,
 )
-from verdigrid.workspace import materialize
+from verdigrid.operators.pairing import join_repeated_keys
+from verdigrid.workspace import materialize, materialize_measuring
+
+# Up to so many areas of one shape, a task can afford to repeat its sums for each of them.
+_FEW_AREAS = 16
 
 
 def usable_scenes(areas: DataFrame, pixels: DataFrame) -> DataFrame:
@@ -29,14 +34,16 @@ def usable_scenes(areas: DataFrame, pixels: DataFrame) -> DataFrame:
     edges = {"min_lon": "west", "max_lon": "east", "min_lat": "south", "max_lat": "north"}
     box = list(edges.values())
     areas = areas.withColumnsRenamed(edges).select("area_id", *box, *area_terms())
-    inside, areas = _pixels_by_footprint(areas, box, pixels)
-    return (
-        inside.select("footprint", *PIXEL_KEY, "sensed_at", "cloud_pct")
+    footprints = _Footprints(areas, box)
+    per_scene = (
+        footprints.pixels_inside(pixels)
+        .select("footprint", *PIXEL_KEY, "sensed_at", "cloud_pct")
         .distinct()
         .groupBy("footprint", "scene_id", "sensed_at", "cloud_pct")
         .agg(F.count("*").alias("pixels"))
-        .join(areas, "footprint")
-        .where(accepted())
+    )
+    return (
+        footprints.for_each_area(per_scene)
         .groupBy("area_id", "scene_id")
         .agg(
             F.min("sensed_at").alias("sensed_on"),
@@ -59,10 +66,11 @@ def zonal_indices(areas: DataFrame, pixels: DataFrame) -> DataFrame:
     )
     grid = ["west", "east", "south", "north", "lon_step", "lat_step", "grid_rows", "grid_cols"]
     areas = grids.select("area_id", *grid, *area_terms())
-    inside, areas = _pixels_by_footprint(areas, grid, with_indices(pixels))
+    footprints = _Footprints(areas, grid)
     cell_day = ["footprint", "grid_row", "grid_col", "sensed_at", "cloud_pct"]
     per_grid = (
-        inside.selectExpr(
+        footprints.pixels_inside(with_indices(pixels))
+        .selectExpr(
             "*",
             "floor((lat - south) / lat_step) AS grid_row",
             "floor((lon - west) / lon_step) AS grid_col",
@@ -79,8 +87,7 @@ def zonal_indices(areas: DataFrame, pixels: DataFrame) -> DataFrame:
     )
     means = [f"try_divide(sum({index}_sum), sum({index}_count)) AS {index}" for index in INDICES]
     return (
-        per_grid.join(areas, "footprint")
-        .where(accepted())
+        footprints.for_each_area(per_grid)
         .groupBy(
             "area_id",
             cell_name("grid_row", "grid_col").alias("cell_id"),
@@ -90,20 +97,40 @@ def zonal_indices(areas: DataFrame, pixels: DataFrame) -> DataFrame:
     )
 
 
-def _pixels_by_footprint(
-    areas: DataFrame, shape: list[str], pixels: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The pixels in each distinct shape with ``sensed_at`` cut to the day, and the areas.
+class _Footprints:
+    """The distinct shapes of some areas, each with a number in the column ``footprint``."""
 
-    Both carry the shape's number as ``footprint``.
-    """
-    footprints = materialize(
-        areas.groupBy(*shape).agg(F.min("area_id").alias("footprint"), *widest_terms())
-    )
-    overall = footprints.agg(*widest_terms()).first()
-    candidates = pixels.where(accepted(*(F.lit(term) for term in overall)))
-    inside = points_in_boxes(candidates, footprints).where(accepted())
-    return (
-        inside.withColumn("sensed_at", F.to_date("sensed_at")),
-        areas.join(footprints.select(*shape, "footprint"), shape).drop(*shape),
-    )
+    def __init__(self, areas: DataFrame, shape: list[str]):
+        shapes = areas.groupBy(*shape).agg(
+            F.min("area_id").alias("footprint"), F.count("*").alias("areas"), *widest_terms()
+        )
+        shapes, self._overall = materialize_measuring(
+            shapes,
+            F.expr("sum(areas) AS areas"),
+            F.expr("max(areas) AS crowd"),
+            F.expr("string(min(start_date)) AS start"),
+            F.expr("string(max(end_date)) AS end"),
+            F.expr("max(cloud_cover_max) AS limit"),
+        )
+        self._shapes = shapes.drop("areas")
+        self._areas = areas.join(shapes.select(*shape, "footprint"), shape).drop(*shape)
+
+    def pixels_inside(self, pixels: DataFrame) -> DataFrame:
+        """The pixels that some area of a footprint may accept, with ``sensed_at`` cut to the day."""
+        period = (F.lit(self._overall[end]).cast("date") for end in ("start", "end"))
+        candidates = pixels.where(accepted(*period, F.lit(self._overall["limit"])))
+        inside = points_in_boxes(candidates, self._shapes).where(accepted())
+        return inside.withColumn("sensed_at", F.to_date("sensed_at"))
+
+    def for_each_area(self, sums: DataFrame) -> DataFrame:
+        """Each footprint's sums with every area of that shape which accepts them.
+
+        Where many areas meet many sums, both are sliced, so that their pairs fill many tasks.
+        """
+        crowd, areas = self._overall["crowd"] or 0, self._overall["areas"] or 0
+        if crowd <= _FEW_AREAS and areas <= skew.BROADCAST_ROWS:
+            pairs = sums.join(F.broadcast(self._areas), "footprint")
+        else:
+            sides = materialize(sums), materialize(self._areas)
+            pairs = join_repeated_keys(*sides, ["footprint"], keep_unmatched=False)
+        return pairs.where(accepted())
