@@ -1,4 +1,4 @@
-"""Map markers as GeoJSON features (RFC 7946), one per line, which mapping tools open directly."""
+"""Map markers as GeoJSON documents (RFC 7946), which mapping tools open directly."""
 
 from __future__ import annotations
 
@@ -6,28 +6,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdigrid.functions.dates import map_date
+from verdigrid.functions.geometry import point_region
+from verdigrid.operators.skew import measured
 from verdigrid.sources.store import StoredTable
 
+MARKERS_PER_FILE = 20_000
+
 
 def write_layers(markers: DataFrame, folder: str) -> DataFrame:
     """Write one layer per month, replacing older ones, and return the markers as read back.
 
-    ``lon`` and ``lat`` become a point, and all other columns its properties.
+    ``lon`` and ``lat`` become a point, and all columns its properties; a marker that lacks one of
+    them has no geometry. Every file is one ``FeatureCollection`` from one region, and a region with
+    more than about ``MARKERS_PER_FILE`` markers has several.
     """
-    properties = [name for name in markers.columns if name not in ("lon", "lat")]
     point = F.struct(F.lit("Point").alias("type"), F.array("lon", "lat").alias("coordinates"))
-    features = markers.select(
+    feature = F.struct(
         F.lit("Feature").alias("type"),
-        point.alias("geometry"),
-        F.struct(*properties).alias("properties"),
-        map_date("obs_date").alias("map_date"),
+        F.when(F.isnotnull("lon") & F.isnotnull("lat"), point).alias("geometry"),
+        F.struct(*markers.columns).alias("properties"),
     )
-    layers = StoredTable(
-        markers.sparkSession, folder, ["map_date"], "json", {"ignoreNullFields": "false"}
+    features = markers.select(
+        map_date("obs_date").alias("map_date"),
+        point_region(F.col("lon"), F.col("lat")).alias("region"),
+        feature.alias("feature"),
     )
-    return (
-        layers.replace(features)
-        .read()
-        .selectExpr("properties.*", "geometry.coordinates[0] lon", "geometry.coordinates[1] lat")
-        .select(*markers.columns)
+    sheet = ["map_date", "region"]
+    sizes = features.groupBy(*sheet).agg(F.ceil(F.count("*") / MARKERS_PER_FILE).alias("files"))
+    documents = (
+        features.join(measured(sizes), sheet)
+        .groupBy(*sheet, F.pmod(F.xxhash64("feature"), "files"))
+        .agg(F.collect_list("feature").alias("features"))
+        .selectExpr("'FeatureCollection' AS type", "features", "map_date")
     )
+    options = {"ignoreNullFields": "false", "maxRecordsPerFile": "1"}
+    layers = StoredTable(markers.sparkSession, folder, ["map_date"], "json", options)
+    return layers.replace(documents).read().selectExpr("inline(features.properties)")
