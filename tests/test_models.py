@@ -9,14 +9,16 @@ import pytest
 from tests.support import assert_rows, files_below, land, month, rows_of, run_sql, table_of
 from verdigrid.errors import IncompleteModelError, ModelNotFoundError
 from verdigrid.models.forecaster import ModelFolder
-from verdigrid.models.sequence import NetworkSettings
-from verdigrid.models.trees import FULL_FOREST, TreeEnsemble, TreeSettings
+from verdigrid.models.sequence import NetworkSettings, SequenceNetwork
+from verdigrid.models.trees import QUICK_FOREST, TreeEnsemble, TreeSettings
 from verdigrid.plans import forecasting, training
 from verdigrid.plans.analysis import cell_zones
 from verdigrid.sources.metrics_json import read_metrics
 from verdigrid.sources.store import StoredTable
 from verdigrid.sql_twins import sql_twin
 
+SAMPLES = "cell_id string, obs_date date, {}, label double"
+
 
 @pytest.fixture(scope="module")
 def history(small_data):
@@ -52,21 +54,54 @@ def test_boosted_model_is_accurate_saved_and_reused(spark, small_data, history,
     assert_rows(training.train_boosted_model(spark, small_data, str(tmp_path)), fitted)
     assert files_below(tmp_path) == before
 
+    evaluated = forecasting.evaluate_saved_model(spark, small_data, str(tmp_path))
+    assert_rows(evaluated.select(*fitted.columns), fitted)
+    assert files_below(tmp_path / "models") == before
+
+
+def two_kinds_of_cells(spark, low, high):
+    rows = [(f"cell_{n}", month(0), [float(n % 2)], (low, high)[n % 2]) for n in range(40)]
+    return table_of(spark, SAMPLES.format("features array<double>"), rows)
 
-def test_sequential_boosting_shrinks_every_tree(spark):
-    rows = [(f"cell_{n}", month(0), [float(n % 2)], 4.0 + 2 * (n % 2)) for n in range(40)]
-    schema = "cell_id string, obs_date date, features array<double>, label double"
-    samples = table_of(spark, schema, rows)
-    settings = TreeSettings(trees=3, trees_per_stage=1, learning_rate=0.1)
-    predictions = TreeEnsemble.fit(samples, None, settings).predict(samples)
-    left = 0.9**3
+
+def test_boosting_grows_one_shrunken_tree_per_round_and_keeps_the_best_round(spark):
+    # After n rounds 0.95 ** n of each residual is left, which suits the validation best at n = 3.
+    train, validation = two_kinds_of_cells(spark, 4.0, 6.0), two_kinds_of_cells(spark, 4.86, 5.14)
+    model = TreeEnsemble.fit(train, validation, TreeSettings())
+    left = 0.95**3
     expected = [(4.0, 4 + left), (6.0, 6 - left)]
-    assert_rows(predictions.select("label", "predicted").distinct(), expected)
+    assert len(model.trees) == 3
+    assert_rows(model.predict(train).select("label", "predicted").distinct(), expected)
+
+
+@pytest.mark.parametrize(
+    "kind, settings",
+    [
+        (SequenceNetwork, NetworkSettings(sequence_length=2, epochs=2, workers=4, sync_steps=20)),
+        (TreeEnsemble, TreeSettings(trees=3, max_depth=3, learning_rate=0.5)),
+    ],
+)
+def test_models_do_not_depend_on_the_parallelism(spark, monkeypatch, kind, settings):
+    steps = np.random.default_rng(0).normal(size=(2400, 2, 3))
+    rows = [(f"cell_{n}", month(0), s.tolist(), s[-1, 0] + s[0, 1] / 4) for n, s in enumerate(steps)]
+
+    def predictions(parallelism):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", parallelism)
+        session = spark.newSession()
+        for setting in ("shuffle.partitions", "leafNodeDefaultParallelism"):
+            session.conf.set(f"spark.sql.{setting}", parallelism)
+        samples = table_of(session, SAMPLES.format("feature_steps array<array<double>>"), rows)
+        samples = samples.selectExpr("*", "feature_steps[1] AS features").repartition(parallelism)
+        scored = kind.fit(samples, None, settings).predict(samples)
+        return scored.select("label", "predicted").toPandas().sort_values("label")
+
+    few, many = predictions(2), predictions(16)
+    np.testing.assert_allclose(few.predicted, many.predicted, atol=1e-5)
+    assert few.predicted.corr(few.label) > 0.8
 
 
 def test_a_forest_stays_within_the_train_labels(spark, small_data, history):
-    settings = replace(FULL_FOREST, trees=30)
-    forecasts = training.train_forest_model(spark, small_data, settings=settings).toPandas()
+    forecasts = training.train_forest_model(spark, small_data).toPandas()
     labels = forecasts.actual[forecasts.dataset == "train"]
     assert forecasts.predicted.between(labels.min(), labels.max()).all()
     assert error_ratio(forecasts, history) <= 0.8
@@ -103,15 +138,25 @@ def test_a_half_saved_model_is_refused_and_trained_again(spark, tiny_data, tmp_p
     (tmp_path / "models/lstm/version=1" / lost).unlink()
     with pytest.raises(IncompleteModelError, match=lost):
         folder.load()
+    with pytest.raises(IncompleteModelError, match=lost):
+        forecasting.evaluate_saved_network(spark, tiny_data, str(tmp_path))
     assert_rows(train(), first)
     assert folder.is_complete()
 
 
+def test_a_model_that_is_asked_for_by_name_must_exist(spark, tiny_data, tmp_path):
+    with pytest.raises(ModelNotFoundError, match="models/lstm"):
+        forecasting.evaluate_saved_network(spark, tiny_data, str(tmp_path), "lstm")
+
+
 def test_evaluation_scores_from_the_files_alone(spark, small_data, history, tmp_path):
     forecasts = forecasting.evaluate_saved_model(spark, small_data, str(tmp_path)).toPandas()
     assert forecasts.same_as_fitted.all()
     assert len(forecasts) == run_sql(sql_twin("feature_matrix"), small_data).num_rows
     assert error_ratio(forecasts, history) <= 0.8
+    figure = StoredTable(spark, f"{tmp_path}/reports/baseline/predictions").read().toPandas()
+    assert figure.sort_values(["cell_id", "obs_date"]).sample_no[:100].tolist() == [*range(100)]
+    assert set(zip(figure.line_min, figure.line_max)) == {(min(figure.actual), max(figure.actual))}
     series = StoredTable(spark, f"{tmp_path}/reports/baseline/series").read().toPandas()
     assert series.cell_id.nunique() == 6 and series.predicted_next.notna().any()
     assert len(list(tmp_path.glob("reports/baseline/stress_map/*/map_date=*"))) == 3
@@ -119,7 +164,7 @@ def test_evaluation_scores_from_the_files_alone(spark, small_data, history, tmp_
 
 def test_a_network_is_evaluated_from_its_files(spark, tiny_data, tmp_path):
     settings = NetworkSettings(epochs=2)
-    scored = forecasting.evaluate_saved_network(spark, tiny_data, str(tmp_path), settings)
+    scored = forecasting.evaluate_saved_network(spark, tiny_data, str(tmp_path), settings=settings)
     sequences = run_sql(sql_twin("sequence_windows"), tiny_data)
     expected = sequences.select(["cell_id", "obs_date", "label"])
     assert_rows(scored.select("cell_id", "obs_date", "actual"), rows_of(expected))
@@ -134,12 +179,21 @@ def test_vegetation_history_is_among_the_top_features(spark, small_data):
     assert top.feature[:3].str.startswith("ndvi").any()
 
 
-def test_only_the_best_candidate_is_tested(spark, small_data):
-    trials = training.model_selection(spark, small_data).toPandas()
+def test_only_the_best_candidate_is_tested(spark, small_data, history):
+    assert training.CANDIDATES[-1] == TreeSettings()
+    families = QUICK_FOREST, TreeSettings(trees=10, learning_rate=0.15)
+    candidates = [replace(family, max_depth=depth) for depth in (4, 8) for family in families]
+    trials = training.model_selection(spark, small_data, candidates).toPandas()
     assert len(trials) == 4
     assert trials.chosen.tolist() == (trials.index == trials.validation_rmse.idxmin()).tolist()
     assert trials.test_rmse.notna().tolist() == trials.chosen.tolist()
 
+    samples, split = (
+        run_sql(sql_twin(name), small_data).to_pandas() for name in ("feature_matrix", "date_split")
+    )
+    tested = samples.merge(split).query("dataset == 'test'").merge(history)
+    assert trials.test_rmse.max() <= 0.8 * rmse(tested.label - tested.ndvi)
+
 
 def test_the_backtest_learns_only_from_known_labels(spark, small_data, history):
     forecasts = forecasting.rolling_backtest(spark, small_data).toPandas()

@@ -43,6 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--input", help="folder of the landed tables")
     parser.add_argument("--out-dir", help="folder in which the job keeps its tables or models")
     parser.add_argument("--force", action="store_true", help="redo the work even if it is done")
+    parser.add_argument("--model-name", help="the saved model to evaluate")
     parser.add_argument("--result", help="new folder for the result; else its first rows are shown")
     options = parser.parse_args(arguments)
 
@@ -53,7 +54,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.input is None:
         parser.error("--input is needed to run a job.")
     job = jobs[options.name]
-    given = {name: value for name in ("out_dir", "force") if (value := getattr(options, name))}
+    passed_on = ("out_dir", "force", "model_name")
+    given = {name: value for name in passed_on if (value := getattr(options, name))}
     for name in given.keys() - inspect.signature(job).parameters.keys():
         parser.error(f"{options.name} does not take --{name.replace('_', '-')}.")
 

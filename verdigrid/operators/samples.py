@@ -16,7 +16,6 @@ from verdigrid.errors import ConfigError
 from verdigrid.operators.features import feature_names
 from verdigrid.operators.grid import cell_keys
 from verdigrid.operators.months import distinct_dates
-from verdigrid.workspace import materialize_counting
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +63,7 @@ def missing_inputs(features: DataFrame, target: str = "ndvi") -> DataFrame:
 def sample_sequences(samples: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Each sample with the ones before it in its cell, oldest first, as ``feature_steps``.
 
-    Samples with too few predecessors give no sequence. If that holds for all, a warning says so.
+    Samples with too few predecessors give no sequence.
     """
     keys = cell_keys(samples)
     cell = Window.partitionBy(*keys).orderBy("obs_date")
@@ -76,8 +75,12 @@ def sample_sequences(samples: DataFrame, length: int = SEQUENCE_LENGTH) -> DataF
         F.array(*steps, "features").alias("feature_steps"),
         "label",
     )
-    sequences, count = materialize_counting(sequences.where("first_date IS NOT NULL"))
-    if count == 0:
+    return sequences.where("first_date IS NOT NULL")
+
+
+def reporting_absence(sequences: DataFrame, length: int) -> DataFrame:
+    """The same sequences, after a warning if there are none."""
+    if sequences.isEmpty():
         log.warning("No sequence can be made: no cell has %d complete samples.", length)
     return sequences
 

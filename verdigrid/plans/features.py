@@ -22,6 +22,7 @@ from verdigrid.operators.samples import (
     SplitShares,
     complete_samples,
     missing_inputs,
+    reporting_absence,
     sample_sequences,
 )
 from verdigrid.plans.stages import FEATURES, Stages
@@ -85,7 +86,8 @@ def sequence_windows(
     spark: SparkSession, data_dir: str, length: int = SEQUENCE_LENGTH
 ) -> DataFrame:
     """The labelled runs of consecutive samples that the sequence networks take."""
-    return sample_sequences(feature_matrix(spark, data_dir), length)
+    samples = materialize(feature_matrix(spark, data_dir))
+    return reporting_absence(sample_sequences(samples, length), length)
 
 
 def archive_features(spark: SparkSession, data_dir: str, target: str = "ndvi") -> DataFrame:
