@@ -39,6 +39,19 @@ def netcdf(variables, version=1, unlimited=None):
     return header(len(header(0))) + body
 
 
+def month_file(first_hour, lon=0.0, **series):
+    """A file of one point on the equator, with each variable's values in consecutive hours."""
+    axes, hours = ("time", "latitude", "longitude"), len(next(iter(series.values())))
+    variables = {
+        "time": (axes[:1], np.arange(float(hours)), {"units": f"hours since {first_hour}"}),
+        "latitude": (axes[1:2], np.zeros(1), {}),
+        "longitude": (axes[2:], np.full(1, lon), {}),
+    }
+    for name, values in series.items():
+        variables[name] = axes, np.array(values, float).reshape(-1, 1, 1), {}
+    return netcdf(variables)
+
+
 def zipped(**members):
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:

@@ -5,7 +5,7 @@ from datetime import date
 import numpy as np
 import pytest
 
-from tests.netcdf_writer import netcdf, zipped
+from tests.netcdf_writer import month_file, netcdf, zipped
 from tests.support import assert_rows, land, rows_of
 from verdigrid.plans.ingest import weather_file_ingest
 from verdigrid.plans.stages import Stages
@@ -86,6 +86,23 @@ def test_cells_get_the_nearest_point_of_the_latest_file(spark, tmp_path):
     assert_rows(stage.drop("lon", "lat"), expected)
 
 
+def test_a_later_file_revises_only_the_hours_and_variables_that_it_holds(spark, tmp_path):
+    contents = [
+        month_file("2021-02-01", t2m=[290.15] * 4, tp=[0.002] * 4),
+        month_file("2021-01-31 23:00", t2m=[270.15] * 2, tp=[0.001, np.nan]),
+        month_file("2021-03-01", tp=[0.003, 0.004]),
+        month_file("2021-03-01", t2m=[280.15, 282.15]),
+        month_file("2021-04-01", t2m=[283.15]),
+    ]
+    land(tmp_path, "index_readings", [("a", None, 0.0, 0.0)])
+    data_dir = land(tmp_path, "weather_files", [(n, "x.nc", c) for n, c in enumerate(contents)])
+    stage = weather_stage_files(spark, data_dir)
+    assert_rows(
+        stage.selectExpr("month(obs_date)", "temperature_2m", "precipitation"),
+        [(1, -3.0, 1.0), (2, (3 * 17.0 - 3) / 4, 8.0), (3, 8.0, 7.0), (4, 10.0, None)],
+    )
+
+
 def test_a_large_file_in_a_folder_is_decoded_whole(spark, tmp_path):
     kelvin = np.random.default_rng(4).uniform(270, 310, (744, 10, 12))
     large = {

@@ -1,7 +1,15 @@
 from datetime import date
 
-from tests.support import NAN, assert_rows, land
-from verdigrid.plans.ingest import stage_csv_export, stage_csv_load
+import pytest
+
+from tests.support import NAN, assert_rows, files_below, land
+from verdigrid.errors import ConfigError
+from verdigrid.plans.csv_stages import (
+    csv_stage_workflow,
+    run_csv_stages,
+    stage_csv_export,
+    stage_csv_load,
+)
 from verdigrid.plans.stages import Stages
 
 DAY = date(2014, 3, 1)
@@ -23,6 +31,48 @@ def test_the_export_loses_nothing(spark, tmp_path):
     assert "\n2014-03-01,,1.0,2.0,,\n" in text
 
 
+def test_after_a_second_export_any_reader_gets_each_row_once(spark, tmp_path):
+    for name in "ab":
+        data_dir = land(tmp_path, "index_readings", [(name, DAY)])
+        stage_csv_export(spark, data_dir, data_dir)
+    plain = spark.read.csv(f"{data_dir}/index_readings_csv", header=True, recursiveFileLookup=True)
+    assert_rows(plain.select("cell_id"), [("a",), ("b",)])
+    assert list(tmp_path.glob("index_readings_csv.replaced-*/*.csv"))
+
+
+def test_a_folder_that_is_no_export_is_left_alone(spark, tmp_path):
+    data_dir = land(tmp_path, "index_readings", [])
+    (tmp_path / "index_readings_csv").mkdir()
+    with pytest.raises(FileExistsError):
+        stage_csv_export(spark, data_dir, data_dir)
+
+
+def test_csv_stages_are_resumed_from_and_replaced_by_force(spark, tmp_path):
+    files = [
+        ["date,cell_id,NDVI", '2014-03-01,a"b,0.5', '2014-04-01,a"b,0.5', "cut short"],
+        ["date,cell_id,precipitation\r", '2014-03-01,a"b,2', '2014-03-01,a"b,2'],
+        ["date,cell_id,soil_moisture_0_to_7cm,lon", '2014-03-01,a"b,0.3,70'],
+    ]
+    lines = [(f, n, text) for f, own in enumerate(files) for n, text in enumerate(own, start=1)]
+    out = tmp_path / "out"
+    features = csv_stage_workflow(spark, land(tmp_path, "stage_lines", lines), str(out))
+    assert_rows(
+        features.select("cell_id", "lon", "precipitation", "ndvi_lag_1", "month"),
+        [('a"b', None, 4.0, None, 3), ('a"b', None, 0.0, 0.5, 4)],
+    )
+    header = next(out.glob("features_csv/*.csv")).read_text().splitlines()[0].split(",")
+    assert {"date", "NDVI_lag_1", "NDVI_MSI_ratio", "MSI_precip_interaction"} <= set(header)
+
+    stored = files_below(out)
+    assert set(run_csv_stages(spark, str(out)).actions.values()) == {"reused"}
+    assert files_below(out) == stored
+    forced = run_csv_stages(spark, str(out), ["features"], force=True)
+    assert forced.actions == {"merged": "reused", "features": "built"}
+    assert spark.read.csv(f"{out}/features_csv", header=True).count() == 2
+    with pytest.raises(ConfigError, match="lacks a stage"):
+        run_csv_stages(spark, str(tmp_path / "elsewhere"))
+
+
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     # The faulty lines are made up for the test.
     files = [

@@ -39,6 +39,12 @@ def known_variables(wanted: Iterable[str]) -> list[str]:
     return [name for name in VARIABLES if name in wanted] or list(VARIABLES)
 
 
+def daily_variables(wanted: Iterable[str]) -> list[str]:
+    """The wanted variables that the daily service has, or else temperature and precipitation."""
+    wanted = set(wanted)
+    return [name for name in DAILY_NAMES if name in wanted] or ["temperature_2m", "precipitation"]
+
+
 def in_panel_units(variable: str, gridded: Column) -> Column:
     """Kelvin as degrees Celsius and metres of rain as millimetres, named after the variable."""
     if variable == "temperature_2m":

@@ -159,6 +159,20 @@ def merge_panel(
     return monthly_panel(mask_outliers(materialize(clip_indices(readings))), measures)
 
 
+def merge_stages(indices: DataFrame, weather: DataFrame) -> DataFrame:
+    """:func:`merge_panel` for tables that have one located row per cell and month.
+
+    Then a row has at most one partner, and a plain join replaces all weighing and grouping.
+    """
+    key = [*cell_keys(indices), "obs_date"]
+    measures = [name for name in PANEL_MEASURES if name in indices.columns + weather.columns]
+    pairs = usable_indices(indices).join(weather.drop("lon", "lat"), key, "left")
+    pairs = clip_indices(pairs.select(*key, "lon", "lat", *measures))
+    cleaned = mask_outliers(materialize(pairs).withColumn("weight", F.lit(1).cast("long")))
+    summed = [name for name in measures if name in _SUMMED_MEASURES]
+    return cleaned.select(*pairs.columns).fillna(0.0, summed)
+
+
 def cleaning_changes(indices: DataFrame, weather: DataFrame) -> DataFrame:
     """Each delivered value that the merge clips or masks, beside what is left of it."""
     readings = mask_outliers(_clipped_beside_raw(indices, weather, "cell_id", "obs_date"))

@@ -13,13 +13,15 @@ from verdigrid.functions.dates import Period, month_start
 from verdigrid.functions.geometry import bounding_box
 from verdigrid.functions.nulls import sum_or_zero
 from verdigrid.functions.variables import (
+    DAILY_NAMES,
     GRIDDED_NAMES,
     VARIABLES,
+    daily_variables,
     in_panel_units,
     known_variables,
     month_of_hours,
 )
-from verdigrid.operators.grid import cell_keys
+from verdigrid.operators.grid import area_scope, cell_keys
 from verdigrid.operators.months import over_every_month
 from verdigrid.operators.nearest import nearest_points, nearest_positions
 from verdigrid.operators.series import consecutive_runs
@@ -58,20 +60,33 @@ def point_months(readings: DataFrame) -> DataFrame:
     )
 
 
-def latest_files(file_months: DataFrame, variables: Iterable[str] = VARIABLES) -> DataFrame:
-    """Per point and month, the values of the file with the largest id among those that have it."""
-    values = [F.max_by(name, "file_id").alias(name) for name in known_variables(variables)]
-    return file_months.groupBy(*POINT_MONTH).agg(*values)
+def overlaid_months(
+    file_hours: DataFrame, keys: Sequence[str], variables: Iterable[str] = VARIABLES
+) -> DataFrame:
+    """Monthly weather per point, within ``keys``, from the hourly rows of files that may overlap.
+
+    For each hour and variable, the value of the largest ``file_id`` that has one counts. So a file
+    revises only what it holds, and variables may be divided among files.
+    """
+    variables = known_variables(variables)
+    latest = (
+        F.expr(f"max_by({name}, if({name} IS NULL, NULL, file_id)) AS {name}") for name in variables
+    )
+    hours = file_hours.groupBy(*keys, *POINT_HOUR).agg(F.expr("bool_or(has_rain) has_rain"), *latest)
+    months = hours.groupBy(*keys, month_start("valid_time").alias("obs_date"), "lat", "lon")
+    return months.agg(*month_of_hours(variables, F.col("has_rain")))
 
 
 def weather_at_cells(cells: DataFrame, points: DataFrame) -> DataFrame:
     """Each cell with the monthly weather of the nearest point that has the month.
 
-    Cells that have a ``first_month`` and ``last_month`` get only those months.
+    Cells that have a ``first_month`` and ``last_month`` get only those months. Points that have an
+    ``area_id`` serve only that area.
     """
     has_span = "first_month" in cells.columns
     wanted = "obs_date BETWEEN first_month AND last_month" if has_span else "true"
-    matches = nearest_points(cells, points.select(*POINT_MONTH, *_variables_of(points)), wanted)
+    points = points.select(*area_scope(points), *POINT_MONTH, *_variables_of(points))
+    matches = nearest_points(cells, points, wanted)
     return matches.select(*cell_keys(cells), "obs_date", "lon", "lat", *_variables_of(points))
 
 
@@ -153,10 +168,14 @@ def latest_days(days: DataFrame) -> DataFrame:
     return latest.select(*key, "latest.*")
 
 
-def daily_cell_weather(days: DataFrame) -> DataFrame:
-    """Monthly weather per cell from daily entries. Daily radiation is a total, so it adds up."""
+def daily_cell_weather(days: DataFrame, variables: Iterable[str] = VARIABLES) -> DataFrame:
+    """Monthly weather per cell from daily entries. Daily radiation is a total, so it adds up.
+
+    A variable that is not wanted counts as missing.
+    """
+    unwanted = DAILY_NAMES.keys() - daily_variables(variables)
     return (
-        latest_days(days)
+        latest_days(days.withColumns(dict.fromkeys(unwanted, F.lit(None).cast("double"))))
         .groupBy(*cell_keys(days), month_start("obs_date").alias("obs_date"))
         .agg(
             F.max_by("lon", "payload_id").alias("lon"),

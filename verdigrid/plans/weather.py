@@ -10,7 +10,7 @@ from verdigrid.functions.dates import DEFAULT_PERIOD, Period
 from verdigrid.functions.variables import VARIABLES
 from verdigrid.operators import weather
 from verdigrid.operators.grid import distinct_cells
-from verdigrid.plans.ingest import decode_month_files, screen_payloads
+from verdigrid.plans.ingest import file_point_months, screen_payloads
 from verdigrid.plans.stages import WEATHER, Stages
 from verdigrid.sources.imports import normalize_imports
 from verdigrid.sources.payloads import parse_payloads, payload_days
@@ -64,13 +64,14 @@ def weather_stage_files(
 ) -> DataFrame:
     """Step 2 straight from downloaded month files: decode them and store each cell's nearest point.
 
-    Where files overlap, the one with the largest id counts.
+    Where files overlap, each hour and variable comes from the largest id that has a value for it.
+    Raises ``NoWeatherError`` if no file can be decoded.
     """
     stages = Stages(spark, out_dir, force)
 
     def build() -> DataFrame:
-        months = decode_month_files(read_table(spark, data_dir, "weather_files"), stages)
-        return weather.weather_at_cells(_cells(spark, data_dir), weather.latest_files(months))
+        points = file_point_months(read_table(spark, data_dir, "weather_files"), stages)
+        return weather.weather_at_cells(_cells(spark, data_dir), points)
 
     return stages.ensure(WEATHER, build)
 

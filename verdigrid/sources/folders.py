@@ -47,14 +47,17 @@ class Folder:
 
     def write_json(self, name: str, document: Any) -> None:
         """Create a file that appears whole or not at all."""
-        draft = self._hadoop_path(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._hadoop_path(draft), False)
         try:
             stream.write(json.dumps(document).encode())
         finally:
             stream.close()
-        if not self._system.rename(draft, self._hadoop_path(name)):
-            raise OSError(f"Could not create {self.path(name)}.")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._system.rename(self._hadoop_path(name), self._hadoop_path(new_name)):
+            raise OSError(f"Could not create {self.path(new_name)}.")
 
     def _hadoop_path(self, name: str):
         return self._new_path(self.path(name))

@@ -4,8 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+_STRICT_JSON = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'corrupt')"""
+
 
 def evaluated_once(rows: DataFrame, **expressions: str) -> DataFrame:
     """Add columns through a one-row generator, so later steps cannot inline and repeat them."""
     fields = ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
     return rows.selectExpr("*", f"inline(array(struct({fields})))")
+
+
+def strict_json(fields: str) -> str:
+    """SQL for ``body`` as a struct of these fields; null unless all of it is JSON that fits them.
+
+    Spark's parser stops after the first value. Putting the body in an envelope that ends with its
+    checksum exposes anything that trails it.
+    """
+    envelope = """concat('{"replies": [', body, '], "checksum": ', xxhash64(body), '}')"""
+    schema = f"struct<replies: array<struct< {fields} >>, checksum: bigint, corrupt: string>"
+    return f"""transform(array(from_json({envelope}, '{schema}', {_STRICT_JSON})), found ->
+        if(found.corrupt IS NULL AND found.checksum = xxhash64(body) AND size(found.replies) = 1,
+           found.replies[0], NULL))[0]"""

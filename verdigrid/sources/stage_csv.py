@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from verdigrid.functions.nulls import nan_to_null
 from verdigrid.functions.variables import VARIABLES
 from verdigrid.operators.skew import measured
+from verdigrid.sources.folders import Folder
 from verdigrid.sources.parsing import evaluated_once
-from verdigrid.sources.store import StoredTable
 from verdigrid.workspace import materialize
 
-# The columns whose CSV header differs from their name in the tables.
-HEADER_NAMES = {"obs_date": "date", "ndvi": "NDVI", "msi": "MSI"}
-
 NUMBER_COLUMNS = ("lon", "lat", "ndvi", "msi", *VARIABLES)
 
 _LOSSLESS_CSV = {
@@ -31,32 +33,63 @@ _LOSSLESS_CSV = {
     "maxRecordsPerFile": "2000000",
 }
 
+_LAYOUT = "_layout.json"
+
 _DATE = r"^((?!0000)\d{4}-\d\d-\d\d)( 00:00:00)?\z"
 _NUMBER = r"(nan|[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)"
 _NUMBERS = rf"^({_NUMBER}(,{_NUMBER})*)?\z"
 
 
-def export_csv(rows: DataFrame, folder: str) -> str:
-    """Write a stage table as CSV with the date first, replacing the folder's earlier export.
+def header_name(column: str) -> str:
+    """What CSV files call a column: ``date``, and the two indices in capitals."""
+    if column == "obs_date":
+        return "date"
+    return re.sub("(?<![a-z])(ndvi|msi)(?![a-z])", lambda index: index[0].upper(), column)
 
-    Returns the subfolder with the new files, which is the one to hand to other tools.
-    """
-    columns = []
-    for name, kind in sorted(rows.dtypes, key=lambda column: column[0] != "obs_date"):
-        value = F.col(name)
-        if kind == "double":
-            value = nan_to_null(value)
-        elif kind == "string":
-            value = F.nullif(value, F.lit(""))
-        columns.append(value.alias(HEADER_NAMES.get(name, name)))
-    table = _csv_table(rows.sparkSession, folder).replace(rows.select(*columns))
-    return table.folder.path(table.manifest().folders()[0])
 
+class CsvExport:
+    """A folder of CSV files with a header, in which any reader finds each row of a table once.
+
+    A new export is written beside the folder and takes its name only when it is complete. The one
+    before is not deleted, but kept as ``<folder>.replaced-<id>`` for its owner to remove.
+    """
 
-def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's current export, under the schema and the column names that it was made from."""
-    table_names = {header: name for name, header in HEADER_NAMES.items()}
-    return _csv_table(spark, folder).read().withColumnsRenamed(table_names)
+    def __init__(self, spark: SparkSession, location: str):
+        parent, _, self._name = location.rstrip("/").rpartition("/")
+        self._parent = Folder(spark, parent or ".")
+        self.folder = Folder(spark, location)
+
+    def exists(self) -> bool:
+        return self.folder.holds(_LAYOUT)
+
+    def replace(self, rows: DataFrame) -> CsvExport:
+        """Export ``rows`` with the date first. A folder that is not an export is left alone."""
+        if self._parent.holds(self._name) and not self.exists():
+            raise FileExistsError(f"{self.folder.location} exists and is not a CSV export.")
+        columns = []
+        for name, kind in sorted(rows.dtypes, key=lambda column: column[0] != "obs_date"):
+            value = F.col(name)
+            if kind == "double":
+                value = nan_to_null(value)
+            elif kind == "string":
+                value = F.nullif(value, F.lit(""))
+            columns.append(value.alias(header_name(name)))
+        exported, stamp = rows.select(*columns), uuid.uuid4().hex
+        draft = f"{self._name}.draft-{stamp}"
+        exported.write.options(**_LOSSLESS_CSV).csv(self._parent.path(draft))
+        layout = {"schema": exported.schema.jsonValue(), "columns": rows.columns}
+        self._parent.write_json(f"{draft}/{_LAYOUT}", layout)
+        if self.exists():
+            self._parent.rename(self._name, f"{self._name}.replaced-{stamp}")
+        self._parent.rename(draft, self._name)
+        return self
+
+    def read(self) -> DataFrame:
+        """The rows under the names, order and types of the table that they were exported from."""
+        layout = self.folder.read_json(_LAYOUT)
+        reader = self.folder.spark.read.schema(StructType.fromJson(layout["schema"]))
+        rows = reader.options(**_LOSSLESS_CSV).csv(self.folder.location)
+        return rows.select(*(F.col(header_name(name)).alias(name) for name in layout["columns"]))
 
 
 def read_stage_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +126,7 @@ def parse_stage_lines(lines: DataFrame) -> DataFrame:
     """
     text = lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
     positions = ", ".join(
-        f"int(array_position(names, '{HEADER_NAMES.get(column, column)}')) - 1"
+        f"int(array_position(names, '{header_name(column)}')) - 1"
         for column in ("cell_id", "obs_date", *NUMBER_COLUMNS)
     )
     layouts = (
@@ -126,5 +159,8 @@ def parse_stage_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _csv_table(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, folder, file_format="csv", options=_LOSSLESS_CSV)
+def files_naming(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``file_id`` of each file whose header names at least one of the columns."""
+    names = F.split(F.regexp_replace("line_text", r"\r\z", ""), ",")
+    named = F.arrays_overlap(names, F.lit([header_name(column) for column in columns]))
+    return lines.where((F.col("line_no") == 1) & named).select("file_id")

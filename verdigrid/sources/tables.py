@@ -42,6 +42,14 @@ SCHEMAS = {
         cell_id string, obs_date date, model_name string, dataset string, actual double,
         predicted double""",
     "stage_lines": "file_id bigint, line_no int, line_text string",
+    "imagery_replies": """
+        reply_id bigint, area_id bigint, cell_id string, month_start date, http_status int,
+        body string""",
+    "month_file_replies": """
+        reply_id bigint, area_id bigint, month_start date, http_status int, content binary""",
+    "daily_replies": """
+        reply_id bigint, area_id bigint, cell_id string, time_zone string, http_status int,
+        body string""",
 }
 
 # Coordinates are never NaN, and a NaN cloud cover passes no "below the limit" test. Reading
@@ -53,6 +61,8 @@ _UNDECODED = {
     "daily_payloads": ("payload_id",),
     "weather_files": ("file_id",),
     "stage_lines": ("file_id", "line_no"),
+    "imagery_replies": ("reply_id",),
+    "daily_replies": ("reply_id",),
 }
 
 DEFAULT_BATCH_LIMIT = {"maxBytesPerTrigger": str(64 * 2**30)}
