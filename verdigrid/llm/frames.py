@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from itertools import chain
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +40,23 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
+def stored_measuring(rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint rows, and give their number as ``rows`` beside the named aggregates.
+
+    Summaries are often far smaller than the corpus that set the number of partitions. They are
+    read back by no more tasks than their rows, or the cores, call for.
+    """
+    rows, found = materialize_measuring(rows, F.count("*").alias("rows"), *measures)
+    found["rows"] = found["rows"] or 0
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, found["rows"] // skew.HEAVY_GROUP_ROWS)), found
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Like :func:`stored_measuring`, without the measures."""
+    return stored_measuring(rows)[0]
+
+
 def bounded_sample(rows: DataFrame, size: int, per: str | None = None) -> DataFrame:
     """At most ``size`` distinct rows, or as many for each value of the non-null column ``per``.
 
@@ -70,20 +88,29 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
     While the keys are few enough to broadcast, the wide rows are not shuffled.
     """
     names = keys.columns
-    keys = skew.measured(keys.distinct().toDF(*(f"wanted_{name}" for name in names)))
+    keys, found = stored_measuring(keys.distinct().toDF(*(f"wanted_{name}" for name in names)))
+    keys = skew.broadcast_if_small(keys, found["rows"])
     matching = [rows[name].eqNullSafe(keys[f"wanted_{name}"]) for name in names]
     return rows.join(keys, matching, "left_semi"), rows.join(keys, matching, "left_anti")
 
 
 def join_groups(
-    rows: DataFrame, groups: DataFrame, key: str, size: str, how: str = "inner"
+    rows: DataFrame,
+    groups: DataFrame,
+    key: str,
+    size: str,
+    how: str = "inner",
+    narrow: bool = False,
 ) -> DataFrame:
     """Join rows to their group's one row, whose column ``size`` tells how many of them there are.
 
     The row of a group that is too large for one task is repeated under several salts, and the
-    group's rows are dealt over those.
+    group's rows are dealt over those. Groups of a few numbers each are ``narrow``, and are
+    broadcast while there are few of them.
     """
-    groups, measures = materialize_measuring(groups, F.max(size).alias("largest"))
+    groups, measures = stored_measuring(groups, F.max(size).alias("largest"))
+    if narrow and measures["rows"] <= skew.BROADCAST_ROWS:
+        return rows.join(F.broadcast(groups), key, how)
     if skew.fits_one_task(measures["largest"] or 0):
         return rows.join(groups.hint("merge"), key, how)
     salts = F.ceil(F.col(size) / skew.HEAVY_GROUP_ROWS)
@@ -102,7 +129,7 @@ def one_per_group(documents: DataFrame, grouped: DataFrame) -> DataFrame:
     ``grouped`` has ``doc_id``, ``row_key`` and ``kept`` of the documents that are not alone in
     their group. Of a kept row that is repeated, one stays.
     """
-    grouped = materialize(grouped.select("doc_id", "row_key", "kept"))
+    grouped = stored(grouped.select("doc_id", "row_key", "kept"))
     keys = ["doc_id", "row_key"]
     whole = documents.select("doc_id", row_key(), F.struct("*").alias("document"))
     _, alone = split_by_keys(whole, grouped.select(*keys))
