@@ -6,7 +6,6 @@ Token ids travel as the bytes of 32-bit integers, which are cheap to compare, cu
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 from array import array
 from collections.abc import Sequence
@@ -17,16 +16,19 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from verdigrid.llm.arrays import as_list, bytes_of, scramble, strings_of
+from verdigrid.llm.arrays import as_list, bytes_of, offsets_of, scramble, strings_of
+from verdigrid.llm.merges import LETTERS, MergeTable
 
 _HASH_WINDOW = 32
 _FIRST_MARGIN = 16
-_REMEMBERED_BYTES = 96 << 20
+_REMEMBERED_BYTES = 48 << 20
 _BYTES_PER_ENTRY = 160
 
 # A word starts at white space that follows something else. No token reaches across such a place.
 _WORD_START = re.compile(r"(?<=\S)[ \t\n\r]")
 _LAST_WORD_START = re.compile(r".*\S(?=[ \t\n\r])", re.DOTALL)
+# Nor does one reach from a letter into these marks.
+MARKS = ".,;:!?$%&*#"
 # The last two UTF-8 bytes of every white space character beyond ASCII.
 _WIDE_SPACE_ENDS = [
     int.from_bytes(chr(code).encode()[-2:], "big")
@@ -62,43 +64,67 @@ def chunk_key(chunk: str) -> bytes:
 
 
 def open_tokenizer(definition: str) -> Tokenizer:
-    """A tokenizer that neither truncates nor pads, and keeps to its task's one core."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    """A tokenizer that neither truncates nor pads."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
 
 
+def id_lists(encodings: Sequence[bytes]) -> pa.LargeListArray:
+    """Ids that are held as bytes, as Arrow lists."""
+    offsets = offsets_of([len(ids) // 4 for ids in encodings])
+    return pa.LargeListArray.from_arrays(offsets, np.frombuffer(b"".join(encodings), np.int32))
+
+
 class ChunkEncoder:
-    """Encodes pieces of text, each as if it stood alone, and remembers the words that it has met."""
+    """Encodes pieces of text, each as if it stood alone.
+
+    Every distinct word is encoded once: plain ones by the merge table, others by the tokenizer,
+    whose answers are remembered. The encoder can be sent to tasks.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = open_tokenizer(definition)
+        self._merges = MergeTable(definition, self.tokenizer)
         self._words: dict[str, bytes] = {}
         self._held = 0
 
     def __call__(self, pieces: Sequence[str]) -> list[bytes]:
         data, offsets = bytes_of(pa.array(pieces, pa.large_string()))
         is_edge = np.zeros(len(data) + 1, bool)
-        is_edge[offsets] = is_edge[_word_starts(data)] = True
+        is_edge[offsets] = is_edge[_word_starts(data)] = is_edge[_mark_starts(data)] = True
         edges = np.flatnonzero(is_edge)
         words = strings_of(data, edges).dictionary_encode()
-        ids, ends = bytes_of(self._encode_words(as_list(words.dictionary)).take(words.indices))
-        ids, ends = ids.tobytes(), ends[np.searchsorted(edges, offsets)].tolist()
-        return [ids[start:end] for start, end in pairwise(ends)]
 
-    def _encode_words(self, words: list[str]) -> pa.Array:
+        distinct = words.dictionary
+        plain = self._merges.is_plain(distinct)
+        both = self._merges.encode(distinct.filter(plain)), self._look_up(distinct.filter(~plain))
+        places = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
+        lists = pa.concat_arrays(both).take(places[words.indices.to_numpy()])
+        ids = lists.flatten().to_numpy().tobytes()
+        ends = 4 * lists.offsets.to_numpy()[np.searchsorted(edges, offsets)]
+        return [ids[start:end] for start, end in pairwise(ends.tolist())]
+
+    def _look_up(self, unusual: pa.Array) -> pa.LargeListArray:
         if self._held > _REMEMBERED_BYTES:
             self._words, self._held = {}, 0
-        known = self._words
-        new = [word for word in words if word not in known]
-        for first in range(0, len(new), 1024):
-            some = new[first : first + 1024]
-            encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            known.update(zip(some, [array("i", one.ids).tobytes() for one in encodings]))
-        self._held += _BYTES_PER_ENTRY * len(new) + 3 * sum(map(len, new))
-        return pa.array([known[word] for word in words], pa.large_binary())
+        words, known = as_list(unusual), self._words
+        for word in words:
+            if word not in known:
+                ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+                known[word] = array("i", ids).tobytes()
+                self._held += _BYTES_PER_ENTRY + len(word) + 4 * len(ids)
+        return id_lists([known[word] for word in words])
+
+
+def _mark_starts(data: np.ndarray) -> np.ndarray:
+    is_mark = np.zeros(256, bool)
+    is_mark[list(MARKS.encode())] = True
+    starts = np.flatnonzero(is_mark.take(data[2:])) + 2
+    last = data[starts - 1].astype(np.int32)
+    before = np.where(last < 0x80, last, data[starts - 2].astype(np.int32) << 8 | last)
+    return starts[np.isin(before, [int.from_bytes(own.encode(), "big") for own in LETTERS])]
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
