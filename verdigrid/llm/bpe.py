@@ -3,29 +3,30 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
+from tokenizers import Tokenizer
 
-from verdigrid.llm.arrays import Batches, as_list, offsets_of, runs, slices
+from verdigrid.llm.arrays import Batches, as_list, offsets_of, slices
 from verdigrid.llm.chunks import (
+    MARKS,
     ChunkEncoder,
     chunk_key,
     cut_into_chunks,
+    id_lists,
     join_chunks,
     open_tokenizer,
 )
-from verdigrid.llm.frames import join_groups, row_key, split_by_keys, texts_of
-from verdigrid.workspace import materialize
+from verdigrid.llm.frames import join_groups, row_key, split_by_keys, stored, texts_of
 
 _SLICE_BYTES = 2 << 20
-_TOKENS_PER_DECODING = 1 << 18
 _PROBE = "One two\nthree,  four's\t56 \n seven "
 
 
@@ -40,12 +41,15 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     return Path(folder, name).read_text(encoding="utf-8")
 
 
-def encode_documents(documents: DataFrame, tokenizer: str, chunk_bytes: int = 1024) -> DataFrame:
+def encode_documents(
+    documents: DataFrame, tokenizer: str, chunk_bytes: int = 1024, decoded: bool = False
+) -> DataFrame:
     """``doc_id``, ``ids`` and ``shared_chunks`` for each row of ``doc_id`` and ``text``.
 
     The ids are exactly those that the ``tokenizer`` definition gives the whole text, without
     added special tokens, truncation or padding. Its tokens must not reach across the white space
-    before a word, which holds for the usual byte-level and word-level BPE.
+    before a word, or from a letter into punctuation, which holds for the usual byte-level and
+    word-level BPE. With ``decoded``, the same tasks also do :func:`decode_documents`.
 
     Texts are cut into content-defined chunks of ``chunk_bytes`` on average, and the hashes of all
     chunks are counted. A chunk that occurs more than once is encoded by one task only, and its ids
@@ -55,11 +59,12 @@ def encode_documents(documents: DataFrame, tokenizer: str, chunk_bytes: int = 10
     A null or empty text has no ids, and a long one is encoded whole. Null ids and repeated rows
     are answered like any other row. No rows give no rows. Other columns are ignored.
     """
-    _check_word_starts(tokenizer)
+    encode = _checked_encoder(tokenizer)
+    decode = _decoder(encode.tokenizer) if decoded else None
     texts = texts_of(documents, row_key())
-    uses = materialize(_chunk_uses(texts, chunk_bytes))
+    uses = stored(_chunk_uses(texts, chunk_bytes))
     chunks = uses.groupBy("chunk").agg(F.count("*").alias("uses"), F.min("row_key").alias("row_key"))
-    encoded = _encode_once(texts, materialize(chunks.where("uses > 1")), tokenizer, chunk_bytes)
+    encoded = _encode_once(texts, stored(chunks.where("uses > 1")), encode, chunk_bytes)
 
     ready = join_groups(uses, encoded, "chunk", "uses").groupBy("row_key")
     ready = ready.agg(F.collect_set(F.struct("chunk", "ids")).alias("ready"))
@@ -67,7 +72,6 @@ def encode_documents(documents: DataFrame, tokenizer: str, chunk_bytes: int = 10
     supplied = sharing.join(ready.hint("merge"), "row_key")
 
     def finish(batches: Batches) -> Batches:
-        encode = ChunkEncoder(tokenizer)
         for batch in slices(batches, max_bytes=_SLICE_BYTES):
             ready = dict(zip(*map(as_list, batch["ready"].flatten().flatten())))
             chunked = cut_into_chunks(batch["text"], chunk_bytes)
@@ -75,11 +79,13 @@ def encode_documents(documents: DataFrame, tokenizer: str, chunk_bytes: int = 10
             shared = [sum(ids_of[chunk] is not None for chunk in own) for own in chunked]
             unshared = [chunk for chunk, ids in ids_of.items() if ids is None]
             ids_of.update(zip(unshared, encode(unshared)))
-            ids = _id_lists(join_chunks(chunked, ids_of, encode))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "shared_chunks": shared})
+            ids = id_lists(join_chunks(chunked, ids_of, encode)).cast(pa.list_(pa.int32()))
+            rows = pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "shared_chunks": shared})
+            yield rows.append_column("decoded", decode(ids)) if decode else rows
 
     everything = supplied.unionByName(alone, allowMissingColumns=True)
-    return everything.mapInArrow(finish, "doc_id bigint, ids array<int>, shared_chunks bigint")
+    schema = "doc_id bigint, ids array<int>, shared_chunks bigint"
+    return everything.mapInArrow(finish, f"{schema}, decoded string" if decoded else schema)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -87,33 +93,35 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
 
     Null and empty lists give the empty text, and ids that are null or unknown are left out.
     """
+    decode = F.arrow_udf(_decoder(open_tokenizer(tokenizer)), "string")
+    return encoded.withColumn("decoded", decode("ids"))
 
-    @arrow_udf("string")
-    def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = open_tokenizer(tokenizer)
-        for lists in columns:
-            texts = []
-            sizes = lists.value_lengths().fill_null(0).to_numpy()
-            for start, end in runs(sizes, _TOKENS_PER_DECODING):
-                flat = lists[start:end].flatten().fill_null(-1).to_numpy()
-                rows = np.split(flat, offsets_of(sizes[start:end])[1:-1])
-                rows = [row[row >= 0].tolist() for row in rows]
-                texts += decoder.decode_batch(rows, skip_special_tokens=False)
-            yield pa.array(texts, pa.string())
 
-    return encoded.withColumn("decoded", decode("ids"))
+def _decoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
+    """A function from lists of ids to texts. Without a decoder, tokens are joined by spaces."""
+    tokens = pa.array(map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 2)))
+    exists = tokens.is_valid().to_numpy(zero_copy_only=False)
 
+    def decode(lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        known = exists[ids.clip(-1, len(tokens) - 1)]
+        offsets = offsets_of(known)[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
+        if tokenizer.decoder is None:
+            return pc.binary_join(pa.LargeListArray.from_arrays(offsets, tokens.take(ids[known])), " ")
+        rows = np.split(ids[known], offsets[1:-1])
+        return pa.array([tokenizer.decode(row.tolist(), skip_special_tokens=False) for row in rows])
 
-def _check_word_starts(tokenizer: str) -> None:
-    encode = ChunkEncoder(tokenizer)
-    whole = encode.tokenizer.encode(_PROBE, add_special_tokens=False).ids
-    if _id_lists(encode([_PROBE])).to_pylist() != [whole]:
-        raise ValueError("This tokenizer does not encode each word independently of the others.")
+    return decode
 
 
-def _id_lists(encodings: list[bytes]) -> pa.ListArray:
-    offsets = offsets_of([len(ids) // 4 for ids in encodings]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encodings), np.int32))
+def _checked_encoder(tokenizer: str) -> ChunkEncoder:
+    encode = ChunkEncoder(tokenizer)
+    added = (token.content for token in encode.tokenizer.get_added_tokens_decoder().values())
+    probe = " ".join([_PROBE, *added, *(f"end{mark}it" for mark in MARKS)])
+    whole = encode.tokenizer.encode(probe, add_special_tokens=False).ids
+    if id_lists(encode([probe])).to_pylist() != [whole]:
+        raise ValueError("This tokenizer does not encode each word independently of the others.")
+    return encode
 
 
 def _chunk_uses(texts: DataFrame, chunk_bytes: int) -> DataFrame:
@@ -133,14 +141,13 @@ def _chunk_uses(texts: DataFrame, chunk_bytes: int) -> DataFrame:
 
 
 def _encode_once(
-    texts: DataFrame, shared: DataFrame, tokenizer: str, chunk_bytes: int
+    texts: DataFrame, shared: DataFrame, encode: ChunkEncoder, chunk_bytes: int
 ) -> DataFrame:
     """``chunk``, ``uses`` and ``ids`` of the shared chunks, each cut from the row named for it."""
     duties = shared.groupBy("row_key").agg(F.collect_list(F.struct("chunk", "uses")).alias("duty"))
     holders, _ = split_by_keys(texts.drop("doc_id"), shared.select("row_key"))
 
     def encode_duties(batches: Batches) -> Batches:
-        encode = ChunkEncoder(tokenizer)
         for batch in slices(batches, max_bytes=_SLICE_BYTES):
             chunks = chain(*cut_into_chunks(batch["text"], chunk_bytes))
             by_key = {chunk_key(chunk): chunk for chunk in chunks}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdigrid.llm.bpe import decode_documents, encode_documents, read_tokenizer
+from verdigrid.llm.bpe import encode_documents, read_tokenizer
 from verdigrid.llm.exact_dedup import find_exact_copies
 from verdigrid.llm.frames import split_by_keys
 from verdigrid.llm.jaccard_join import find_near_duplicates
@@ -30,9 +30,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenized(documents: DataFrame) -> DataFrame:
     """Per document: ``n_tokens``, SHA-256 of its ids and of their decoding, and the ``ids``."""
-    tokenizer = read_tokenizer(TOKENIZER)
-    decoded = decode_documents(encode_documents(documents, tokenizer), tokenizer)
-    return decoded.select(
+    return encode_documents(documents, read_tokenizer(TOKENIZER), decoded=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
