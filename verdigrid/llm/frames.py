@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from itertools import chain
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdigrid.operators import skew
-from verdigrid.workspace import materialize, materialize_measuring
+from verdigrid.workspace import materialize_measuring
 
 MAX_STRATA = 1000
 
@@ -35,11 +36,6 @@ def id_order() -> list[Column]:
     return [F.isnull("doc_id").alias("no_id"), F.col("doc_id"), F.col("row_key")]
 
 
-def on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out a bounded table that has come to lie in few partitions."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-
-
 def stored_measuring(rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint rows, and give their number as ``rows`` beside the named aggregates.
 
@@ -61,25 +57,26 @@ def bounded_sample(rows: DataFrame, size: int, per: str | None = None) -> DataFr
     """At most ``size`` distinct rows, or as many for each value of the non-null column ``per``.
 
     The rows with the smallest hashes are taken, so the sample does not depend on how the table is
-    partitioned. Hardly more rows than that leave the scan. The result is stored, and its column
-    ``draw`` gives a fixed random order.
+    partitioned. Hardly more rows than that leave the scan, and only their hashes are gathered. The
+    result is stored, and its column ``draw`` gives a fixed random order.
     """
     stratum = F.col(per) if per else F.lit(0)
     counts = rows.groupBy(stratum.alias("stratum")).count().limit(MAX_STRATA + 1).collect()
     if len(counts) > MAX_STRATA:
         raise ValueError(f"{per} has more than {MAX_STRATA} different values.")
-    ample = size + 6 * math.sqrt(size)
-    shares = F.create_map(*map(F.lit, chain(*((key, ample / count) for key, count in counts))))
     drawn = rows.withColumn("draw", F.xxhash64(*rows.columns))
     if not counts:
         return drawn
-    likely = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= shares[stratum]).distinct()
-    if per:
-        place = F.row_number().over(Window.partitionBy(per).orderBy("draw"))
-        sample = likely.withColumn("place", place).where(F.col("place") <= size).drop("place")
-    else:
-        sample = likely.orderBy("draw").limit(size)
-    return materialize(on_all_cores(sample))
+
+    def of_stratum(values: Iterable[tuple]) -> Column:
+        return F.create_map(*map(F.lit, chain(*values)))[stratum]
+
+    ample = size + 6 * math.sqrt(size)
+    share = of_stratum((key, ample / count) for key, count in counts)
+    likely = stored(drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share).distinct())
+    smallest = F.slice(F.sort_array(F.collect_list("draw")), 1, size)
+    limits = likely.groupBy(stratum.alias("stratum")).agg(F.array_max(smallest)).collect()
+    return likely.where(F.col("draw") <= of_stratum(limits)) if limits else likely
 
 
 def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
