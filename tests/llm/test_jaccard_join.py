@@ -1,7 +1,6 @@
 import math
 import random
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -42,7 +41,8 @@ def test_links_and_classes_equal_brute_force_in_split_buckets(spark, as_if_huge)
     texts = [" ".join(original)] * 12 + [" \n ".join(original).upper()]
     for variant in range(60):
         changed = draw.sample(range(120), draw.randint(1, 3))
-        texts.append(" ".join(f"x{variant}" if at in changed else w for at, w in enumerate(original)))
+        words = (f"x{variant}" if at in changed else word for at, word in enumerate(original))
+        texts.append(" ".join(words))
     chain = [numbered_words(1000 + 9 * step, 104) for step in range(12)]
     at_threshold = [numbered_words(0, 104), numbered_words(0, 84)]
     just_below = [numbered_words(500, 104), numbered_words(500, 83)]

@@ -23,7 +23,8 @@ def test_products_of_spectra_are_the_blended_presence_kernel():
         for text in (f" {own.lower()} " for own in texts)
     )
     spectra = presence(pa.array(texts))
-    assert spectra[0] @ spectra[1] == pytest.approx(len(one & other) / math.sqrt(len(one) * len(other)))
+    kernel = len(one & other) / math.sqrt(len(one) * len(other))
+    assert spectra[0] @ spectra[1] == pytest.approx(kernel)
 
 
 def test_short_long_and_odd_texts(spark):

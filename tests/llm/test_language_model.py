@@ -24,8 +24,8 @@ def plain_log_likelihood(flat, symbols):
     """One document, one symbol at a time, straight from the equations."""
     weights, state, total = named_views(flat, TINY.shapes), np.zeros(TINY.hidden), 0.0
     for previous, symbol in zip([END, *symbols], symbols):
-        driven = np.split(weights["input"] @ weights["embedding"][previous] + weights["bias"].T[0], 3)
-        recalled = np.split(weights["recurrent"] @ state, 3)
+        driven = weights["input"] @ weights["embedding"][previous] + weights["bias"][:, 0]
+        driven, recalled = np.split(driven, 3), np.split(weights["recurrent"] @ state, 3)
         update, reset = sigmoid(driven[0] + recalled[0]), sigmoid(driven[1] + recalled[1])
         state = update * state + (1 - update) * np.tanh(driven[2] + reset * recalled[2])
         group, member = divmod(symbol, TINY.class_size)
@@ -53,7 +53,8 @@ def test_the_gradient_matches_finite_differences():
     def loss(weights):
         return -sum(plain_log_likelihood(weights, own) for lane in lanes for own in lane)
 
-    slopes = [(loss(flat + nudge) - loss(flat - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(len(flat))]
+    nudges = 1e-6 * np.eye(len(flat))
+    slopes = [(loss(flat + nudge) - loss(flat - nudge)) / 2e-6 for nudge in nudges]
     np.testing.assert_allclose(gradient, slopes, atol=1e-6)
 
 

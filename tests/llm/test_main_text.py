@@ -58,7 +58,8 @@ def test_the_network_reads_both_ways_and_has_the_right_gradient():
     def loss(weights):
         return importance @ (np.logaddexp(0, logits(weights)) - labels * logits(weights))
 
-    slopes = [(loss(flat + nudge) - loss(flat - nudge)) / 2e-6 for nudge in 1e-6 * np.eye(len(flat))]
+    nudges = 1e-6 * np.eye(len(flat))
+    slopes = [(loss(flat + nudge) - loss(flat - nudge)) / 2e-6 for nudge in nudges]
     gradient = network.gradient(flat, features, lengths, labels, importance)
     np.testing.assert_allclose(gradient, slopes, atol=1e-7)
     changed = logits(flat, features + (np.arange(8) == 5)[:, None]) != logits(flat)

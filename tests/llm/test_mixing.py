@@ -38,8 +38,8 @@ def test_positions_invert_the_integrated_schedules(spark):
     assert [use.position for use in uses] == sorted(use.position for use in uses)
 
     progress = (np.arange(200_000) + 0.5) / 200_000
-    demands = {name: np.interp(progress, [0, 0.5, 1], own).cumsum() for name, own in weights.items()}
-    demands = {name: 2000 * own / own[-1] for name, own in demands.items()}
+    rates = {name: np.interp(progress, [0, 0.5, 1], own) for name, own in weights.items()}
+    demands = {name: 2000 * own.cumsum() / own.sum() for name, own in rates.items()}
     assert {use.source for use in uses} == set(demands)
     for name, demand in demands.items():
         expected = sum(demands.values())[np.searchsorted(demand, np.arange(5, 2000, 10))]

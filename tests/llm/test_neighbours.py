@@ -24,7 +24,8 @@ def brute_force(rows, wanted, k=5):
         if wanted(query):
             scores = (vectors * vector).sum(axis=1)
             order = [at for at in np.lexsort((ids, -scores))[: k + 1] if ids[at] != query][:k]
-            expected += [(query, n + 1, int(ids[at]), float(scores[at])) for n, at in enumerate(order)]
+            for rank, at in enumerate(order, start=1):
+                expected.append((query, rank, int(ids[at]), float(scores[at])))
     return expected
 
 

@@ -39,7 +39,8 @@ class BiLstm:
         """Small random weights. Inputs that training never sees keep next to no effect."""
         flat = zero_weights(self.shapes)
         weights, random = named_views(flat, self.shapes), np.random.default_rng(seed)
-        for name, scale in {"embedding": 0.01, "input": 0.2, "recurrent": 0.1, "output": 0.3}.items():
+        scales = {"embedding": 0.01, "input": 0.2, "recurrent": 0.1, "output": 0.3}
+        for name, scale in scales.items():
             weights[name][:] = random.normal(0, scale, weights[name].shape)
         return flat
 
@@ -106,7 +107,7 @@ class BiLstm:
     def _read(
         self, weights: dict[str, np.ndarray], way: int, embedded: np.ndarray, lengths: np.ndarray
     ) -> Iterator[tuple]:
-        """Per step: its rows, the state and cell before, the gates, the squashed cell, the state."""
+        """Per step: its rows, the state and cell before, gates, squashed cell and state."""
         size, offsets = self.hidden, offsets_of(lengths)
         order = np.argsort(-lengths, kind="stable")
         firsts, stride = (offsets[1:][order] - 1, -1) if way else (offsets[:-1][order], 1)

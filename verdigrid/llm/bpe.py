@@ -63,7 +63,9 @@ def encode_documents(
     decode = _decoder(encode.tokenizer) if decoded else None
     texts = texts_of(documents, row_key())
     uses = stored(_chunk_uses(texts, chunk_bytes))
-    chunks = uses.groupBy("chunk").agg(F.count("*").alias("uses"), F.min("row_key").alias("row_key"))
+    chunks = uses.groupBy("chunk").agg(
+        F.count("*").alias("uses"), F.min("row_key").alias("row_key")
+    )
     encoded = _encode_once(texts, stored(chunks.where("uses > 1")), encode, chunk_bytes)
 
     ready = join_groups(uses, encoded, "chunk", "uses").groupBy("row_key")
@@ -107,7 +109,8 @@ def _decoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
         known = exists[ids.clip(-1, len(tokens) - 1)]
         offsets = offsets_of(known)[offsets_of(lists.value_lengths().fill_null(0).to_numpy())]
         if tokenizer.decoder is None:
-            return pc.binary_join(pa.LargeListArray.from_arrays(offsets, tokens.take(ids[known])), " ")
+            rows = pa.LargeListArray.from_arrays(offsets, tokens.take(ids[known]))
+            return pc.binary_join(rows, " ")
         rows = np.split(ids[known], offsets[1:-1])
         return pa.array([tokenizer.decode(row.tolist(), skip_special_tokens=False) for row in rows])
 

@@ -1,4 +1,4 @@
-"""Exact deduplication by a 128-bit content hash, confirmed byte for byte. No Python runs in tasks."""
+"""Exact deduplication by a 128-bit content hash, confirmed byte for byte, all in Spark SQL."""
 
 from __future__ import annotations
 

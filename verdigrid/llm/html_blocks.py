@@ -87,7 +87,7 @@ def leaf_blocks(html: str) -> list[Block]:
 
 
 class _Element:
-    """``box`` is the nearest block element at or above this one, ``content`` the nearest content."""
+    """``box`` and ``content`` are the nearest block and content elements at or above this one."""
 
     __slots__ = "tag parent box content path role unseen linked holds_article".split()
 
@@ -154,7 +154,8 @@ class _PageParser(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         closed = None
         while closed != tag and self._open[tag]:
-            closed, unseen, self.current = self.current.tag, self.current.unseen, self.current.parent
+            closed, unseen = self.current.tag, self.current.unseen
+            self.current = self.current.parent
             self._open[closed] -= 1
             if closed in _BLOCK_TAGS or closed in _UNSEEN_TAGS:
                 self._open_blocks.pop()

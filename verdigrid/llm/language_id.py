@@ -58,7 +58,7 @@ def fit_language_classifier(
     if packed is None:
         return LanguageClassifier((), np.zeros((1 << _SLOT_BITS, 0), np.float32), 1.0)
 
-    labels, kernel = _collected(examples, lambda texts: _kernel(presence(texts), packed), np.float32)
+    labels, kernel = _collected(examples, lambda some: _kernel(presence(some), packed), np.float32)
     languages, truth = np.unique(labels, return_inverse=True)
     blocks = _in_blocks(packed)
     values, vectors = np.linalg.eigh(np.vstack([_kernel(_unpacked(b), packed) for b in blocks]))

@@ -134,8 +134,8 @@ def extract_main_text(pages: DataFrame, labeller: np.ndarray) -> DataFrame:
                 }
             )
 
-    pages = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), text_of("html"))
-    return pages.mapInArrow(
+    names = F.col("page_id").cast("bigint"), F.col("url").cast("string")
+    return pages.select(*names, text_of("html")).mapInArrow(
         extract, "page_id bigint, url string, text string, n_blocks bigint, n_kept bigint"
     )
 

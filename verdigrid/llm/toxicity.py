@@ -24,6 +24,8 @@ from verdigrid.llm.learning import Adam, sigmoid
 # A word is described by its whole spelling and by these many leading bytes, which outlast endings.
 _STEM_LENGTHS = (None, *range(4, 11))
 _TEXTS_AT_ONCE = 512
+# The log likelihood ratio that a cue must reach; chance gives it to one word in some hundreds.
+_MIN_EVIDENCE = 4
 
 
 @dataclass(frozen=True)
@@ -66,8 +68,7 @@ def fit_toxicity_classifier(
     prior = min(max(prior, 1e-6), 1 - 1e-6)
     both = texts_of(toxic, F.lit(True).alias("toxic")).union(texts_of(unlabelled, F.lit(False)))
     sample = bounded_sample(both.drop("doc_id"), settings.sample_size, per="toxic")
-    sizes = dict(sample.groupBy("toxic").count().collect())
-    cues = _typical_cues(sample, sizes, prior, settings) if len(sizes) == 2 else np.zeros(0, np.int64)
+    cues = _typical_cues(sample, settings.max_cues)
     if not len(cues):
         return ToxicityClassifier(cues, np.zeros(0), math.log(prior / (1 - prior)))
 
@@ -157,10 +158,11 @@ def _presence(texts: pa.Array, cues: np.ndarray) -> np.ndarray:
     return present[:, :-1]
 
 
-def _typical_cues(
-    sample: DataFrame, sizes: dict[bool, int], prior: float, settings: ToxicitySettings
-) -> np.ndarray:
+def _typical_cues(sample: DataFrame, limit: int) -> np.ndarray:
     """The words and stems that toxic texts hold more often than chance would explain."""
+    sizes = dict(sample.groupBy("toxic").count().collect())
+    if len(sizes) < 2:
+        return np.zeros(0, np.int64)
 
     def count(batches: Batches) -> Batches:
         for batch in slices(batches, max_bytes=2 << 20):
@@ -182,6 +184,5 @@ def _typical_cues(
 
     evidence = surprise("toxic", share * texts) + surprise("unlabelled", (1 - share) * texts)
     typical = counts.where(F.col("toxic") > F.greatest(share * texts, F.lit(1)))
-    typical = typical.select("cue", evidence.alias("evidence")).where("evidence > 4")
-    best = typical.orderBy(F.desc("evidence"), "cue").limit(settings.max_cues)
+    best = typical.where(evidence > _MIN_EVIDENCE).orderBy(evidence.desc(), "cue").limit(limit)
     return best.toArrow()["cue"].to_numpy()
