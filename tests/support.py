@@ -48,11 +48,10 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         # Parquet statistics leave NaN out, and DuckDB would conclude from them that there is none.
         connection.execute("SET disabled_optimizers = 'statistics_propagation'")
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+                connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

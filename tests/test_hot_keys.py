@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, table_of
-from verdigrid.operators import quantiles, skew
+from tests.support import assert_rows, month, table_of
+from verdigrid.operators import footprints, quantiles, skew
 from verdigrid.operators.pairing import join_repeated_keys
 
 PROBABILITIES = [0.0, 0.01, 0.5, 0.99, 1.0]
@@ -79,6 +79,17 @@ def test_sliced_join_equals_the_plain_join(spark, as_if_huge, how):
     assert_rows(joined, left.join(right, "k", how))
 
 
+def test_many_equal_areas_meet_their_sums_in_many_tasks(spark):
+    schema = "area_id bigint, west double, start_date date, end_date date, cloud_cover_max double"
+    areas = table_of(spark, schema, [(n, 0.0, month(0), month(1), None) for n in range(1500)])
+    sums = spark.range(0, 1500, numPartitions=1).selectExpr(
+        "0L AS footprint", "DATE '2015-01-09' AS sensed_at", "0D AS cloud_pct"
+    )
+    pairs = footprints._Footprints(areas, ["west"]).for_each_area(sums)
+    sizes = pairs.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert sizes.sum() == 1500 * 1500 and sizes.max() < sizes.sum() / 2
+
+
 def test_only_uneven_scans_are_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     even = spark.range(0, 1000 * cores, numPartitions=cores)
