@@ -52,7 +52,7 @@ def mixing_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def encoding_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give every row, repeated ones too, its token ids and their digests. A null text has no ids."""
+    """Give every row, repeated ones too, its token ids (none if null) and their digests."""
     return tokenized(docs)
 
 
