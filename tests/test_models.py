@@ -83,7 +83,8 @@ def test_boosting_grows_one_shrunken_tree_per_round_and_keeps_the_best_round(spa
 )
 def test_models_do_not_depend_on_the_parallelism(spark, monkeypatch, kind, settings):
     steps = np.random.default_rng(0).normal(size=(2400, 2, 3))
-    rows = [(f"cell_{n}", month(0), s.tolist(), s[-1, 0] + s[0, 1] / 4) for n, s in enumerate(steps)]
+    labels = steps[:, -1, 0] + steps[:, 0, 1] / 4
+    rows = [(f"cell_{n}", month(0), *own) for n, own in enumerate(zip(steps.tolist(), labels))]
 
     def predictions(parallelism):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", parallelism)

@@ -116,7 +116,7 @@ class _Footprints:
         self._areas = areas.join(shapes.select(*shape, "footprint"), shape).drop(*shape)
 
     def pixels_inside(self, pixels: DataFrame) -> DataFrame:
-        """The pixels that some area of a footprint may accept, with ``sensed_at`` cut to the day."""
+        """The pixels that an area of a footprint may accept, with ``sensed_at`` as a day."""
         period = (F.lit(self._overall[end]).cast("date") for end in ("start", "end"))
         candidates = pixels.where(accepted(*period, F.lit(self._overall["limit"])))
         inside = points_in_boxes(candidates, self._shapes).where(accepted())

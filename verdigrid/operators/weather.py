@@ -72,7 +72,8 @@ def overlaid_months(
     latest = (
         F.expr(f"max_by({name}, if({name} IS NULL, NULL, file_id)) AS {name}") for name in variables
     )
-    hours = file_hours.groupBy(*keys, *POINT_HOUR).agg(F.expr("bool_or(has_rain) has_rain"), *latest)
+    has_rain = F.bool_or("has_rain").alias("has_rain")
+    hours = file_hours.groupBy(*keys, *POINT_HOUR).agg(has_rain, *latest)
     months = hours.groupBy(*keys, month_start("valid_time").alias("obs_date"), "lat", "lon")
     return months.agg(*month_of_hours(variables, F.col("has_rain")))
 

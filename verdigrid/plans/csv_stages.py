@@ -89,7 +89,8 @@ def run_csv_stages(
     def imported(name: str, measures: Sequence[str]) -> DataFrame:
         def build() -> DataFrame:
             lines, rows = older_rows()
-            files = stage_csv.files_naming(lines, [own for own in measures if own in PANEL_MEASURES])
+            telling = [own for own in measures if own in PANEL_MEASURES]
+            files = stage_csv.files_naming(lines, telling)
             rows = rows.join(measured(files), "file_id", "left_semi")
             return rows.select("cell_id", "obs_date", "lon", "lat", *measures)
 

@@ -26,8 +26,8 @@ def imagery_samples(areas: DataFrame, replies: DataFrame) -> DataFrame:
     A reply is usable if it is strict JSON with an array of ``features``. An index is the number of
     its name among the first feature's properties, and null if there is no such number.
     """
-    cells = lay_grid(areas).select("area_id", "cell_id", area_months().alias("obs_date"), "lon", "lat")
     key = ["area_id", "cell_id", "obs_date"]
+    cells = lay_grid(areas).withColumn("obs_date", area_months()).select(*key, "lon", "lat")
     features = strict_json("features: array<variant>")
     parsed = evaluated_once(replies, features=f"if(http_status < 400, {features}.features, NULL)")
 
