@@ -81,7 +81,7 @@ def test_sliced_join_equals_the_plain_join(spark, as_if_huge, how):
 
 def test_many_equal_areas_meet_their_sums_in_many_tasks(spark):
     schema = "area_id bigint, west double, start_date date, end_date date, cloud_cover_max double"
-    areas = table_of(spark, schema, [(n, 0.0, month(0), month(1), None) for n in range(1500)])
+    areas = table_of(spark, schema, [(n, 0.0, month(0), month(1), 20.0) for n in range(1500)])
     sums = spark.range(0, 1500, numPartitions=1).selectExpr(
         "0L AS footprint", "DATE '2015-01-09' AS sensed_at", "0D AS cloud_pct"
     )

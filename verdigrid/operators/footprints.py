@@ -18,7 +18,9 @@ from verdigrid.operators.imagery import (
     INDICES,
     PIXEL_KEY,
     accepted,
+    accepted_overall,
     area_terms,
+    overall_terms,
     widest_terms,
     with_indices,
 )
@@ -105,20 +107,14 @@ class _Footprints:
             F.min("area_id").alias("footprint"), F.count("*").alias("areas"), *widest_terms()
         )
         shapes, self._overall = materialize_measuring(
-            shapes,
-            F.expr("sum(areas) AS areas"),
-            F.expr("max(areas) AS crowd"),
-            F.expr("string(min(start_date)) AS start"),
-            F.expr("string(max(end_date)) AS end"),
-            F.expr("max(cloud_cover_max) AS limit"),
+            shapes, F.expr("sum(areas) AS areas"), F.expr("max(areas) AS crowd"), *overall_terms()
         )
         self._shapes = shapes.drop("areas")
         self._areas = areas.join(shapes.select(*shape, "footprint"), shape).drop(*shape)
 
     def pixels_inside(self, pixels: DataFrame) -> DataFrame:
         """The pixels that an area of a footprint may accept, with ``sensed_at`` as a day."""
-        period = (F.lit(self._overall[end]).cast("date") for end in ("start", "end"))
-        candidates = pixels.where(accepted(*period, F.lit(self._overall["limit"])))
+        candidates = pixels.where(accepted_overall(self._overall))
         inside = points_in_boxes(candidates, self._shapes).where(accepted())
         return inside.withColumn("sensed_at", F.to_date("sensed_at"))
 

@@ -5,7 +5,8 @@ A pixel row is identified by its scene and position; rows that repeat those are
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,11 +67,27 @@ def accepted(*terms: Column) -> Column:
     return (sensed >= start) & (sensed < end) & (F.col("cloud_pct") < limit)
 
 
+def overall_terms() -> list[Column]:
+    """:func:`widest_terms` as measures of a whole table, for :func:`accepted_overall`."""
+    return [
+        F.min("start_date").cast("string").alias("start_date"),
+        F.max("end_date").cast("string").alias("end_date"),
+        F.max(area_cloud_limit()).alias("cloud_cover_max"),
+    ]
+
+
+def accepted_overall(measures: Mapping[str, Any]) -> Column:
+    """Whether any area may accept a pixel, in constants that reach the file scan."""
+    period = (F.lit(measures[end]).cast("date") for end in ("start_date", "end_date"))
+    return accepted(*period, F.lit(measures["cloud_cover_max"]))
+
+
 def median_composite(
     pixels: DataFrame,
     keys: Sequence[str],
     assign: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     subgroups: Sequence[str] = (),
+    row_count: int | None = None,
 ) -> DataFrame:
     """Per group, the number of distinct pixel rows (``scenes``) and the exact median indices.
 
@@ -78,7 +95,7 @@ def median_composite(
     columns. An ordinary group is a handful of scenes, which one aggregation both deduplicates and
     sorts. A heavy group loses its copies before it is assigned, and is ranked across tasks.
     """
-    light, heavy = split_heavy(pixels, keys)
+    light, heavy = split_heavy(pixels, keys, row_count)
     group = [*keys, *subgroups]
     reading = [name for name in (*PIXEL_KEY, *INDICES) if name not in group]
     middles = "(get({0}, int((size({0}) - 1) / 2)) + get({0}, int(size({0}) / 2))) / 2 AS {0}"

@@ -18,7 +18,7 @@ from verdigrid.operators.grid import area_scope, cell_keys
 from verdigrid.operators.pairing import join_repeated_keys
 from verdigrid.operators.quantiles import exact_quantiles, long_values, rank_sketch, value_at_rank
 from verdigrid.operators.skew import measured, with_group_totals
-from verdigrid.workspace import materialize
+from verdigrid.workspace import materialize, materialize_counting
 
 # The physically meaningful range of each index.
 INDEX_RANGES = {"ndvi": (-1.0, 1.0), "msi": (0.0, 10.0)}
@@ -106,17 +106,18 @@ def weighted_readings(indices: DataFrame, weather: DataFrame) -> DataFrame:
     )
 
 
-def outlier_bounds(readings: DataFrame) -> DataFrame:
+def outlier_bounds(readings: DataFrame, row_count: int | None = None) -> DataFrame:
     """Per study area, or overall, an array of the exact low and high bound of each measure."""
     measures = [name for name in MASKED_MEASURES if name in readings.columns]
-    bounds = exact_quantiles(readings, area_scope(readings), measures, OUTLIER_QUANTILES, "weight")
+    scope = area_scope(readings)
+    bounds = exact_quantiles(readings, scope, measures, OUTLIER_QUANTILES, "weight", row_count)
     return bounds.drop("row_count")
 
 
-def mask_outliers(readings: DataFrame) -> DataFrame:
+def mask_outliers(readings: DataFrame, row_count: int | None = None) -> DataFrame:
     """Set the values strictly outside :func:`outlier_bounds` to null. The rows stay."""
     scope = area_scope(readings)
-    bounds = outlier_bounds(readings)
+    bounds = outlier_bounds(readings, row_count)
     measures = [name for name in bounds.columns if name not in scope]
     bounds = bounds.select(*scope, F.struct(*measures).alias("bounds"))
     if scope:
@@ -156,7 +157,7 @@ def merge_panel(
     readings = weighted_readings(indices, weather)
     wanted = {*cell_keys(readings), "obs_date", "lon", "lat", "weight", *measures}
     readings = readings.select(*(name for name in readings.columns if name in wanted))
-    return monthly_panel(mask_outliers(materialize(clip_indices(readings))), measures)
+    return monthly_panel(mask_outliers(*materialize_counting(clip_indices(readings))), measures)
 
 
 def merge_stages(indices: DataFrame, weather: DataFrame) -> DataFrame:
@@ -168,7 +169,7 @@ def merge_stages(indices: DataFrame, weather: DataFrame) -> DataFrame:
     measures = [name for name in PANEL_MEASURES if name in indices.columns + weather.columns]
     pairs = usable_indices(indices).join(weather.drop("lon", "lat"), key, "left")
     pairs = clip_indices(pairs.select(*key, "lon", "lat", *measures))
-    cleaned = mask_outliers(materialize(pairs).withColumn("weight", F.lit(1).cast("long")))
+    cleaned = mask_outliers(*materialize_counting(pairs.selectExpr("*", "1L AS weight")))
     summed = [name for name in measures if name in _SUMMED_MEASURES]
     return cleaned.select(*pairs.columns).fillna(0.0, summed)
 

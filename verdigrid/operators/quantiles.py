@@ -29,15 +29,16 @@ def exact_quantiles(
     columns: Sequence[str],
     probabilities: Sequence[float],
     weight: str | None = None,
+    total_rows: int | None = None,
 ) -> DataFrame:
     """Per group, ``row_count`` and for each column an array of its interpolated quantiles.
 
     ``probabilities`` must rise. Nulls are skipped, and a column without values gives null.
     ``weight`` names a column that tells how many times each row counts. ``rows`` are read more
-    than once, so they should be stored or checkpointed.
+    than once, so they should be stored or checkpointed; ``total_rows`` is their number, if known.
     """
     repeats = F.col(weight) if weight else F.lit(1).cast("long")
-    light, heavy = split_heavy(rows, keys)
+    light, heavy = split_heavy(rows, keys, total_rows)
     row_count = F.count("*").alias("row_count")
     parts = []
     if light is not None:

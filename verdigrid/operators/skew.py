@@ -79,17 +79,23 @@ def without_nearby_copies(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(thin_out, rows.schema)
 
 
-def split_heavy(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, DataFrame | None]:
+def split_heavy(
+    rows: DataFrame, keys: Sequence[str], row_count: int | None = None
+) -> tuple[DataFrame | None, DataFrame | None]:
     """The rows of groups that fit one task, and those of groups that do not.
 
     A side that is known to be empty is ``None``. Keys must not be null; no keys mean one group.
 
     Every row ends up on exactly one side. Counting all keys would cost a full shuffle, so sizes
     are gauged by probing, and half the limit already counts as heavy. The chance that a group
-    above the limit shows so few probes is below 1e-21.
+    above the limit shows so few probes is below 1e-21. A known ``row_count`` may spare that pass.
     """
+    if row_count is None and not keys:
+        row_count = rows.count()
+    if row_count is not None and fits_one_task(row_count):
+        return rows, None
     if not keys:
-        return (rows, None) if fits_one_task(rows.count()) else (None, rows)
+        return None, rows
     share = min(1.0, _PROBES_PER_HEAVY_GROUP / HEAVY_GROUP_ROWS)
     probes = rows.select(*keys).sample(fraction=share, seed=0).groupBy(*keys).count()
     heavy_keys, key_count = materialize_counting(
