@@ -65,6 +65,10 @@ def test_large_sides_meet_in_shuffled_equi_joins(spark, tiny_data, plan_of, as_i
     assert not re.search("Cartesian|NestedLoop", plan)
 
 
+def test_days_are_reduced_without_sorting(spark, tiny_data, plan_of):
+    assert "SortAggregate" not in plan_of(all_jobs()["dry_spells"](spark, tiny_data))
+
+
 def test_the_pixels_are_scanned_once_with_filters_and_few_columns(spark, tiny_data, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", 2000)

@@ -161,12 +161,11 @@ def hour_coverage(hourly: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def latest_days(days: DataFrame) -> DataFrame:
-    """Per cell and day, the entry of the latest reply, and the last one if it repeats the day."""
-    key, order = [*cell_keys(days), "obs_date"], ["payload_id", "day_no"]
-    values = [name for name in days.columns if name not in key + order]
-    latest = days.groupBy(*key).agg(F.max(F.struct(*order, *values)).alias("latest"))
-    return latest.select(*key, "latest.*")
+def latest_days(days: DataFrame, *within: str) -> DataFrame:
+    """Per cell and day, the latest reply's entry. Columns that follow from those are ``within``."""
+    key = [*cell_keys(days), "obs_date", *within]
+    values = (F.max_by(name, "payload_id").alias(name) for name in days.drop(*key).columns)
+    return days.groupBy(*key).agg(*values)
 
 
 def daily_cell_weather(days: DataFrame, variables: Iterable[str] = VARIABLES) -> DataFrame:

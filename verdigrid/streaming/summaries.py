@@ -79,7 +79,7 @@ def stream_payload_upsert(
         quarantine.compact()
         days = payloads.payload_days(parsed.withColumn("region", cell_region("cell_id")), "region")
         days = days.drop("lon", "lat").withColumn("month", month_start("obs_date"))
-        table.merge(days, lambda stored: weather.latest_days(stored.unionByName(days)))
+        table.merge(days, lambda old: weather.latest_days(old.unionByName(days), "month", "region"))
 
     replies = stream_table(spark, data_dir, "daily_payloads", pace.files_per_batch)
     return keep_current(replies, table, take, pace).drop("day_no", "month", "region")
