@@ -63,14 +63,15 @@ def fit_language_classifier(
     blocks = _in_blocks(packed)
     values, vectors = np.linalg.eigh(np.vstack([_kernel(_unpacked(b), packed) for b in blocks]))
     whitening = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-    features = kernel.astype(np.float64) @ whitening
     targets = np.where(truth[:, None] == np.arange(len(languages)), 1.0, -1.0)
-    gram = features.T @ features + ridge * np.eye(features.shape[1])
-    solution = np.linalg.solve(gram, features.T @ targets)
-
-    coefficients = _in_blocks((whitening @ solution).astype(np.float32))
-    weights = sum(_unpacked(block).T @ own for block, own in zip(blocks, coefficients))
-    sharpness = _best_sharpness(features @ solution, truth)
+    gram, moments = ridge * np.eye(whitening.shape[1]), 0.0
+    for rows, wanted in zip(_in_blocks(kernel, 1024), _in_blocks(targets, 1024)):
+        features = rows @ whitening
+        gram, moments = gram + features.T @ features, moments + features.T @ wanted
+    coefficients = (whitening @ np.linalg.solve(gram, moments)).astype(np.float32)
+
+    weights = sum(_unpacked(block).T @ own for block, own in zip(blocks, _in_blocks(coefficients)))
+    sharpness = _best_sharpness(kernel @ coefficients, truth)
     return LanguageClassifier(tuple(languages.tolist()), weights, sharpness)
 
 
@@ -150,8 +151,8 @@ def _unpacked(packed: np.ndarray) -> np.ndarray:
     return _of_unit_length(np.unpackbits(packed, axis=1))
 
 
-def _in_blocks(rows: np.ndarray) -> list[np.ndarray]:
-    return np.split(rows, range(_TEXTS_PER_PRODUCT, len(rows), _TEXTS_PER_PRODUCT))
+def _in_blocks(rows: np.ndarray, size: int = _TEXTS_PER_PRODUCT) -> list[np.ndarray]:
+    return np.split(rows, range(size, len(rows), size))
 
 
 def _kernel(spectra: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
