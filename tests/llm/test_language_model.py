@@ -75,7 +75,7 @@ def test_scores_follow_from_the_network_and_all_counts(spark, as_if_huge):
         within = np.log10([smoothed.get(word, 0.1) for word in words] / model.masses[symbols]).sum()
         score = plain_log_likelihood(model.weights, [*symbols, END]) / math.log(10) + within
         counts = doc_id, len(words) + 1, 1 + sum(word in smoothed for word in words)
-        assert pytest.approx((*counts, score), 1e-5) in [(*row[:3], row.score) for row in found]
+        assert pytest.approx(score, 1e-5) in [row.score for row in found if row[:3] == counts]
     assert len(found) == len(rows)
 
     dealt_otherwise = documents(spark, training[::-1]).repartition(3)

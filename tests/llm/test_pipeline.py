@@ -1,3 +1,6 @@
+import hashlib
+import math
+
 import pytest
 
 import corpus_pipeline
@@ -34,29 +37,34 @@ def test_every_stage_takes_effect_and_keeps_all_columns(spark, tmp_path):
     assert_rows(result.select("doc_id", "ids"), encoded)
 
 
-@pytest.fixture(scope="module")
-def empty_tables(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
+@pytest.fixture(scope="module", params=[[], [(0,)]], ids=["no_rows", "one_row_of_nulls"])
+def bare_tables(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("bare")
     for name, schema in SCHEMAS.items():
-        table_of(spark, schema, []).write.parquet(f"{folder}/{name}.parquet")
-    return str(folder)
-
-
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.token_digests,
-        queries.language_model_scores,
-        queries.near_duplicate_classes,
-        queries.nearest_embeddings,
-        queries.page_articles,
-        queries.document_languages,
-        queries.source_mix,
-        queries.exact_copy_groups,
-        queries.toxicity_scores,
-        queries.secret_findings,
-        corpus_pipeline.run,
-    ],
-)
-def test_no_rows_give_no_rows(spark, empty_tables, query):
-    assert query(spark, empty_tables).collect() == []
+        table_of(spark, schema, request.param).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder), len(request.param)
+
+
+# Each query with the leading values of its answer to a row that has nothing but the id 0.
+NOTHING = hashlib.sha256().hexdigest()
+ANSWERS = {
+    queries.token_digests: [(0, 0, NOTHING, NOTHING)],
+    queries.language_model_scores: [(0, False, 1, 1, 1, math.log10(1.1 / 1.2))],
+    queries.near_duplicate_classes: [(0, 0, 0, 1, True)],
+    queries.nearest_embeddings: [],
+    queries.page_articles: [(0, None, "", 0)],
+    queries.document_languages: [(0, False, "und", 0.0)],
+    queries.source_mix: [(0, 0, 0, 0.0, 0)],
+    queries.exact_copy_groups: [(0, 0, 1, True, NOTHING)],
+    queries.toxicity_scores: [(0, False, 1e-6, 0)],
+    queries.secret_findings: [(0, 0, 0, 0, NOTHING, "")],
+    corpus_pipeline.run: [],
+}
+
+
+@pytest.mark.parametrize("query", ANSWERS)
+def test_bare_tables_have_a_defined_result(spark, bare_tables, query):
+    data_dir, row_count = bare_tables
+    found, expected = query(spark, data_dir).collect(), ANSWERS[query] * row_count
+    assert len(found) == len(expected)
+    assert_rows([row[: len(own)] for row, own in zip(found, expected)], expected)

@@ -56,8 +56,9 @@ def encode_documents(
     are joined to the documents that hold it; ``shared_chunks`` counts these. The other chunks are
     encoded in place. Then the joins between chunks are mended.
 
-    A null or empty text has no ids, and a long one is encoded whole. Null ids and repeated rows
-    are answered like any other row. No rows give no rows. Other columns are ignored.
+    A null or empty text has no ids, and a long one is encoded whole. Of equally good merges the
+    leftmost comes first. Null ids and repeated rows are answered like any other row. No rows give
+    no rows. Other columns are ignored.
     """
     encode = _checked_encoder(tokenizer)
     decode = _decoder(encode.tokenizer) if decoded else None

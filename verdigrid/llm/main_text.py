@@ -111,8 +111,9 @@ def extract_main_text(pages: DataFrame, labeller: np.ndarray) -> DataFrame:
     becomes one space. Nothing is shuffled.
 
     A page that is null, empty or without an article has the empty text. Broken markup is read as
-    far as it goes, and a long page is read whole. Null ids or urls and repeated rows are answered
-    like any other row. No rows give no rows. Other columns are ignored.
+    far as it goes, and a long page is read whole. A block at even odds is left out. Null ids or
+    urls and repeated rows are answered like any other row. No rows give no rows. Other columns are
+    ignored.
     """
 
     def extract(batches: Batches) -> Batches:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -167,7 +168,9 @@ def _directions(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarra
     return np.vstack([block[:, :width].astype(np.float32) for block in units])
 
 
-def _with_lists(vectors: DataFrame, choose, width: int) -> DataFrame:
+def _with_lists(
+    vectors: DataFrame, choose: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], width: int
+) -> DataFrame:
     """Store the vectors with the ``lists`` that ``choose`` pairs with their rows."""
 
     def add_lists(batches: Batches) -> Batches:

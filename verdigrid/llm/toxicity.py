@@ -62,6 +62,7 @@ def fit_toxicity_classifier(
 
     Ids only help to draw the bounded samples, in which copies of a text count once. A null text is
     empty. If either table has no rows, or no word is typical, every text will score the prior.
+    Of equally typical cues, those with the smaller hash are taken.
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior is a share between 0 and 1.")
