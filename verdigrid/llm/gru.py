@@ -17,14 +17,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from verdigrid.llm.arrays import offsets_of, ranges
+from verdigrid.llm.arrays import offsets_of
 from verdigrid.llm.learning import Adam, Shapes, named_views, sigmoid, zero_weights
 
 END = 0
 
 _PADDING = -1
 _SCORING_LANES = 512
-_SCORED_AT_ONCE = 4096
+_SCORED_AT_ONCE = 8192
 
 Weights = dict[str, np.ndarray]
 
@@ -75,9 +75,10 @@ class Gru:
         """The natural log probability of each document, given their symbols end to end."""
         weights = named_views(flat, self.shapes)
         lanes = int(np.clip(len(symbols) // lengths.max(), 1, _SCORING_LANES))
-        steps, places = _packed(lengths, lanes)
+        steps, spans = _packed(lengths, lanes)
         grid = np.full(lanes * steps, _PADDING, np.int32)
-        grid[places] = symbols
+        for span, own in zip(spans, np.split(symbols, offsets_of(lengths)[1:-1])):
+            grid[span] = own
         scores = np.zeros((steps, lanes), np.float32)
         state = np.zeros((self.hidden, lanes), flat.dtype)
         window = _SCORED_AT_ONCE // lanes
@@ -86,7 +87,8 @@ class Gru:
             state = states[-1]
             output = _Output(self, weights, states, targets)
             scores[span].reshape(-1)[output.places] = output.log_chances()
-        return np.add.reduceat(scores.T.ravel()[places], offsets_of(lengths)[:-1], dtype=np.float64)
+        scores = scores.T.ravel()
+        return np.array([scores[span].sum(dtype=np.float64) for span in spans])
 
     def train(
         self, optimiser: Adam, symbols: np.ndarray, lanes: int, window: int, rate: float
@@ -210,12 +212,13 @@ def _windows(lanes: np.ndarray, window: int) -> Iterator[tuple[slice, np.ndarray
         last[0] = targets[-1]
 
 
-def _packed(lengths: np.ndarray, lanes: int) -> tuple[int, np.ndarray]:
-    """Deal whole documents to lanes, longest first: the lanes' length and each symbol's place."""
+def _packed(lengths: np.ndarray, lanes: int) -> tuple[int, list[slice]]:
+    """Deal whole documents to lanes, longest first: the lanes' length and each one's place."""
     filling = [(0, lane) for lane in range(lanes)]
     starts = np.zeros((len(lengths), 2), np.int64)
     for document in np.argsort(-lengths).tolist():
         starts[document] = used, lane = filling[0]
         heapq.heapreplace(filling, (used + int(lengths[document]), lane))
     steps = max(filling)[0]
-    return steps, ranges(starts[:, 1] * steps + starts[:, 0], lengths)
+    firsts = starts[:, 1] * steps + starts[:, 0]
+    return steps, list(map(slice, firsts.tolist(), (firsts + lengths).tolist()))

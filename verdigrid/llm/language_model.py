@@ -38,8 +38,13 @@ SMOOTHING = 0.1
 _SPELLING_BYTES = 3
 _LONGEST_LISTED_WORD = 64
 _SLICE_BYTES = 4 << 20
+# The longest text sets the number of steps, so many texts must share them.
+_SCORED_BYTES = 32 << 20
 _MODELS_PER_AVERAGE = 16
 
+_LOOKED_UP = "doc_id bigint, n_tokens bigint, n_listed bigint, listed_logs double, unlisted string"
+_SHARD_RESULT = "shard bigint, tokens bigint, weights binary"
+
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -104,8 +109,9 @@ def train_language_model(
 ) -> LanguageModel:
     """Count every word of the rows of ``doc_id`` and ``text``, and train on every one of them.
 
-    A null or empty text is just its end. Repeated rows count as often as they occur. Without rows
-    all symbols are equally likely. Other columns are ignored.
+    A null or empty text is just its end. Repeated rows count as often as they occur, and equally
+    frequent words rank by their bytes. Without rows all symbols are equally likely. Other columns
+    are ignored.
     """
     texts = texts_of(documents)
     counts, totals = materialize_measuring(
@@ -142,7 +148,8 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     along. Null ids and repeated rows are answered like any other row. No rows give no rows. Other
     columns are ignored.
     """
-    network, weights, log_masses = model.network, model.weights, np.log(model.masses)
+    network, weights, vocabulary = model.network, model.weights, model.vocabulary
+    log_masses = np.log(model.masses)
 
     def read(batch: pa.RecordBatch) -> pa.RecordBatch:
         symbols, lengths = _unpacked(batch["symbols"])
@@ -150,10 +157,8 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         logs -= np.add.reduceat(log_masses[symbols], offsets_of(lengths)[:-1])
         return batch.drop_columns("symbols").append_column("fit", pa.array(logs / math.log(10)))
 
-    vocabulary = model.vocabulary
-
     def score(batches: Batches) -> Batches:
-        for batch in slices(batches, max_bytes=4 * _SLICE_BYTES, max_rows=1 << 16):
+        for batch in slices(batches, max_bytes=_SCORED_BYTES, max_rows=1 << 16):
             parts = slices([batch], max_bytes=_SLICE_BYTES, max_rows=1 << 14)
             yield read(pa.concat_batches([_looked_up(part, vocabulary) for part in parts]))
 
@@ -183,14 +188,12 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-_LOOKED_UP = "doc_id bigint, n_tokens bigint, n_listed bigint, listed_logs double, unlisted string"
-
-
 def _looked_up(batch: pa.RecordBatch, vocabulary: Vocabulary) -> pa.RecordBatch:
     """Per text: totals of its listed words, its other words joined by spaces, and its symbols."""
     words, rows = split_words(pc.ascii_lower(batch["text"]))
     coded = words.dictionary_encode()
-    places, symbols = (own[coded.indices.to_numpy()] for own in vocabulary.look_up(coded.dictionary))
+    uses = coded.indices.to_numpy()
+    places, symbols = (own[uses] for own in vocabulary.look_up(coded.dictionary))
     size, listed = batch.num_rows, places >= 0
     lengths = np.bincount(rows, minlength=size)
     n_listed = np.bincount(rows[listed], minlength=size)
@@ -273,9 +276,6 @@ def _trained(
     return weights
 
 
-_SHARD_RESULT = "shard bigint, tokens bigint, weights binary"
-
-
 def _train_shards(
     shards: DataFrame, weights: np.ndarray, lanes: int, rate: float, settings: TrainingSettings
 ) -> DataFrame:
