@@ -6,8 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdigrid.llm.frames import join_groups
-from verdigrid.workspace import materialize
+from verdigrid.llm.frames import join_groups, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,7 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps (Kiveris et al., 2014) alternate until every component is a star. That takes a number of
     passes logarithmic in practice, and the edges never become more.
     """
-    edges = materialize(edges.select("high", "low").distinct())
+    edges = stored(edges.select("high", "low").distinct())
     while not _are_stars(edges):
         edges = _small_star(_large_star(edges))
     centres = edges.selectExpr("low AS high", "low").distinct()
@@ -49,17 +48,17 @@ def _with_least_neighbour(links: DataFrame) -> DataFrame:
     nodes = links.groupBy("node").agg(
         F.min(F.least("node", "neighbour")).alias("least"), F.count("*").alias("degree")
     )
-    return join_groups(links, nodes, "node", "degree")
+    return join_groups(links, nodes, "node", "degree", narrow=True)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link the larger neighbours of each node to the least of its neighbourhood."""
     links = _with_least_neighbour(_both_ways(edges)).where("neighbour > node")
-    return materialize(links.selectExpr("neighbour AS high", "least AS low").distinct())
+    return stored(links.selectExpr("neighbour AS high", "least AS low").distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
     links = _with_least_neighbour(edges.toDF("node", "neighbour"))
     moved = links.selectExpr("if(neighbour = least, node, neighbour) AS high", "least AS low")
-    return materialize(moved.distinct())
+    return stored(moved.distinct())

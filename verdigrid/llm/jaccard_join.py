@@ -16,7 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdigrid.llm.arrays import SLICE_BYTES, Batches, group_starts, runs, slices, whole_groups
@@ -26,7 +26,8 @@ from verdigrid.llm.frames import (
     join_groups,
     one_per_group,
     row_key,
-    split_by_keys,
+    stored,
+    stored_measuring,
     texts_of,
 )
 from verdigrid.llm.minhash import (
@@ -38,8 +39,7 @@ from verdigrid.llm.minhash import (
     signatures,
     surviving_pairs,
 )
-from verdigrid.operators.skew import spread
-from verdigrid.workspace import materialize
+from verdigrid.operators.skew import broadcast_if_small, spread
 
 
 def find_near_duplicates(
@@ -57,15 +57,15 @@ def find_near_duplicates(
     whole. A null id comes after every other. Repeated rows are copies and get the same answer.
     No rows give no rows. Other columns are ignored.
     """
-    texts = texts_of(documents, row_key()).withColumn("digest", F.unhex(F.sha2("text", 256)))
-    signed = materialize(_signed(texts, settings))
+    texts = texts_of(documents, row_key()).withColumn("digest", _digest())
+    signed = stored(_signed(texts, settings))
     nodes = signed.groupBy("digest", "bytes", "signature").agg(
         F.min(F.struct(*id_order())).alias("first"), F.count("*").alias("copies")
     )
-    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
+    nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    hopeful = materialize(_pruned(_tiles(nodes, settings), settings))
-    links = materialize(_verified(_with_texts(hopeful, nodes, texts), settings))
+    hopeful = stored(_pruned(_tiles(nodes, settings), settings))
+    links = stored(_verified(_with_texts(hopeful, nodes, texts), settings))
 
     answers = _classes(nodes.select("node", "digest", "first", "copies"), links)
     rows = join_groups(signed.select("doc_id", "row_key", "digest"), answers, "digest", "copies")
@@ -87,6 +87,10 @@ def drop_near_duplicates(
     return one_per_group(documents, classes.where("class_size > 1"))
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256))
+
+
 def _signed(texts: DataFrame, settings: JaccardSettings) -> DataFrame:
     def sign(batches: Batches) -> Batches:
         for batch in slices(batches, max_bytes=SLICE_BYTES // 2):
@@ -149,10 +153,10 @@ def _pruned(members: DataFrame, settings: JaccardSettings) -> DataFrame:
 
 def _with_texts(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = nodes.join(members.hint("merge"), "node", "left_semi")
-    wanted = materialize(wanted.select("node", "digest", "copies", "first.row_key"))
-    found, _ = split_by_keys(texts, wanted.select("row_key"))
-    found = found.select("digest", "text").dropDuplicates(["digest"])
-    found = found.join(wanted.hint("merge"), "digest").select("node", "copies", "text")
+    wanted, count = stored_measuring(wanted.select("node", "digest", "copies", "first.row_key"))
+    found = texts.drop("digest").join(broadcast_if_small(wanted, count["rows"]), "row_key")
+    found = found.where(F.col("digest") == _digest()).select("node", "copies", "text")
+    found = found.dropDuplicates(["node"])
     return members.join(found.hint("merge"), "node")
 
 
@@ -189,13 +193,13 @@ def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     edges = links.where("node > root").selectExpr("node AS high", "root AS low")
     totals = links.groupBy("node").agg(F.sum("links").alias("links"))
     linked = connected_components(edges).join(totals, "node")
-    nodes = materialize(nodes.join(linked, "node", "left"))
+    nodes = stored(nodes.join(linked, "node", "left"))
     grouped = nodes.where("component IS NOT NULL")
     classes = grouped.groupBy("component").agg(
         F.min("first").alias("keeper"), F.sum("copies").alias("class_size")
     )
     alone = nodes.where("component IS NULL").selectExpr("*", "first AS keeper", "copies class_size")
-    nodes = alone.unionByName(join_groups(grouped, classes, "component", "class_size"))
-    return nodes.selectExpr(
+    grouped = join_groups(grouped, classes, "component", "class_size", narrow=True)
+    return alone.unionByName(grouped).selectExpr(
         "digest", "copies", "copies - 1 + coalesce(links, 0) AS n_links", "keeper", "class_size"
     )
