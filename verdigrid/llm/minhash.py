@@ -50,7 +50,7 @@ class JaccardSettings:
     """How many more MinHash values are compared before the posterior is consulted again."""
     tolerance: float = 1e-7
     """A pair is dropped once it reaches the threshold with a lower posterior probability."""
-    block_texts: int = 1024
+    block_texts: int = 256
     block_bytes: int = 4 << 20
     """Larger buckets are split into blocks of about these sizes. This changes no result."""
 
