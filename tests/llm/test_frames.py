@@ -1,7 +1,9 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows
-from verdigrid.llm.frames import bounded_sample, join_groups
+from verdigrid.llm import frames
+from verdigrid.llm.frames import bounded_sample, join_groups, split_by_keys
 
 
 def test_a_sample_is_bounded_per_stratum_whatever_the_partitioning(spark):
@@ -22,3 +24,30 @@ def test_a_hot_group_is_joined_in_many_tasks(spark, as_if_huge):
     assert_rows(joined, rows.join(groups, "key", "left"))
     tasks = joined.where("key = 100").groupBy(F.spark_partition_id()).count()
     assert tasks.agg(F.max("count")).first()[0] < 200
+
+
+def rows_and_every_tenth_key(spark):
+    """The keys are of a narrower type than the rows' own, and one of them is null."""
+    rows = spark.range(20_000).selectExpr("id", "nullif(id, 0) AS key")
+    return rows, rows.where("id % 10 = 0").selectExpr("int(key) AS key")
+
+
+@pytest.mark.parametrize("max_blocks", [1, 1000])
+def test_a_split_by_many_keys_is_exact_however_full_the_filter(
+    spark, as_if_huge, monkeypatch, max_blocks
+):
+    monkeypatch.setattr(frames, "_MAX_BLOCKS", max_blocks)
+    rows, keys = rows_and_every_tenth_key(spark)
+    matched, others = split_by_keys(rows, keys)
+    assert_rows(matched, rows.where("id % 10 = 0"))
+    assert_rows(others, rows.where("id % 10 > 0"))
+
+
+def test_an_inexact_split_shuffles_nothing_and_errs_rarely_and_one_way(spark, as_if_huge):
+    rows, keys = rows_and_every_tenth_key(spark)
+    passed, absent = split_by_keys(rows, keys, exact=False)
+    assert_rows(passed.unionByName(absent), rows)
+    assert absent.where("id % 10 = 0").isEmpty()
+    assert passed.count() < 2000 + 0.01 * 18_000
+    for part in (passed, absent):
+        assert "hashpartitioning" not in part._jdf.queryExecution().executedPlan().toString()

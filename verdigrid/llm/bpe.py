@@ -71,8 +71,8 @@ def encode_documents(
 
     ready = join_groups(uses, encoded, "chunk", "uses").groupBy("row_key")
     ready = ready.agg(F.collect_set(F.struct("chunk", "ids")).alias("ready"))
-    sharing, alone = split_by_keys(texts, ready.select("row_key"))
-    supplied = sharing.join(ready.hint("merge"), "row_key")
+    sharing, alone = split_by_keys(texts, ready.select("row_key"), exact=False)
+    supplied = sharing.join(ready.hint("merge"), "row_key", "left")
 
     def finish(batches: Batches) -> Batches:
         for batch in slices(batches, max_bytes=_SLICE_BYTES):
@@ -149,7 +149,7 @@ def _encode_once(
 ) -> DataFrame:
     """``chunk``, ``uses`` and ``ids`` of the shared chunks, each cut from the row named for it."""
     duties = shared.groupBy("row_key").agg(F.collect_list(F.struct("chunk", "uses")).alias("duty"))
-    holders, _ = split_by_keys(texts.drop("doc_id"), shared.select("row_key"))
+    holders, _ = split_by_keys(texts.drop("doc_id"), shared.select("row_key"), exact=False)
 
     def encode_duties(batches: Batches) -> Batches:
         for batch in slices(batches, max_bytes=_SLICE_BYTES):

@@ -71,7 +71,8 @@ def find_exact_copies(
 
     shared = hashed.groupBy("hash").agg(*_group_summary()).where("group_size > 1")
     judged = materialize(join_groups(hashed, shared, "hash", "group_size", "left"))
-    sharing, _ = split_by_keys(contents, judged.where("group_size > 1").select("row_key"))
+    grouped = judged.where("group_size > 1").select("row_key")
+    sharing, _ = split_by_keys(contents, grouped, exact=False)
     judged = _with_collisions_split(judged, sharing)
 
     keeper = F.coalesce("keeper", "standing")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from itertools import chain
 from typing import Any
 
@@ -15,6 +15,12 @@ from verdigrid.workspace import materialize_measuring
 
 MAX_STRATA = 1000
 
+# A Bloom filter is made of blocks of eight 64-bit words, and so takes 32 MB at most. Up to 20
+# million keys it lets one row in 300 through by mistake, at 50 million one in six.
+_BLOCK_WORDS = 8
+_KEYS_PER_BLOCK = 40
+_MAX_BLOCKS = 500_000
+
 
 def text_of(column: str = "text") -> Column:
     """The column with null as the empty text, and bytes that are not UTF-8 as U+FFFD."""
@@ -79,16 +85,55 @@ def bounded_sample(rows: DataFrame, size: int, per: str | None = None) -> DataFr
     return likely.where(F.col("draw") <= of_stratum(limits)) if limits else likely
 
 
-def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_by_keys(
+    rows: DataFrame, keys: DataFrame, exact: bool = True
+) -> tuple[DataFrame, DataFrame]:
     """The rows that match one of the narrow ``keys``, and the others. Null matches null.
 
-    While the keys are few enough to broadcast, the wide rows are not shuffled.
+    While the keys are few enough to broadcast, the wide rows are not shuffled. Beyond that a Bloom
+    filter of the keys is broadcast, and only the rows that pass it are shuffled to be judged.
+    Without ``exact`` these all count as matches, which suits a caller that joins them anyway.
     """
     names = keys.columns
     keys, found = stored_measuring(keys.distinct().toDF(*(f"wanted_{name}" for name in names)))
-    keys = skew.broadcast_if_small(keys, found["rows"])
-    matching = [rows[name].eqNullSafe(keys[f"wanted_{name}"]) for name in names]
-    return rows.join(keys, matching, "left_semi"), rows.join(keys, matching, "left_anti")
+    matching = [F.col(name).eqNullSafe(F.col(f"wanted_{name}")) for name in names]
+    if found["rows"] <= skew.BROADCAST_ROWS:
+        return _split(rows, F.broadcast(keys), matching)
+
+    blocks = min(math.ceil(found["rows"] / _KEYS_PER_BLOCK), _MAX_BLOCKS)
+    # Equal numbers of different widths would hash differently.
+    alike = [F.col(f"wanted_{name}").try_cast(rows.schema[name].dataType) for name in names]
+    bloom = _bloom_filter(keys, alike, blocks)
+    passed, absent = _split(rows, F.broadcast(bloom), _passes_filter(names, blocks))
+    if not exact:
+        return passed, absent
+    matched, mistaken = _split(passed, keys.hint("merge"), matching)
+    return matched, absent.unionByName(mistaken)
+
+
+def _split(rows: DataFrame, other: DataFrame, on: list[Column]) -> tuple[DataFrame, DataFrame]:
+    return rows.join(other, on, "left_semi"), rows.join(other, on, "left_anti")
+
+
+def _filter_place(key: Sequence[Column | str], blocks: int) -> tuple[Column, list[Column]]:
+    """A key's block of the Bloom filter, and its one bit in each word of that block."""
+    draws = F.xxhash64(F.lit("bits"), *key)
+    places = (F.shiftright(draws, 6 * word).bitwiseAND(63) for word in range(_BLOCK_WORDS))
+    one = F.lit(1).cast("bigint")
+    bits = [F.call_function("shiftleft", one, place.cast("int")) for place in places]
+    return F.pmod(F.xxhash64(F.lit("block"), *key), blocks), bits
+
+
+def _bloom_filter(keys: DataFrame, key: Sequence[Column], blocks: int) -> DataFrame:
+    block, bits = _filter_place(key, blocks)
+    words = F.array(*map(F.bit_or, bits)).alias("filter_words")
+    return stored(keys.groupBy(block.alias("filter_block")).agg(words))
+
+
+def _passes_filter(key: Sequence[str], blocks: int) -> list[Column]:
+    block, bits = _filter_place(key, blocks)
+    are_set = (F.get("filter_words", word).bitwiseAND(bit) != 0 for word, bit in enumerate(bits))
+    return [block == F.col("filter_block"), *are_set]
 
 
 def join_groups(

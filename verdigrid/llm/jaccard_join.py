@@ -26,6 +26,7 @@ from verdigrid.llm.frames import (
     join_groups,
     one_per_group,
     row_key,
+    split_by_keys,
     stored,
     stored_measuring,
     texts_of,
@@ -39,7 +40,7 @@ from verdigrid.llm.minhash import (
     signatures,
     surviving_pairs,
 )
-from verdigrid.operators.skew import broadcast_if_small, spread
+from verdigrid.operators import skew
 
 
 def find_near_duplicates(
@@ -134,7 +135,7 @@ def _tiles(nodes: DataFrame, settings: JaccardSettings) -> DataFrame:
 
 
 def _by_tile(members: DataFrame) -> DataFrame:
-    return spread(members, *TILE).sortWithinPartitions(*TILE, "block", "node")
+    return skew.spread(members, *TILE).sortWithinPartitions(*TILE, "block", "node")
 
 
 def _pruned(members: DataFrame, settings: JaccardSettings) -> DataFrame:
@@ -154,7 +155,10 @@ def _pruned(members: DataFrame, settings: JaccardSettings) -> DataFrame:
 def _with_texts(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = nodes.join(members.hint("merge"), "node", "left_semi")
     wanted, count = stored_measuring(wanted.select("node", "digest", "copies", "first.row_key"))
-    found = texts.drop("digest").join(broadcast_if_small(wanted, count["rows"]), "row_key")
+    texts = texts.select("row_key", "text")
+    if count["rows"] > skew.BROADCAST_ROWS:
+        texts, _ = split_by_keys(texts, wanted.select("row_key"), exact=False)
+    found = texts.join(skew.broadcast_if_small(wanted, count["rows"]), "row_key")
     found = found.where(F.col("digest") == _digest()).select("node", "copies", "text")
     found = found.dropDuplicates(["node"])
     return members.join(found.hint("merge"), "node")
