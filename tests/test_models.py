@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import assert_rows, files_below, land, month, rows_of, run_sql, table_of
 from verdigrid.errors import IncompleteModelError, ModelNotFoundError
+from verdigrid.models import trees
 from verdigrid.models.forecaster import ModelFolder
 from verdigrid.models.sequence import NetworkSettings, SequenceNetwork
 from verdigrid.models.trees import QUICK_FOREST, TreeEnsemble, TreeSettings
@@ -16,6 +17,7 @@ from verdigrid.plans.analysis import cell_zones
 from verdigrid.sources.metrics_json import read_metrics
 from verdigrid.sources.store import StoredTable
 from verdigrid.sql_twins import sql_twin
+from verdigrid.workspace import materialize
 
 SAMPLES = "cell_id string, obs_date date, {}, label double"
 
@@ -74,6 +76,31 @@ def test_boosting_grows_one_shrunken_tree_per_round_and_keeps_the_best_round(spa
     assert_rows(model.predict(train).select("label", "predicted").distinct(), expected)
 
 
+@pytest.mark.parametrize("l1, l2, step", [(4, 0, 0.8), (0, 5, 0.8), (4, 12, 0.5), (25, 0, 0.0)])
+def test_penalties_shrink_the_leaves(spark, l1, l2, step):
+    # Each leaf has 20 rows, whose residuals add up to 20 or -20.
+    train = two_kinds_of_cells(spark, 4.0, 6.0)
+    settings = TreeSettings(trees=1, learning_rate=1, row_share=1, leaf_l1=l1, leaf_l2=l2)
+    scored = TreeEnsemble.fit(train, None, settings).predict(train)
+    assert_rows(scored.select("label", "predicted").distinct(), [(4.0, 5 - step), (6.0, 5 + step)])
+
+
+def test_boosting_stores_its_samples_only_every_few_rounds(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(trees, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    train = two_kinds_of_cells(spark, 4.0, 6.0)
+    scored = TreeEnsemble.fit(train, None, TreeSettings(trees=7)).predict(train)
+    expected = [(4.0, 4 + 0.95**7), (6.0, 6 - 0.95**7)]
+    assert len(stored) == 1
+    assert_rows(scored.select("label", "predicted").distinct(), expected)
+
+
+def test_boosting_learns_from_a_single_sample(spark):
+    train = two_kinds_of_cells(spark, 4.0, 6.0).where("cell_id = 'cell_1'")
+    model = TreeEnsemble.fit(train, None, TreeSettings(trees=2, row_share=0.01))
+    assert model.predict(train).first().predicted == 6.0
+
+
 @pytest.mark.parametrize(
     "kind, settings",
     [
