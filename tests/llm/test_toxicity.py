@@ -63,3 +63,18 @@ def test_the_query_is_right_on_held_out_documents(spark):
     tested = found[found.held_out].merge(landed(data_dir, "labels").to_pandas())
     assert tested.predicted[tested.toxic == 1].mean() >= 0.85
     assert tested.predicted[tested.toxic == 0].mean() <= 0.01
+
+
+@pytest.mark.parametrize("toxic", [0, 1])
+def test_a_text_copied_into_a_third_of_the_rows_changes_no_score(spark, tmp_path, toxic):
+    rows = [(n, insulting(n), 1) if n % 5 == 0 else (n, prose(n, 42), 0) for n in range(400)]
+    copied = next(row for row in rows if row[2] == toxic and fold_of(row[0], 5))
+    copies = [(n, *copied[1:]) for n in range(400, 600)]
+
+    def scores(name, own):
+        table = documents(spark, own, "doc_id bigint, text string, toxic int")
+        table.drop("toxic").write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        table.select("doc_id", "toxic").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        return toxicity_scores(spark, f"{tmp_path}/{name}").where("doc_id < 400")
+
+    assert_rows(scores("copied", rows + copies), scores("plain", rows))

@@ -16,7 +16,7 @@ from verdigrid.llm.mixing import plan_curriculum, ramped_schedules, word_count
 from verdigrid.llm.neighbours import build_index, search_index
 from verdigrid.llm.secret_scan import NOVEL, PATTERNS, common_identifier_words, find_secrets
 from verdigrid.llm.tables import in_fold, read_corpus_table
-from verdigrid.llm.toxicity import fit_toxicity_classifier, score_toxicity
+from verdigrid.llm.toxicity import fit_toxicity_classifier, score_toxicity, toxic_share
 from verdigrid.workspace import materialize
 
 TOKENIZER = "word_bpe_49k.json"
@@ -103,12 +103,12 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, learning from the confirmed cases in four fifths.
 
-    Labels that say "not toxic" serve only to estimate how common toxic documents are.
+    Labels that say "not toxic" serve only to estimate how common toxic texts are.
     """
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(0, 5)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
-    prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
     unlabelled = documents.select("doc_id", "text").where(~held_out)
+    prior = toxic_share(unlabelled, labels)
     toxic, _ = split_by_keys(unlabelled, labels.where("toxic = 1").select("doc_id").dropna())
     scores = score_toxicity(documents, fit_toxicity_classifier(toxic, unlabelled, prior))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")

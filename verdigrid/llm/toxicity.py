@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from verdigrid.llm.arrays import Batches, bytes_of, prefix_hashes, slices, split_words, strings_of
 from verdigrid.llm.frames import bounded_sample, texts_of
 from verdigrid.llm.learning import Adam, sigmoid
+from verdigrid.operators.skew import measured
 
 # A word is described by its whole spelling and by these many leading bytes, which outlast endings.
 _STEM_LENGTHS = (None, *range(4, 11))
@@ -52,17 +53,30 @@ class ToxicityClassifier:
     bias: float
 
 
+def toxic_share(documents: DataFrame, labels: DataFrame) -> float:
+    """The prior: the share of toxic texts among the distinct ones whose ``doc_id`` has a label.
+
+    Copies count once, as they do in training, and a text is toxic if any copy has ``toxic`` = 1.
+    Null labels, and labels without a document, say nothing. Without any other the share is 0.
+    """
+    toxic = F.max((F.col("toxic") == 1).cast("int")).alias("toxic")
+    verdicts = measured(labels.groupBy("doc_id").agg(toxic))
+    hashes = texts_of(documents).select("doc_id", F.xxhash64("text").alias("hash"))
+    texts = hashes.join(verdicts, "doc_id").groupBy("hash").agg(toxic)
+    return texts.agg(F.avg("toxic")).first()[0] or 0.0
+
+
 def fit_toxicity_classifier(
     toxic: DataFrame,
     unlabelled: DataFrame,
     prior: float,
     settings: ToxicitySettings = ToxicitySettings(),
 ) -> ToxicityClassifier:
-    """Learn from two tables of ``doc_id`` and ``text``; ``prior`` of ``unlabelled`` is toxic.
+    """Learn from two tables of ``doc_id`` and ``text``, in which copies of a text count once.
 
-    Ids only help to draw the bounded samples, in which copies of a text count once. A null text is
-    empty. If either table has no rows, or no word is typical, every text will score the prior.
-    Of equally typical cues, those with the smaller hash are taken.
+    So ``prior`` is the toxic share of the distinct texts of ``unlabelled``, not of its rows; see
+    :func:`toxic_share`. A null text is empty. If either table has no rows, or no word is typical,
+    every text will score the prior. Of equally typical cues, those with the smaller hash are taken.
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior is a share between 0 and 1.")
