@@ -15,6 +15,13 @@ def test_a_sample_is_bounded_per_stratum_whatever_the_partitioning(spark):
     assert_rows(first.groupBy("rare").count(), [(True, 7), (False, 50)])
 
 
+def test_copies_do_not_shrink_a_sample(spark):
+    rows = spark.range(40_000).selectExpr("id % 400 AS id", "id % 400 < 7 AS rare")
+    sample = bounded_sample(rows, 50, per="rare")
+    assert_rows(sample.groupBy("rare").count(), [(True, 7), (False, 50)])
+    assert_rows(sample, bounded_sample(rows.distinct(), 50, per="rare"))
+
+
 def test_a_hot_group_is_joined_in_many_tasks(spark, as_if_huge):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)

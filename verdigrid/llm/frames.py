@@ -63,14 +63,16 @@ def bounded_sample(rows: DataFrame, size: int, per: str | None = None) -> DataFr
     """At most ``size`` distinct rows, or as many for each value of the non-null column ``per``.
 
     The rows with the smallest hashes are taken, so the sample does not depend on how the table is
-    partitioned. Hardly more rows than that leave the scan, and only their hashes are gathered. The
-    result is stored, and its column ``draw`` gives a fixed random order.
+    partitioned, nor on how often a row is repeated. Hardly more rows than that leave the scan
+    whole, and only their hashes are gathered. The result is stored, and its column ``draw`` gives a
+    fixed random order.
     """
     stratum = F.col(per) if per else F.lit(0)
-    counts = rows.groupBy(stratum.alias("stratum")).count().limit(MAX_STRATA + 1).collect()
+    drawn = rows.withColumn("draw", F.xxhash64(*rows.columns))
+    counts = drawn.groupBy(stratum.alias("stratum")).agg(F.count_distinct("draw"))
+    counts = counts.limit(MAX_STRATA + 1).collect()
     if len(counts) > MAX_STRATA:
         raise ValueError(f"{per} has more than {MAX_STRATA} different values.")
-    drawn = rows.withColumn("draw", F.xxhash64(*rows.columns))
     if not counts:
         return drawn
 
