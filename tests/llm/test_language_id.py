@@ -1,4 +1,6 @@
 import math
+import random
+import string
 
 import pyarrow as pa
 import pytest
@@ -27,6 +29,18 @@ def test_products_of_spectra_are_the_blended_presence_kernel():
     assert spectra[0] @ spectra[1] == pytest.approx(kernel)
 
 
+def test_long_varied_texts_do_not_come_to_look_alike():
+    # Made-up noise in two alphabets, so that the texts share only the space around them.
+    alphabets = string.ascii_lowercase, string.digits + string.punctuation
+    texts = ["".join(random.Random(0).choices(own, k=100_000)) for own in alphabets]
+    sizes = [
+        len({text[at : at + n] for n in range(1, 5) for at in range(len(text) - n + 1)})
+        for text in (f" {own} " for own in texts)
+    ]
+    spectra = presence(pa.array(texts))
+    assert spectra[0] @ spectra[1] == pytest.approx(1 / math.sqrt(math.prod(sizes)))
+
+
 def test_short_long_and_odd_texts(spark):
     training = [(n, prose(n, 50, lang), lang) for n, lang in enumerate([*SYLLABLES] * 30)]
     training += [(None, None, "zz"), (91, "123", "zz"), (92, prose(92), None), training[0]]

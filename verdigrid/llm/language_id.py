@@ -3,12 +3,14 @@
 The blended-spectrum presence kernel counts the byte n-grams of one to four bytes that two texts
 both contain, and is normalised so that a text's kernel with itself is 1. A few hundred training
 texts serve as Nyström landmarks, and one ridge regression per language tells it from the rest.
+N-grams are held exactly, so texts do not come to look alike however many of them they have.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from verdigrid.llm.arrays import Batches, bytes_of, slices
+from verdigrid.llm.arrays import Batches, as_list, slices
 from verdigrid.llm.frames import bounded_sample, text_of, texts_of
 
 UNDETERMINED = "und"
 
-_LONGEST_NGRAM = 4
-_SLOT_BITS = 15
+# An n-gram is a number of four bytes. Shorter ones are filled up with 0xFF, which UTF-8 never has.
+_FILLINGS = np.array([[0], [0xFF], [0xFFFF], [0xFFFFFF]], np.uint32)
+_NGRAMS_AT_ONCE = 1 << 14
 _TEXTS_PER_PRODUCT = 64
 _LETTER = r"\p{L}"
 # Training also sees an excerpt of each text, of one of these lengths, to learn short texts.
@@ -34,14 +37,64 @@ class LanguageClassifier:
     """The landmarks' spectra times their ridge coefficients, one column per language.
 
     Multiplying those two once gives the same outputs as each text's kernel with every landmark
-    times the coefficients. ``sharpness`` scales the outputs before their softmax.
+    times the coefficients. ``weights`` has a row for each of the landmarks' sorted ``ngrams``.
+    ``sharpness`` scales the outputs before their softmax.
     """
 
     languages: tuple[str, ...]
+    ngrams: np.ndarray
     weights: np.ndarray
     sharpness: float
 
 
+@dataclass(frozen=True)
+class Spectra:
+    """Sparse rows of unit length, each equally high at the sorted n-grams of one text."""
+
+    rows: list[np.ndarray]
+
+    def __getitem__(self, row: int) -> Spectra:
+        return Spectra([self.rows[row]])
+
+    def __matmul__(self, other: Spectra) -> np.ndarray:
+        """The kernel of each of these texts with each of the others."""
+        shared = np.zeros((len(self.rows), len(other.rows)))
+        for counts, row in zip(shared, self.rows):
+            for places in _in_blocks(_places(row, other.ngrams), _NGRAMS_AT_ONCE):
+                held = np.unpackbits(other._holders[places], axis=1, count=len(counts))
+                counts += held.sum(axis=0, dtype=np.uint16)
+        return shared * np.outer(self.heights, other.heights)
+
+    def times(self, ngrams: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The product with a matrix that has these rows at the sorted ``ngrams``, and else 0."""
+        sums = [weights.take(_places(row, ngrams), axis=0).sum(axis=0) for row in self.rows]
+        return np.stack(sums) * self.heights[:, None]
+
+    def combined(self, coefficients: np.ndarray) -> np.ndarray:
+        """The rows added up under each column of coefficients, with a row per own n-gram."""
+        weights = np.zeros((len(self.ngrams), coefficients.shape[1]), np.float32)
+        for row, own in zip(self.rows, coefficients * self.heights[:, None]):
+            weights[_places(row, self.ngrams)] += own
+        return weights
+
+    @cached_property
+    def heights(self) -> np.ndarray:
+        return np.array([len(row) for row in self.rows]) ** -0.5
+
+    @cached_property
+    def ngrams(self) -> np.ndarray:
+        """Those that any of the texts has, sorted."""
+        return _distinct(np.concatenate(self.rows))
+
+    @cached_property
+    def _holders(self) -> np.ndarray:
+        """For each n-gram, a bit set of the texts that have it."""
+        bits = np.zeros((len(self.ngrams), (len(self.rows) + 7) // 8), np.uint8)
+        for number, row in enumerate(self.rows):
+            bits[_places(row, self.ngrams), number // 8] |= 128 >> number % 8
+        return bits
+
+
 def fit_language_classifier(
     labelled: DataFrame, texts_per_language: int = 1500, landmarks: int = 512, ridge: float = 0.1
 ) -> LanguageClassifier:
@@ -54,14 +107,15 @@ def fit_language_classifier(
     examples = _with_excerpts(bounded_sample(labelled, texts_per_language, per="lang"))
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     chosen = examples.withColumn("turn", turn).orderBy("turn", "lang").limit(landmarks)
-    _, packed = _collected(chosen, lambda texts: np.packbits(presence(texts) > 0, axis=1), np.uint8)
-    if packed is None:
-        return LanguageClassifier((), np.zeros((1 << _SLOT_BITS, 0), np.float32), 1.0)
+    _, rows = _collected(chosen, lambda texts: presence(texts).rows, np.uint32)
+    if not rows:
+        return LanguageClassifier((), np.zeros(0, np.uint32), np.zeros((0, 0), np.float32), 1.0)
 
-    labels, kernel = _collected(examples, lambda some: _kernel(presence(some), packed), np.float32)
+    spectra = Spectra(rows)
+    labels, kernel = _collected(examples, lambda texts: presence(texts) @ spectra, np.float32)
+    kernel = np.stack(kernel)
     languages, truth = np.unique(labels, return_inverse=True)
-    blocks = _in_blocks(packed)
-    values, vectors = np.linalg.eigh(np.vstack([_kernel(_unpacked(b), packed) for b in blocks]))
+    values, vectors = np.linalg.eigh(spectra @ spectra)
     whitening = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
     targets = np.where(truth[:, None] == np.arange(len(languages)), 1.0, -1.0)
     gram, moments = ridge * np.eye(whitening.shape[1]), 0.0
@@ -70,9 +124,9 @@ def fit_language_classifier(
         gram, moments = gram + features.T @ features, moments + features.T @ wanted
     coefficients = (whitening @ np.linalg.solve(gram, moments)).astype(np.float32)
 
-    weights = sum(_unpacked(block).T @ own for block, own in zip(blocks, _in_blocks(coefficients)))
+    weights = spectra.combined(coefficients)
     sharpness = _best_sharpness(kernel @ coefficients, truth)
-    return LanguageClassifier(tuple(languages.tolist()), weights, sharpness)
+    return LanguageClassifier(tuple(languages.tolist()), spectra.ngrams, weights, sharpness)
 
 
 def identify_languages(documents: DataFrame, classifier: LanguageClassifier) -> DataFrame:
@@ -114,7 +168,8 @@ def _language(classifier: LanguageClassifier) -> Column:
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
         blocks = slices([pa.record_batch({"text": texts})], max_rows=_TEXTS_PER_PRODUCT)
-        outputs = np.vstack([presence(block["text"]) @ classifier.weights for block in blocks])
+        spectra = (presence(block["text"]) for block in blocks)
+        outputs = np.vstack([own.times(classifier.ngrams, classifier.weights) for own in spectra])
         chances = _softmax(classifier.sharpness * outputs.astype(np.float64))
         lettered = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
         best = names[np.where(lettered, chances.argmax(axis=1), -1)]
@@ -125,45 +180,30 @@ def _language(classifier: LanguageClassifier) -> Column:
     return predict.asNondeterministic()(text_of())
 
 
-def presence(texts: pa.Array) -> np.ndarray:
-    """One row of unit length per text, equally high in the hashed slots of all its n-grams."""
-    space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
-    padded = pc.binary_join_element_wise(space, pc.utf8_lower(texts), space, nothing)
-    data, offsets = bytes_of(padded)
-    present = np.zeros((len(texts), 1 << _SLOT_BITS), bool)
-    hashes = np.ones(len(data) + 1, np.uint32)
-    for extra in range(_LONGEST_NGRAM):
-        hashes = (hashes[:-1] ^ data[extra:]) * np.uint32(0x9E3779B1)
-        slots = (hashes >> np.uint32(32 - _SLOT_BITS)).astype(np.intp)
-        for row, start, end in zip(present, offsets.tolist(), offsets[1:].tolist()):
-            row[slots[start : max(start, end - extra)]] = True
-    return _of_unit_length(present)
+def presence(texts: pa.Array) -> Spectra:
+    """The spectra of the texts, in lower case and with a space at either end."""
+    rows = []
+    for text in as_list(pc.utf8_lower(texts).cast(pa.large_binary())):
+        windows = np.ndarray(len(text) + 2, ">u4", b" " + text + b" \xff\xff\xff", strides=(1,))
+        rows.append(_distinct(_distinct(windows.astype(np.uint32)) | _FILLINGS))
+    return Spectra(rows)
 
 
-def _of_unit_length(present: np.ndarray) -> np.ndarray:
-    counts = np.array([np.count_nonzero(row) for row in present], np.float32)
-    spectra = present.view(np.uint8).astype(np.float32)
-    spectra *= counts[:, None] ** -0.5
-    return spectra
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values, axis=None)
+    return values[np.append(True, values[1:] != values[:-1])]
 
 
-def _unpacked(packed: np.ndarray) -> np.ndarray:
-    return _of_unit_length(np.unpackbits(packed, axis=1))
+def _places(ngrams: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Where in the sorted ``known`` those of the n-grams stand that it has."""
+    places = known.searchsorted(ngrams)
+    return places[known.take(places, mode="clip") == ngrams]
 
 
-def _in_blocks(rows: np.ndarray, size: int = _TEXTS_PER_PRODUCT) -> list[np.ndarray]:
+def _in_blocks(rows: np.ndarray, size: int) -> list[np.ndarray]:
     return np.split(rows, range(size, len(rows), size))
 
 
-def _kernel(spectra: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
-    """The kernel of each text with each landmark, counted on their bit sets."""
-    landmarks = landmarks.view(np.uint64)
-    texts = np.packbits(spectra > 0, axis=1).view(np.uint64)
-    shared = np.stack([np.bitwise_count(text & landmarks).sum(axis=1) for text in texts])
-    sizes = (np.bitwise_count(bits).sum(axis=1) for bits in (texts, landmarks))
-    return shared / np.sqrt(np.outer(*sizes))
-
-
 def _with_excerpts(sample: DataFrame) -> DataFrame:
     length = F.get(F.lit(_EXCERPT_LENGTHS), F.pmod("draw", len(_EXCERPT_LENGTHS)).cast("int"))
     start = F.pmod(F.hash("draw"), F.greatest(F.length("text") - length, F.lit(1))) + 1
@@ -173,18 +213,18 @@ def _with_excerpts(sample: DataFrame) -> DataFrame:
 
 
 def _collected(
-    examples: DataFrame, describe: Callable[[pa.Array], np.ndarray], kind: type
-) -> tuple[list[str], np.ndarray | None]:
-    """The languages of the examples, and the rows of fixed width that tasks make of the texts."""
+    examples: DataFrame, describe: Callable[[pa.Array], Iterable[np.ndarray]], kind: type
+) -> tuple[list[str], list[np.ndarray]]:
+    """The languages of the examples, and the rows that tasks make of the texts."""
 
     def described(batches: Batches) -> Batches:
         for batch in slices(batches, max_rows=_TEXTS_PER_PRODUCT):
-            rows = [row.tobytes() for row in describe(batch["text"]).astype(kind)]
+            rows = [row.astype(kind).tobytes() for row in describe(batch["text"])]
             yield batch.select(["draw", "lang"]).append_column("row", pa.array(rows))
 
     found = sorted(examples.mapInArrow(described, "draw bigint, lang string, row binary").collect())
     rows = [np.frombuffer(example.row, kind) for example in found]
-    return [example.lang for example in found], np.stack(rows) if rows else None
+    return [example.lang for example in found], rows
 
 
 def _softmax(outputs: np.ndarray) -> np.ndarray:
