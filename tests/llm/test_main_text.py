@@ -11,7 +11,7 @@ from tests.support import assert_rows
 from verdigrid.llm.bilstm import BiLstm
 from verdigrid.llm.html_blocks import leaf_blocks
 from verdigrid.llm.learning import zero_weights
-from verdigrid.llm.main_text import extract_main_text, fit_block_labeller
+from verdigrid.llm.main_text import LabellerSettings, extract_main_text, fit_block_labeller
 from verdigrid.llm.queries import page_articles
 from verdigrid.llm.tables import SCHEMAS, read_corpus_table
 
@@ -78,6 +78,21 @@ def test_articles_are_found_in_unseen_layouts_and_odd_pages(spark, tiny_data):
     assert_rows(found.select("page_id", "url", "text"), [(*row[:2], row[3]) for row in rows])
 
 
+def test_an_article_between_long_menus_is_learned_from_its_own_page(spark, monkeypatch):
+    gradient, taught = BiLstm.gradient, set()
+
+    def watched(network, flat, features, lengths, labels, importance):
+        taught.update(row.tobytes() for row in features[labels == 1])
+        return gradient(network, flat, features, lengths, labels, importance)
+
+    monkeypatch.setattr(BiLstm, "gradient", watched)
+    article = "".join(f"<p>{prose(n, 30)}</p>" for n in range(200))
+    page = f"<nav>{LINKS * 10}</nav><article>{article}</article><footer>{LINKS * 10}</footer>"
+    pages = documents(spark, [(1, None, page)], SCHEMAS["pages"])
+    fit_block_labeller(pages, LabellerSettings(steps=10))
+    assert len(taught) >= 200
+
+
 def test_the_query_gives_what_the_article_element_holds(spark, small_data):
     expected = []
     for page in landed(small_data, "pages").to_pylist():

@@ -12,10 +12,11 @@ links, position and neighbours where markup says nothing.
 from __future__ import annotations
 
 import html
+import math
 import random
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, compress
+from itertools import chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +62,7 @@ class LabellerSettings:
     sample_size: int = 600
     """At most so many pages are learned from."""
     sample_blocks: int = 48
-    """Of a longer training page, so many blocks at its start and end. Extraction reads all."""
+    """A longer training page is learned in consecutive windows of at most so many blocks."""
     steps: int = 400
     batch_size: int = 24
     learning_rate: float = 0.02
@@ -74,21 +75,23 @@ def fit_block_labeller(
     """The weights of a labeller, learned from a bounded sample of the column ``html``.
 
     Pages that are null or without text teach nothing, and copies count once. Without any other
-    page the weights stay untrained.
+    page the weights stay untrained. Windows cover every block of a sampled page. If there are more
+    of them than training has draws, the draws are made among all of them before they are gathered.
     """
     sample = bounded_sample(pages.select(text_of("html")), settings.sample_size)
 
     def describe(batches: Batches) -> Batches:
         for batch in slices(batches, "html"):
             for page, draw in zip(as_list(batch["html"]), batch["draw"].to_pylist()):
-                for blocks, labels in _lessons(leaf_blocks(page), random.Random(draw)):
-                    if len(blocks) > settings.sample_blocks:
-                        middle = slice(settings.sample_blocks // 2, -settings.sample_blocks // 2)
-                        del blocks[middle], labels[middle]
+                whole = _lessons(leaf_blocks(page), random.Random(draw))
+                for number, (blocks, labels) in enumerate(_windows(whole, settings.sample_blocks)):
                     bits, labels = np.packbits(_bits(blocks)), np.array(labels, np.int8)
-                    yield pa.record_batch({"bits": [bits.tobytes()], "labels": [labels.tobytes()]})
+                    columns = [draw], [number], [bits.tobytes()], [labels.tobytes()]
+                    yield pa.record_batch(list(columns), ["draw", "number", "bits", "labels"])
 
-    lessons = sorted(sample.mapInArrow(describe, "bits binary, labels binary").collect())
+    windows = sample.mapInArrow(describe, "draw bigint, number bigint, bits binary, labels binary")
+    shuffled = windows.orderBy(F.xxhash64("draw", "number")).select("bits", "labels")
+    lessons = sorted(shuffled.limit(settings.steps * settings.batch_size).collect())
     optimiser = Adam(_NETWORK.initial_weights(settings.seed))
     draws = np.random.default_rng(settings.seed)
     for step in range(settings.steps if lessons else 0):
@@ -180,6 +183,16 @@ def _lessons(blocks: list[Block], draws: random.Random) -> list[tuple[list[Block
     return [own, _laid_out(texts, draws, marked=True), _laid_out(texts, draws, marked=False)]
 
 
+def _windows(
+    lessons: list[tuple[list[Block], list[int]]], size: int
+) -> Iterator[tuple[list[Block], list[int]]]:
+    """All blocks and labels of each lesson, in even stretches of at most ``size``."""
+    for blocks, labels in lessons:
+        count = math.ceil(len(blocks) / size)
+        for start, end in pairwise(np.linspace(0, len(blocks), count + 1).astype(int)):
+            yield blocks[start:end], labels[start:end]
+
+
 def _laid_out(
     texts: list[str], draws: random.Random, marked: bool
 ) -> tuple[list[Block], list[int]]:
