@@ -128,6 +128,19 @@ def test_models_do_not_depend_on_the_parallelism(spark, monkeypatch, kind, setti
     assert few.predicted.corr(few.label) > 0.8
 
 
+@pytest.mark.parametrize("huge", [False, True])
+def test_networks_are_scaled_by_the_quantiles_of_all_sequences(spark, request, huge):
+    if huge:
+        request.getfixturevalue("as_if_huge")
+    values = np.random.default_rng(0).lognormal(size=(15_000, 3))
+    rows = [(f"cell_{n}", month(0), [own[:2]], own[2]) for n, own in enumerate(values.tolist())]
+    train = table_of(spark, SAMPLES.format("feature_steps array<array<double>>"), rows)
+    learner = SequenceNetwork.fit(train, None, NetworkSettings(sequence_length=1, epochs=0)).learner
+    low, high = np.quantile(values, [0.05, 0.95], axis=0)
+    np.testing.assert_allclose(learner.centre, (low + high) / 2)
+    np.testing.assert_allclose(learner.spread, (high - low) / 3)
+
+
 def test_a_forest_stays_within_the_train_labels(spark, small_data, history):
     forecasts = training.train_forest_model(spark, small_data).toPandas()
     labels = forecasts.actual[forecasts.dataset == "train"]
