@@ -1,5 +1,6 @@
 """Order of arrival, batch borders, restarts and replays do not change a stream's result."""
 
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -55,6 +56,18 @@ def test_only_the_positions_of_a_batch_are_recomputed(spark, tmp_path):
     assert_rows(summaries.rows_at_last_positions(arrived), [first[0], *second])
 
 
+@pytest.mark.parametrize("pixels_per_place, folders", [(1, 1), (20, 8)])
+def test_regions_are_as_narrow_as_the_pixels_fill(
+    spark, tmp_path, monkeypatch, pixels_per_place, folders
+):
+    monkeypatch.setattr(summaries, "_ROWS_PER_PARTITION", 10)
+    scene = {"scene_id": 1, "sensed_at": datetime(2021, 5, 1), "cloud_pct": 1.0, "lat": 1.0}
+    rows = [scene | {"lon": at + n / 1e4} for at in range(8) for n in range(pixels_per_place)]
+    inbox = land(tmp_path / "inbox", "band_pixels", rows)
+    assert summaries.stream_pixel_composite(spark, inbox, f"{tmp_path}/out").count() == len(rows)
+    assert len(list(tmp_path.glob("out/pixel_composite/*/*/region=*"))) == folders
+
+
 def deliver_in_thirds_with_a_crash(spark, tiny_data, tmp_path, job):
     inbox, out_dir, random = tmp_path / "inbox", tmp_path / "out", np.random.default_rng(11)
     thirds = {}

@@ -13,8 +13,8 @@ PIXEL_DEGREES = 0.00009
 REGION_DEGREES = 10
 _REGION_CELLS = 200
 
-# Pixels are far denser than weather points or cells, so their regions are about 50 km wide.
-PIXEL_REGION_DEGREES = 0.5
+# Pixels can be far denser than weather points or cells, so their regions are from 50 km wide.
+PIXEL_REGION_DEGREES = (0.5, 2, 8, 32)
 
 _GRID_CELL_ID = r"^cell_(0|[1-9][0-9]{0,8})_(0|[1-9][0-9]{0,8})\z"
 

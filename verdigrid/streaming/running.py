@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -65,10 +66,12 @@ def keep_current(
     return table.read()
 
 
-def append_once(table: StoredTable, rows: Callable[[], DataFrame], batch_id: int) -> None:
+def append_once(
+    table: StoredTable, rows: Callable[[], DataFrame], batch_id: int, **notes: Any
+) -> None:
     """Append ``rows()`` unless this batch is already the table's last."""
     if table.notes().get("batch_id") != batch_id:
-        table.append(rows(), batch_id=batch_id)
+        table.append(rows(), batch_id=batch_id, **notes)
 
 
 @contextmanager

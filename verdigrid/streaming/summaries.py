@@ -7,7 +7,7 @@ reads only the partitions that it falls in, and recomputes only the positions th
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from verdigrid.functions.geometry import (
     REGION_DEGREES,
     cell_region,
     point_region,
+    tile,
 )
 from verdigrid.operators import imagery, weather
 from verdigrid.operators.skew import evened_out, measured
@@ -33,6 +34,9 @@ __all__ = ["stream_pixel_composite", "stream_weather_monthly", "stream_payload_u
 _PARTITIONS = ("obs_date", "region")
 _POSITION_MONTH = ["obs_date", "lon", "lat"]
 
+# With fewer rows in a partition, creating and listing its files costs more than the rows do.
+_ROWS_PER_PARTITION = 100_000
+
 
 def stream_pixel_composite(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
@@ -91,15 +95,23 @@ def _keep_summary(
     stages: Stages,
     name: str,
     pace: Pace,
-    region_degrees: float = REGION_DEGREES,
+    region_widths: Sequence[float] = (REGION_DEGREES,),
 ) -> DataFrame:
-    """Maintain ``summarize`` of all rows, whose groups must lie within a month and position."""
+    """Maintain ``summarize`` of all rows, whose groups must lie within a month and position.
+
+    The first batch settles which of the rising ``region_widths`` both tables keep.
+    """
     arrived = stages.table(f"{name}_inputs", _PARTITIONS)
     summary = stages.table(name, _PARTITIONS)
-    region = point_region(F.col("lon"), F.col("lat"), region_degrees)
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        append_once(arrived, lambda: batch.withColumn("region", region), batch_id)
+        if arrived.exists() or len(region_widths) == 1:
+            width = arrived.notes().get("region_width", region_widths[0])
+        else:
+            width = _region_width(batch, region_widths)
+        region = point_region(F.col("lon"), F.col("lat"), width)
+        placed = batch.withColumn("region", region)
+        append_once(arrived, lambda: placed, batch_id, region_width=width)
         changed = summarize(rows_at_last_positions(arrived)).withColumn("region", region)
         if summary.exists():
             summary.upsert(materialize(changed), _POSITION_MONTH)
@@ -110,6 +122,14 @@ def _keep_summary(
     return keep_current(stream, summary, take, pace).drop("region")
 
 
+def _region_width(rows: DataFrame, widths: Sequence[float]) -> float:
+    """The narrowest of the rising widths whose partitions the rows fill, or else the widest."""
+    places = (F.xxhash64("obs_date", tile("lon", own), tile("lat", own)) for own in widths[:-1])
+    row_count, *partitions = rows.agg(F.count("*"), *map(F.approx_count_distinct, places)).first()
+    most = row_count / _ROWS_PER_PARTITION
+    return next((width for width, count in zip(widths, partitions) if count < most), widths[-1])
+
+
 def rows_at_last_positions(arrived: StoredTable) -> DataFrame:
     """The rows of the table's last write, and all earlier ones of their positions and months."""
     last = arrived.manifest()
