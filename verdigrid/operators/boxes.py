@@ -6,26 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdigrid.functions.geometry import tile
-from verdigrid.operators.skew import broadcast_if_small
+from verdigrid.operators import skew
 
 _SMALLEST_EXTENT = 2.0**-9
 
 
-def points_in_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
+def points_in_boxes(points: DataFrame, boxes: DataFrame, distinct: bool = False) -> DataFrame:
     """Pair each ``lon``, ``lat`` with every box (``west`` .. ``north``, edges included) around it.
 
     A box is covered with tiles whose side is a power of eight that suits its size, so a field and
     a continent both take at most 9 by 9 tiles. A point is looked up once per side in use.
+    With ``distinct``, equal rows of ``points`` count once. Crowded tiles are cut into slices, so a
+    task holds a bounded number of points.
     """
     extent = f"greatest(east - west, north - south, {_SMALLEST_EXTENT}D)"
     sized = boxes.where("west <= east AND south <= north").selectExpr(
-        "*", f"pow(8, ceil(log2({extent}) / 3) - 1) AS tile_side"
+        "*", f"ceil(log2({extent}) / 3) - 1 AS tile_level"
     )
-    side = F.col("tile_side")
+    side = F.expr("pow(8, tile_level)")
     columns = F.sequence(tile("west", side), tile("east", side))
     rows = F.sequence(tile("south", side), tile("north", side))
     overall = sized.agg(
-        F.collect_set("tile_side").alias("sides"),
+        F.collect_set("tile_level").alias("levels"),
         F.sum(F.size(columns) * F.size(rows)).alias("tiles"),
         *(F.min(edge).alias(edge) for edge in ("west", "south")),
         *(F.max(edge).alias(edge) for edge in ("east", "north")),
@@ -35,12 +37,20 @@ def points_in_boxes(points: DataFrame, boxes: DataFrame) -> DataFrame:
     lookups = (
         points.where(F.col("lon").between(overall.west, overall.east))
         .where(F.col("lat").between(overall.south, overall.north))
-        .withColumn("tile_side", F.explode(F.lit(overall.sides).cast("array<double>")))
+        .withColumn("tile_level", F.explode(F.lit(overall.levels).cast("array<bigint>")))
         .withColumns({"tile_x": tile("lon", side), "tile_y": tile("lat", side)})
     )
-    tile_key = ["tile_side", "tile_x", "tile_y"]
-    return (
-        lookups.join(broadcast_if_small(tiles, overall.tiles or 0), tile_key)
-        .where("lon BETWEEN west AND east AND lat BETWEEN south AND north")
-        .drop(*tile_key)
-    )
+    tile_key = ["tile_level", "tile_x", "tile_y"]
+    few_tiles = (overall.tiles or 0) <= skew.BROADCAST_ROWS
+    if few_tiles:
+        lookups = lookups.join(F.broadcast(tiles.select(*tile_key)), tile_key, "left_semi")
+    slicing = skew.Slicing(lookups, tile_key)
+    lookups = slicing.deal(lookups, *points.columns)
+    if distinct:
+        lookups = lookups.distinct()
+    if few_tiles:
+        pairs = lookups.join(F.broadcast(tiles), tile_key)
+    else:
+        pairs = lookups.join(slicing.repeat(tiles).hint("merge"), slicing.keys)
+    inside = pairs.where("lon BETWEEN west AND east AND lat BETWEEN south AND north")
+    return inside.drop(*slicing.keys)

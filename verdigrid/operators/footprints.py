@@ -39,8 +39,6 @@ def usable_scenes(areas: DataFrame, pixels: DataFrame) -> DataFrame:
     footprints = _Footprints(areas, box)
     per_scene = (
         footprints.pixels_inside(pixels)
-        .select("footprint", *PIXEL_KEY, "sensed_at", "cloud_pct")
-        .distinct()
         .groupBy("footprint", "scene_id", "sensed_at", "cloud_pct")
         .agg(F.count("*").alias("pixels"))
     )
@@ -71,15 +69,13 @@ def zonal_indices(areas: DataFrame, pixels: DataFrame) -> DataFrame:
     footprints = _Footprints(areas, grid)
     cell_day = ["footprint", "grid_row", "grid_col", "sensed_at", "cloud_pct"]
     per_grid = (
-        footprints.pixels_inside(with_indices(pixels))
+        footprints.pixels_inside(with_indices(pixels), *INDICES)
         .selectExpr(
             "*",
             "floor((lat - south) / lat_step) AS grid_row",
             "floor((lon - west) / lon_step) AS grid_col",
         )
         .where("grid_row < grid_rows AND grid_col < grid_cols")
-        .select(*cell_day, *PIXEL_KEY, *INDICES)
-        .distinct()
         .groupBy(*cell_day)
         .agg(
             F.count("*").alias("pixels"),
@@ -112,11 +108,12 @@ class _Footprints:
         self._shapes = shapes.drop("areas")
         self._areas = areas.join(shapes.select(*shape, "footprint"), shape).drop(*shape)
 
-    def pixels_inside(self, pixels: DataFrame) -> DataFrame:
-        """The pixels that an area of a footprint may accept, with ``sensed_at`` as a day."""
-        candidates = pixels.where(accepted_overall(self._overall))
-        inside = points_in_boxes(candidates, self._shapes).where(accepted())
-        return inside.withColumn("sensed_at", F.to_date("sensed_at"))
+    def pixels_inside(self, pixels: DataFrame, *values: str) -> DataFrame:
+        """The distinct pixels that an area of a footprint may accept, ``sensed_at`` being a day."""
+        candidates = pixels.where(accepted_overall(self._overall)).select(
+            *PIXEL_KEY, F.to_date("sensed_at").alias("sensed_at"), "cloud_pct", *values
+        )
+        return points_in_boxes(candidates, self._shapes, distinct=True).where(accepted())
 
     def for_each_area(self, sums: DataFrame) -> DataFrame:
         """Each footprint's sums with every area of that shape which accepts them.

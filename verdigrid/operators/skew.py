@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
@@ -16,6 +17,9 @@ BROADCAST_ROWS = 500_000
 HEAVY_GROUP_ROWS = 200_000
 """The most rows of one group that a single task handles."""
 
+TASK_ROWS = 1_000_000
+"""About the most narrow rows that a task is given if it has to hold them all."""
+
 _PROBES_PER_HEAVY_GROUP = 400
 
 
@@ -51,6 +55,43 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(partitions, *(keys or [F.xxhash64(*rows.columns)]))
 
 
+class Slicing:
+    """A partitioning by whole-number ``keys`` whose tasks do not grow with the table.
+
+    One probing pass gauges the table and its groups. There are as many partitions as the rows call
+    for, and a heavy group is cut into slices of an ordinary size. The driver learns of no more than
+    a few such groups per partition.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        share = min(1.0, _PROBES_PER_HEAVY_GROUP / HEAVY_GROUP_ROWS)
+        group = f"xxhash64({', '.join(keys)})"
+        probes = rows.selectExpr(f"{group} AS key").sample(fraction=share, seed=0)
+        sizes = probes.groupBy("key").agg((F.count("*") / share).alias("size"))
+        slices = F.ceil(F.col("size") / HEAVY_GROUP_ROWS)
+        heavy = F.collect_list(F.when(slices > 1, F.struct("key", slices)))
+        row_count, heavy = sizes.agg(F.sum("size"), heavy).first()
+
+        usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._partitions = max(usual, math.ceil((row_count or 0) / TASK_ROWS))
+        self.keys, self._slices = [*keys, "slice"], F.lit(1)
+        if heavy:
+            known = ", ".join(f"{key}L" for key, _ in heavy)
+            counts = ", ".join(f"{key}L, {count}" for key, count in heavy)
+            self._slices = F.expr(f"if({group} IN ({known}), map({counts})[{group}], 1)")
+
+    def deal(self, rows: DataFrame, *identity: str) -> DataFrame:
+        """Each row in one ``slice`` of its group, together with the rows of equal ``identity``."""
+        return self._partitioned(rows, F.pmod(F.hash(*identity), self._slices))
+
+    def repeat(self, rows: DataFrame) -> DataFrame:
+        """Each row in every ``slice`` of its group, to be joined to the dealt ones by ``keys``."""
+        return self._partitioned(rows, F.explode(F.sequence(F.lit(0), self._slices - 1)))
+
+    def _partitioned(self, rows: DataFrame, number: Column) -> DataFrame:
+        return rows.withColumn("slice", number).repartition(self._partitions, *self.keys)
+
+
 def evened_out(scan: DataFrame, *keys: str) -> DataFrame:
     """Spread a scan of costly rows if its largest split would keep the other cores waiting.
 
