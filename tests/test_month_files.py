@@ -3,6 +3,7 @@
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.netcdf_writer import month_file, netcdf, zipped
@@ -10,6 +11,7 @@ from tests.support import assert_rows, land, rows_of
 from verdigrid.plans.ingest import weather_file_ingest
 from verdigrid.plans.stages import Stages
 from verdigrid.plans.weather import weather_stage_files
+from verdigrid.sources import month_files
 from verdigrid.sources.month_files import decode_to_months, read_month_files
 from verdigrid.sources.netcdf import read_variables
 
@@ -116,3 +118,12 @@ def test_a_large_file_in_a_folder_is_decoded_whole(spark, tmp_path):
     means = kelvin.mean(0) - 273.15
     expected = [(float(y), float(x), float(mean)) for (y, x), mean in np.ndenumerate(means)]
     assert_rows(months.select("lat", "lon", "temperature_2m"), expected)
+
+
+def test_small_files_are_converted_together(monkeypatch):
+    files = pa.record_batch({"file_id": range(50), "content": [netcdf(VARIABLES), b""] * 25})
+    made, array = [], pa.array
+    monkeypatch.setattr(pa, "array", lambda *own, **named: made.append(own) or array(*own, **named))
+    (decoded,) = month_files._decode_files([files])
+    assert (decoded.num_rows, decoded["reason"].null_count) == (25 * 7, 25 * 6)
+    assert len(made) == decoded.num_columns
