@@ -30,6 +30,12 @@ def task_sizes(monkeypatch):
     return sizes
 
 
+def test_a_dense_scene_is_profiled_by_many_tasks(spark, tmp_path, task_sizes):
+    profile = satellite.scene_quality(spark, land(tmp_path, "band_pixels", PIXELS))
+    assert_rows(profile.select("scene_id", "landed_rows", "pixels"), [(1, 2000, 1000)])
+    assert len(task_sizes) == 20 and max(task_sizes) < 250
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 1000])
 def test_a_dense_tile_is_matched_by_many_tasks(
     spark, tmp_path, monkeypatch, task_sizes, broadcast_rows

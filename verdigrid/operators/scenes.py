@@ -11,6 +11,7 @@ from verdigrid.functions.dates import month_start
 from verdigrid.functions.geometry import bounding_box
 from verdigrid.functions.spectral import flags_cloud
 from verdigrid.operators.imagery import PIXEL_KEY, with_indices
+from verdigrid.operators.skew import Slicing
 
 _QUANTILE_ACCURACY = 1_000
 _LOG2_SKETCH_BUCKETS = 14
@@ -18,11 +19,10 @@ _LOG2_SKETCH_BUCKETS = 14
 
 def profile_scenes(pixels: DataFrame) -> DataFrame:
     """Per scene: its rows, distinct pixels, cloudy and invalid pixels, mean NDVI and footprint."""
-    distinct = (
-        with_indices(pixels)
-        .groupBy(*PIXEL_KEY, "ndvi", flags_cloud(F.col("qa60")).alias("cloudy"))
-        .agg(F.count("*").alias("copies"))
-    )
+    slicing = Slicing(pixels, ["scene_id"])
+    cloudy = flags_cloud(F.col("qa60")).alias("cloudy")
+    dealt = slicing.deal(with_indices(pixels).select(*PIXEL_KEY, "ndvi", cloudy), "lon", "lat")
+    distinct = dealt.groupBy(*dealt.columns).agg(F.count("*").alias("copies"))
     return distinct.groupBy("scene_id").agg(
         F.sum("copies").alias("landed_rows"),
         F.count("*").alias("pixels"),
