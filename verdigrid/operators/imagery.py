@@ -99,9 +99,10 @@ def median_composite(
     group = [*keys, *subgroups]
     reading = [name for name in (*PIXEL_KEY, *INDICES) if name not in group]
     middles = "(get({0}, int((size({0}) - 1) / 2)) + get({0}, int(size({0}) / 2))) / 2 AS {0}"
+    # The aggregation sorts its rows. A leading hash settles nearly all comparisons on its own.
     composites = (
         assign(light)
-        .groupBy(*group)
+        .groupBy(F.xxhash64(*group), *group)
         .agg(F.collect_set(F.struct(*reading)).alias("readings"))
         .selectExpr(
             *group,
